@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from prospecta.jobs import prospecting
-
-JOBS = {
-    name: getattr(prospecting, name)
-    for name in dir(prospecting)
-    if not name.startswith("_") and callable(getattr(prospecting, name))
-    and getattr(getattr(prospecting, name), "__module__", "") == prospecting.__name__
-}
+from prospecta.jobs import extraction, invoices, prospecting, quality
+
+
+def _jobs_of(module) -> dict:
+    return {
+        name: fn
+        for name, fn in vars(module).items()
+        if not name.startswith("_") and callable(fn) and getattr(fn, "__module__", "") == module.__name__
+        and not isinstance(fn, type)
+    }
+
+
+JOBS = {}
+for _module in (prospecting, quality, invoices, extraction):
+    JOBS.update(_jobs_of(_module))
