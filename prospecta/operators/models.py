@@ -27,6 +27,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def predict_categories(model: PipelineModel, labels: list[str], texts: DataFrame
     scored = to_text.transform(scored)
     return scored.select(
         "text", "predicted_category",
-        F.array_max(F.expr("vector_to_array(probability)")).alias("confidence"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 
 
