@@ -58,11 +58,29 @@ def rows_of_duck(con, sql: str, columns: list[str], digits: int = 9) -> Counter:
     return Counter(tuple(_norm(r[i], digits) for i in idx) for r in rel.fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_off(extra: Counter, lost: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that agree within float tolerance (rounding boundaries)."""
+    extra, lost = Counter(extra), Counter(lost)
+    for row in list(extra):
+        for other in list(lost):
+            while extra[row] > 0 and lost[other] > 0 and _close(row, other):
+                extra[row] -= 1
+                lost[other] -= 1
+    return +extra, +lost
+
+
 def assert_same(df, con, sql: str, digits: int = 9):
     got = rows_of_spark(df, digits)
     want = rows_of_duck(con, sql, df.columns, digits)
-    extra = got - want
-    lost = want - got
+    extra, lost = _pair_off(got - want, want - got)
     assert not extra and not lost, (
         f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}; "
         f"{sum(lost.values())} missing rows, e.g. {list(lost)[:3]}"
