@@ -11,8 +11,8 @@ Components are found by min-label propagation: every node starts with its own la
 node takes the smallest label among itself and its neighbours. One round is a join of
 the edge list with the labels and a grouped minimum, so a hub person with thousands of
 taxpayers is reduced by partial aggregation rather than in one task. The loop stops when
-no label changes; the labels are checkpointed every round, which cuts the lineage and
-lets the change test and the next round read the same stored labels.
+no label changes; the labels are stored every round, which cuts the lineage and lets
+the change test and the next round read the same stored labels.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.functions.identifiers import digits_to_long
-from prospecta.session import checkpoint_root
+from prospecta.sources.sinks import materialize
 
 # Person node ids are offset above every 13-digit tax id so the two kinds never collide.
 PERSON_OFFSET = 10**14
@@ -63,12 +63,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` may omit nodes that only appear in ``edges``.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     all_nodes = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    labels = all_nodes.withColumn("label", F.col("node")).checkpoint(eager=True)
-    both = both.checkpoint(eager=True)
+    labels = materialize(all_nodes.withColumn("label", F.col("node")), "labels")
+    both = materialize(both, "edges")
     for _ in range(max_rounds):
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
@@ -77,7 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             "node", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
             (F.col("_in") < F.col("label")).alias("_changed"),
         )
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated, "labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -4,7 +4,7 @@
 are range-partitioned on the sort key and sorted within partitions; each partition's
 row count gives its starting offset (a table with one row per partition, broadcast),
 and a row's number is its partition's offset plus its position inside the partition.
-The sorted rows are checkpointed once, so both passes see the same partitioning.
+The numbered rows are stored once, so both passes see the same partitioning.
 """
 
 from __future__ import annotations
@@ -12,19 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prospecta.session import checkpoint_root
+from prospecta.sources.sinks import materialize
 
 
 def row_number_by(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_rows = (
+    sorted_rows = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_mid", F.monotonically_increasing_id()),
+        "ranked",
     )
     counts = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(

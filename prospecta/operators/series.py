@@ -83,14 +83,28 @@ def sorted_non_null(values: Column) -> Column:
     return F.array_sort(F.filter(values, lambda x: x.isNotNull()))
 
 
-def stability_grade(measure_arrays: list[Column], tol: float = DEFAULT_TOL) -> Column:
-    """Grade 0/1/2 of a series given one array per measure (nulls kept, same length)."""
+def _bind(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and apply ``fn`` to it (a lambda over a one-element array).
+
+    Spark does not share a sub-expression that is used inside a lambda, so an expensive
+    value referenced per element would be recomputed for every element.
+    """
+    return F.get(F.transform(F.array(value), fn), 0)
+
+
+def _stable_means(measure_arrays: list[Column], tol: float) -> Column:
+    return F.struct(
+        *[stable_mean(sorted_non_null(a), tol).alias(f"m{i}") for i, a in enumerate(measure_arrays)]
+    )
+
+
+def _grade_from_means(measure_arrays: list[Column], means: Column, tol: float) -> Column:
     has_gap = F.lit(False)
     for arr in measure_arrays:
         has_gap = has_gap | F.exists(arr, lambda v: v.isNull() | (v == 0.0))
     unstable = F.lit(False)
-    for arr in measure_arrays:
-        m = stable_mean(sorted_non_null(arr), tol)
+    for i, arr in enumerate(measure_arrays):
+        m = means[f"m{i}"]
         lo = m * (F.lit(1.0) - F.lit(tol))
         hi = m * (F.lit(1.0) + F.lit(tol))
         unstable = unstable | F.exists(arr, lambda v: (v < lo) | (v > hi))
@@ -103,6 +117,11 @@ def stability_grade(measure_arrays: list[Column], tol: float = DEFAULT_TOL) -> C
     )
 
 
+def stability_grade(measure_arrays: list[Column], tol: float = DEFAULT_TOL) -> Column:
+    """Grade 0/1/2 of a series given one array per measure (nulls kept, same length)."""
+    return _bind(_stable_means(measure_arrays, tol), lambda ms: _grade_from_means(measure_arrays, ms, tol))
+
+
 def confidence_level(grade: Column, n_periods: Column, periods: int = DEFAULT_PERIODS) -> Column:
     return (
         F.when(grade == 0, F.lit(0))
@@ -118,17 +137,16 @@ def plain_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def lifted_sum(amounts: Column, tol: float = DEFAULT_TOL) -> Column:
+def lifted_sum_with(amounts: Column, m: Column, tol: float = DEFAULT_TOL) -> Column:
     """Sum of amounts with values below ``m * (1 - tol)`` raised to ``m``; plain if m <= 0."""
+    lo = m * (F.lit(1.0) - F.lit(tol))
+    raised = F.aggregate(amounts, F.lit(0.0), lambda acc, v: acc + F.when(v < lo, m).otherwise(v))
+    return F.when(m.isNotNull() & (m > 0.0), raised).otherwise(plain_sum(amounts))
 
-    def lift(m: Column) -> Column:
-        lo = m * (F.lit(1.0) - F.lit(tol))
-        raised = F.aggregate(
-            amounts, F.lit(0.0), lambda acc, v: acc + F.when(v < lo, m).otherwise(v)
-        )
-        return F.when(m.isNotNull() & (m > 0.0), raised).otherwise(plain_sum(amounts))
 
-    return F.get(F.transform(F.array(stable_mean(sorted_non_null(amounts), tol)), lift), 0)
+def lifted_sum(amounts: Column, tol: float = DEFAULT_TOL) -> Column:
+    """Lifted sum with ``m`` the stable mean of the amounts themselves."""
+    return _bind(stable_mean(sorted_non_null(amounts), tol), lambda m: lifted_sum_with(amounts, m, tol))
 
 
 def revenue_estimate(level: Column, amounts: Column, tol: float = DEFAULT_TOL) -> Column:
@@ -165,11 +183,25 @@ def grade_sites(
     tol: float = DEFAULT_TOL,
     periods: int = DEFAULT_PERIODS,
 ) -> DataFrame:
-    """Add ``level`` and ``revenue`` to a table holding one ``months`` array per site."""
+    """Add ``level`` and ``revenue`` to a table holding one ``months`` array per site.
+
+    The three stable means are computed once per site and shared by the grade and the
+    revenue estimate (the amount's stable mean is the lifting threshold).
+    """
     arrays = [field_array(F.col(months), m) for m in measures]
-    graded = series.withColumn("_grade", stability_grade(arrays, tol))
-    graded = graded.withColumn("level", confidence_level(F.col("_grade"), F.col(n_periods), periods))
-    graded = graded.withColumn(
-        "revenue", revenue_estimate(F.col("level"), field_array(F.col(months), amount), tol)
+    amounts = field_array(F.col(months), amount)
+    k = list(measures).index(amount)
+
+    def level_and_revenue(ms: Column) -> Column:
+        level = confidence_level(_grade_from_means(arrays, ms, tol), F.col(n_periods), periods)
+        revenue = (
+            F.when(level == 0, _null_double())
+            .when(level == 3, plain_sum(amounts))
+            .otherwise(lifted_sum_with(amounts, ms[f"m{k}"], tol))
+        )
+        return F.struct(level.alias("level"), revenue.alias("revenue"))
+
+    graded = series.withColumn("_lr", _bind(_stable_means(arrays, tol), level_and_revenue))
+    return graded.select(
+        *[c for c in series.columns], F.col("_lr.level").alias("level"), F.col("_lr.revenue").alias("revenue")
     )
-    return graded.drop("_grade")

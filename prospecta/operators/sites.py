@@ -1,6 +1,9 @@
 """Site grain: rolling consolidated site-month rows up to one row per site.
 
-One shuffle on ``site_id``. Each site's month rows are collected into an array of at
+One shuffle on ``site_id``, with a fixed number of partitions: grading a site is CPU
+work on a few dozen values, so the stage keeps its full parallelism instead of letting
+adaptive execution merge the (small) site-level partitions into a few tasks. The
+aggregate reuses this partitioning, so it adds no second shuffle. Each site's month rows are collected into an array of at
 most a few dozen structs (months times any join multiplicity), which is what the
 series operators grade; attributes come from the row with the earliest period.
 """
@@ -30,7 +33,9 @@ def active_rows(consolidated: DataFrame) -> DataFrame:
 def site_rollup(consolidated: DataFrame) -> DataFrame:
     """One row per active site with its ordered month list and simple totals."""
     attrs = F.min_by(F.struct(*SITE_ATTRIBUTES), F.col("period")).alias("_a")
-    grouped = active_rows(consolidated).groupBy("site_id").agg(
+    rows = active_rows(consolidated)
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(parts, "site_id").groupBy("site_id").agg(
         attrs,
         collect_months().alias("months"),
         F.count("period").alias("n_periods"),

@@ -15,7 +15,7 @@ Stages (each a DataFrame, built lazily and at most once per build):
 The heavy stages (consolidated, confidence, processed, taxpayers, segmented,
 contactable) are materialised once per build. With ``out_dir`` set they are written as
 Parquet under it and read back, so a rerun replaces every output; without it they are
-checkpointed to the session's checkpoint folder. Either way later stages start from
+written to a fresh scratch folder of the session workspace. Either way later stages start from
 stored files: the plan of each stage stays small, the series expressions are evaluated
 once, and recovery after a lost executor does not replay the whole upstream chain.
 """
@@ -31,8 +31,7 @@ from pyspark.sql import functions as F
 from prospecta.operators import contacts, extracts, impute, names, segment, sites
 from prospecta.operators.series import DEFAULT_PERIODS, DEFAULT_TOL
 from prospecta.plans.consolidate import consolidate
-from prospecta.session import checkpoint_root
-from prospecta.sources.sinks import write_stage
+from prospecta.sources.sinks import materialize, write_stage
 from prospecta.sources.tables import Tables
 
 PROSPECTING_LIST = "prospecting"
@@ -60,8 +59,7 @@ class ProspectBuild:
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
         if self.out_dir is None:
-            checkpoint_root(df.sparkSession)
-            return df.checkpoint(eager=True)
+            return materialize(df, name)
         return write_stage(df, f"{self.out_dir}/{name}")
 
     # inputs -------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,8 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of one job over one input folder; a rerun reuses (and replaces) it."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{workspace(spark)}/{job}/{tag}"
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the workspace for intermediate tables of one run."""
+    return f"{workspace(spark)}/scratch/{purpose}-{uuid.uuid4().hex[:12]}"

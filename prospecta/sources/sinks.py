@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Store ``df`` as Parquet in a fresh scratch folder and read it back.
+
+    Used to cut lineage: the plan is computed once, later reads prune columns, and a
+    lost executor recomputes from the stored files rather than the upstream plan.
+    """
+    from prospecta.session import scratch_dir
+
+    return write_stage(df, scratch_dir(df.sparkSession, purpose))
+
+
 def write_stage(df: DataFrame, path: str) -> DataFrame:
     """Write a stage table (replacing an earlier run's) and read it back.
 
