@@ -10,9 +10,11 @@ Revenue model
     missing flag) and months billed. Sites graded zero are scored.
 
 Activity classifier
-    Multinomial naive Bayes over hashed word counts of the activity text (lower-cased,
-    Spanish stopwords removed), trained on the lookup's (activity, category) rows and
-    applied to registry activities the lookup lacks.
+    Registry activities missing from the lookup are first matched on a normalised text
+    (trimmed, upper-cased, accents removed, runs of spaces collapsed) against the lookup;
+    the remainder are scored by multinomial naive Bayes over hashed word counts of the
+    activity text (lower-cased, Spanish stopwords removed), trained on the lookup's
+    (activity, category) rows.
 """
 
 from __future__ import annotations
@@ -123,15 +125,35 @@ def predict_categories(model: PipelineModel, labels: list[str], texts: DataFrame
     )
 
 
+def normalized_text(c) -> "F.Column":
+    """Trimmed, upper-cased, accent-free text with single spaces."""
+    upper = F.upper(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
+    return F.translate(upper, "ÁÉÍÓÚÜ", "AEIOUU")
+
+
 def classify_missing_activities(lookup: DataFrame, registry_activities: DataFrame) -> DataFrame:
-    """Registry activity texts without a lookup row, with a predicted category."""
+    """Registry activity texts without a lookup row, with a category and how it was found.
+
+    ``method`` is ``normalized_match`` when the normalised text equals a listed activity
+    (the smallest category wins if it is listed under several), else ``model``.
+    """
     missing = (
         registry_activities.select(F.col("actividad_economica").alias("text"))
         .where(F.col("text").isNotNull())
         .distinct()
         .join(lookup.select(F.col("actividad_economica").alias("text")), "text", "left_anti")
+        .withColumn("_key", normalized_text(F.col("text")))
+    )
+    train = category_training_set(lookup)
+    by_key = train.groupBy(normalized_text(F.col("text")).alias("_key")).agg(
+        F.min("category").alias("predicted_category")
+    )
+    matched = missing.join(by_key, "_key", "inner").select(
+        "text", "predicted_category", F.lit(1.0).alias("confidence"), F.lit("normalized_match").alias("method")
     )
+    rest = missing.join(by_key, "_key", "left_anti").select("text")
     model, labels = fit_category_model(lookup)
-    return predict_categories(model, labels, missing)
+    scored = predict_categories(model, labels, rest).withColumn("method", F.lit("model"))
+    return matched.unionByName(scored)
 
 

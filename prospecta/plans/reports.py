@@ -1,9 +1,7 @@
 """Reports over the prospect list: headline figures and grouped summaries with totals.
 
-Grouped summaries use ``rollup`` so the group rows and the TOTAL row come from one pass
-(Spark expands each row once per grouping level); ``grouping()`` tells the TOTAL row
-apart from a group whose value is null. Shares divide by the TOTAL row's distinct
-taxpayers, taken with a window over the few result rows.
+Grouped summaries stack the group rows and a TOTAL row computed over all rows; shares
+divide by the TOTAL row's distinct taxpayers.
 """
 
 from __future__ import annotations
@@ -34,29 +32,31 @@ def summary(
     ticket: str = "avg_ticket_2025",
     with_median: bool = False,
 ) -> DataFrame:
-    """Per value of ``by`` plus a TOTAL row: taxpayers, share, mean revenue[, median ticket]."""
-    aggs = [
-        F.count_distinct("taxpayer_id").alias("taxpayers"),
-        F.avg(revenue).alias("_mean"),
-        F.grouping(by).alias("_g"),
-    ]
+    """Per value of ``by`` plus a TOTAL row: taxpayers, share, mean revenue[, median ticket].
+
+    The group rows come from a grouped aggregate and the TOTAL row from a global one, so
+    the TOTAL row exists even for an empty list and is never confused with a null group.
+    The one-row total is joined to the groups on a constant key to compute shares.
+    """
+    aggs = [F.count_distinct("taxpayer_id").alias("taxpayers"), F.avg(revenue).alias("_mean")]
     if with_median:
         aggs.append(F.percentile(ticket, F.lit(0.5)).alias("_median"))
-    rolled = df.rollup(by).agg(*aggs)
-    is_total = F.col("_g") == 1
-    everyone = Window.partitionBy(F.lit(0))
-    total = F.max(F.when(is_total, F.col("taxpayers"))).over(everyone)
+    groups = df.groupBy(F.col(by).cast("string").alias("label")).agg(*aggs).withColumn("is_total", F.lit(False))
+    total = df.agg(*aggs).select(F.lit(TOTAL_LABEL).alias("label"), "*").withColumn("is_total", F.lit(True))
+    rows = groups.unionByName(total).withColumn("_one", F.lit(1))
+    everyone = total.select(F.col("taxpayers").alias("_all"), F.lit(1).alias("_one"))
+    joined = rows.join(F.broadcast(everyone), "_one")
     cols = [
-        F.when(is_total, F.lit(TOTAL_LABEL)).otherwise(F.col(by).cast("string")).alias("label"),
-        is_total.alias("is_total"),
+        "label",
+        "is_total",
         "taxpayers",
-        share(F.col("taxpayers"), total).alias("share"),
+        share(F.col("taxpayers"), F.col("_all")).alias("share"),
         money(F.col("_mean")).alias("mean_revenue"),
     ]
     if with_median:
         cols.append(money(F.col("_median")).alias("median_ticket"))
-        cols.append((~is_total & (F.col("taxpayers") >= LARGE_GROUP)).alias("is_top"))
-    return rolled.select(*cols)
+        cols.append((~F.col("is_total") & (F.col("taxpayers") >= LARGE_GROUP)).alias("is_top"))
+    return joined.select(*cols)
 
 
 def report_by_kind(df: DataFrame) -> DataFrame:
