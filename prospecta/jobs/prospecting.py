@@ -186,14 +186,17 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the prospect list: taxpayers, categories, taxpayers with a balance."""
     return reports.headline(_build(spark, data_dir).contactable)
 
 
 def report_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prospect report by taxpayer kind: taxpayers, share, mean revenue, total row."""
     return reports.report_by_kind(_build(spark, data_dir).contactable)
 
 
 def report_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prospect report by category: taxpayers, share, mean revenue, median ticket, total row."""
     return reports.report_by_category(_build(spark, data_dir).contactable)
 
 
@@ -203,6 +206,7 @@ def prospect_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxpayers with sales-less sites, with active sites, and the number of active sites."""
     return reports.activity_coverage(_build(spark, data_dir).consolidated)
 
 
