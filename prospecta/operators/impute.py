@@ -5,11 +5,11 @@ is null takes ``N`` times the interpolated median of ``revenue / N`` over the do
 its activity, or over all donors when its activity has none (or is null). With no
 donors at all, revenue stays null.
 
-Exact medians are computed with Spark's ``percentile`` aggregate, which keeps one
-count per distinct value of the group; groups are activities, so the state grows with
-distinct donor revenues per activity, not with the data. The per-activity medians form
-a table with one row per activity, and the overall median exactly one row, which is
-broadcast on a constant key.
+Exact medians come from a distributed ranking (:func:`prospecta.operators.ranking.exact_medians`):
+donor values are range-partitioned by (activity, value), so an activity holding a large
+share of all sites is spread over many tasks, and only each group's middle rows are
+kept. The per-activity medians form a table with one row per activity, and the overall
+median exactly one row, which is broadcast on a constant key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prospecta.operators.ranking import exact_medians
 from prospecta.operators.series import DEFAULT_PERIODS
 
 
@@ -26,19 +27,18 @@ def donors(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
 
 def activity_medians(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Interpolated median of monthly revenue per activity over donor sites."""
-    return (
+    monthly = (
         donors(sites, periods)
         .where(F.col("activity").isNotNull())
-        .groupBy("activity")
-        .agg(F.percentile(F.col("revenue") / F.lit(float(periods)), F.lit(0.5)).alias("_group_median"))
+        .select("activity", (F.col("revenue") / F.lit(float(periods))).alias("_monthly"))
     )
+    return exact_medians(monthly, ["activity"], "_monthly", "_group_median")
 
 
 def overall_median(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
     """One row: the donors' median revenue divided by the number of periods."""
-    return donors(sites, periods).agg(
-        (F.percentile("revenue", F.lit(0.5)) / F.lit(float(periods))).alias("_overall_median")
-    )
+    med = exact_medians(donors(sites, periods), [], "revenue", "_m")
+    return med.select((F.col("_m") / F.lit(float(periods))).alias("_overall_median"))
 
 
 def impute_revenue(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:

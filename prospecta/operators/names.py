@@ -4,11 +4,12 @@ Tokens follow :mod:`prospecta.functions.text`. Positions are counted over the ke
 tokens of all the taxpayer's sites read by site number, then word by word, so ties in
 frequency go to the word seen first.
 
-Plan: tokens are exploded per site (a row-local operation), a running offset per site is
-taken from a window over the taxpayer's sites (one row per site, not per token), word
-counts are a partial-then-final hash aggregate, and the top three per taxpayer use a
-ranked window that Spark limits before the shuffle. Nothing collects a taxpayer's
-whole vocabulary into one array.
+Plan: tokens are split per site (a row-local operation); each site's offset among its
+taxpayer's kept tokens is a running sum in one global order (taxpayer, site number,
+site id) computed over range partitions, so a taxpayer with a very large number of
+sites is spread over several tasks; word counts are a partial-then-final hash
+aggregate; and the top three per taxpayer use a ranked window that Spark limits before
+the shuffle. Nothing collects a taxpayer's whole vocabulary into one array.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.text import TRADE_NAME_STOPWORDS, name_tokens
+from prospecta.operators.ranking import running_sum_by
 
 
 def name_token_counts(
@@ -27,11 +29,12 @@ def name_token_counts(
     stopwords=TRADE_NAME_STOPWORDS,
 ) -> DataFrame:
     """One row per (key, token): occurrences and 1-based first position."""
-    per_site = sites.select(key, *order, name_tokens(name, stopwords).alias("_tokens"))
-    w = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    per_site = per_site.withColumn(
-        "_offset", F.coalesce(F.sum(F.size("_tokens")).over(w), F.lit(0))
+    per_site = sites.select(key, *order, name_tokens(name, stopwords).alias("_tokens")).withColumn(
+        "_count", F.size("_tokens").cast("long")
     )
+    running = running_sum_by(per_site, [F.col(c).asc_nulls_first() for c in (key, *order)], "_count", "_before")
+    starts = running.groupBy(key).agg(F.min("_before").alias("_start"))
+    per_site = running.join(starts, key).withColumn("_offset", F.col("_before") - F.col("_start"))
     exploded = per_site.select(
         key, "_offset", F.posexplode("_tokens").alias("_pos", "token")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.money import money, share
-from prospecta.operators.ranking import row_number_by
+from prospecta.operators.ranking import exact_medians, row_number_by
 
 TOTAL_LABEL = "TOTAL"
 LARGE_GROUP = 100
@@ -39,10 +39,14 @@ def summary(
     The one-row total is joined to the groups on a constant key to compute shares.
     """
     aggs = [F.count_distinct("taxpayer_id").alias("taxpayers"), F.avg(revenue).alias("_mean")]
-    if with_median:
-        aggs.append(F.percentile(ticket, F.lit(0.5)).alias("_median"))
-    groups = df.groupBy(F.col(by).cast("string").alias("label")).agg(*aggs).withColumn("is_total", F.lit(False))
+    labelled = df.withColumn("label", F.col(by).cast("string"))
+    groups = labelled.groupBy("label").agg(*aggs).withColumn("is_total", F.lit(False))
     total = df.agg(*aggs).select(F.lit(TOTAL_LABEL).alias("label"), "*").withColumn("is_total", F.lit(True))
+    if with_median:
+        per_group = exact_medians(labelled, ["label"], ticket, "_median")
+        groups = groups.join(per_group, groups["label"].eqNullSafe(per_group["label"]), "left").drop(per_group["label"])
+        overall = exact_medians(df, [], ticket, "_median").withColumn("_one", F.lit(1))
+        total = total.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left").drop("_one", "_all")
     rows = groups.unionByName(total).withColumn("_one", F.lit(1))
     everyone = total.select(F.col("taxpayers").alias("_all"), F.lit(1).alias("_one"))
     joined = rows.join(F.broadcast(everyone), "_one")
