@@ -47,10 +47,21 @@ def invoice_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 
 def run_into_log(
-    stream: DataFrame, log: KeyedLog, checkpoint: str, available_now: bool = True
+    stream: DataFrame, log: KeyedLog, checkpoint: str, available_now: bool = True, compact_every: int = 16
 ) -> StreamingQuery:
-    """Start the query that merges every micro-batch of ``stream`` into ``log``."""
-    writer = stream.writeStream.foreachBatch(log.merge).option("checkpointLocation", checkpoint)
+    """Start the query that merges every micro-batch of ``stream`` into ``log``.
+
+    Every ``compact_every`` batches the log is folded into a new snapshot, so reads
+    stay proportional to the table rather than to the number of batches.
+    """
+    schema = stream.schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log.merge(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            log.compact(batch.sparkSession, schema)
+
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,12 +1,17 @@
 """A keyed table maintained from micro-batches: one row per key, earliest or latest.
 
 Each micro-batch is reduced to one row per key (the smallest or largest row by an order
-column, all columns kept) and written under its own ``batch_id=<n>`` folder. Writing a
-batch again (a replay after a restart) overwrites the same folder, so every batch lands
-exactly once; merging the same rows under another batch id changes nothing, because
-taking the minimum or maximum again is idempotent. Reading the table reduces all
-stored batches per key in one aggregate (merge-on-read). A ``base`` folder, if present,
-holds an earlier reduced snapshot and is read together with the batches.
+column, all columns kept) and written under its own ``batches/batch_id=<n>`` folder.
+Writing a batch again (a replay after a restart) overwrites the same folder, so every
+batch lands exactly once; merging the same rows under another batch id changes nothing,
+because taking the minimum or maximum again is idempotent.
+
+Reading the table reduces the newest committed snapshot together with the batches that
+came after it, per key, in one aggregate (merge-on-read); ``batch_id`` is a partition
+column, so older batches are pruned from the scan. :meth:`KeyedLog.compact` writes a new
+snapshot ``snapshots/upto=<n>`` holding the table as of batch ``n``; a snapshot counts
+only once its write has committed (``_SUCCESS``), so a failed compaction leaves the
+previous state in force.
 
 The choice of row never depends on arrival order inside a batch or across batches.
 """
@@ -20,6 +25,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def _fs_children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """(name, has _SUCCESS) of the folders directly under ``path``; empty if missing."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        if status.isDirectory():
+            child = status.getPath()
+            out.append((child.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))))
+    return out
+
+
 @dataclass
 class KeyedLog:
     path: str
@@ -41,18 +62,50 @@ class KeyedLog:
         """Store one micro-batch; writing the same batch id again replaces it."""
         self.reduce(batch).write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The table: one row per key over the base snapshot and every stored batch."""
+    def snapshot_version(self, spark: SparkSession) -> int | None:
+        """The last batch id folded into the newest committed snapshot, if any."""
+        versions = [
+            int(name.split("=", 1)[1])
+            for name, committed in _fs_children(spark, f"{self.path}/snapshots")
+            if committed and name.startswith("upto=")
+        ]
+        return max(versions) if versions else None
+
+    def _stored(self, spark: SparkSession, schema: StructType) -> tuple[DataFrame | None, int | None]:
+        names = schema.fieldNames()
+        version = self.snapshot_version(spark)
         parts = []
-        for sub in ("base", "batches"):
-            try:
-                parts.append(spark.read.schema(schema).parquet(f"{self.path}/{sub}").select(*schema.fieldNames()))
-            except Exception as err:
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
+        if version is not None:
+            parts.append(spark.read.schema(schema).parquet(f"{self.path}/snapshots/upto={version}").select(*names))
+        batch_ids = [
+            int(name.split("=", 1)[1])
+            for name, committed in _fs_children(spark, f"{self.path}/batches")
+            if committed and name.startswith("batch_id=")
+        ]
+        newer = [b for b in batch_ids if version is None or b > version]
+        if newer:
+            batches = spark.read.parquet(f"{self.path}/batches")
+            if version is not None:
+                batches = batches.where(F.col("batch_id") > version)
+            parts.append(batches.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         if not parts:
-            return spark.createDataFrame([], schema)
+            return None, version
         stored = parts[0]
         for p in parts[1:]:
             stored = stored.unionByName(p)
+        return stored, max(newer) if newer else version
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The table: one row per key over the newest snapshot and later batches."""
+        stored, _ = self._stored(spark, schema)
+        if stored is None:
+            return spark.createDataFrame([], schema)
         return self.reduce(stored)
+
+    def compact(self, spark: SparkSession, schema: StructType) -> int | None:
+        """Fold everything stored so far into a new snapshot; returns its batch id."""
+        stored, upto = self._stored(spark, schema)
+        if stored is None or upto is None or upto == self.snapshot_version(spark):
+            return self.snapshot_version(spark)
+        self.reduce(stored).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+        return upto
