@@ -6,12 +6,13 @@ person (quadratic in the size of a group), the graph is bipartite: taxpayer node
 to person nodes (their representative, and representatives they employ). Components of
 this graph, restricted to taxpayers, are the corporate groups.
 
-Components are found by min-label propagation: every node starts with its own label
-(taxpayers their tax id, persons a label larger than any tax id), and each round every
-node takes the smallest label among itself and its neighbours. One round is a join of
-the edge list with the labels and a grouped minimum, so a hub person with thousands of
-taxpayers is reduced by partial aggregation rather than in one task. The loop stops when
-no label changes; the labels are stored every round, which cuts the lineage and lets
+Components are found by min-label propagation with pointer jumping: every node starts
+with its own label (taxpayers their tax id, persons a label larger than any tax id);
+each round every node takes the smallest label among itself and its neighbours, then
+the label of its label, which roughly halves the remaining distance to the component's
+smallest node, so long chains converge in a logarithmic number of rounds. A round is
+two joins and a grouped minimum, so a hub person with thousands of taxpayers is reduced
+by partial aggregation rather than in one task. The loop stops when no label changes; the labels are stored every round, which cuts the lineage and lets
 the change test and the next round read the same stored labels.
 """
 
@@ -71,11 +72,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("_in"))
-        updated = labels.join(incoming, "node", "left").select(
+        hooked = labels.join(incoming, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
-            (F.col("_in") < F.col("label")).alias("_changed"),
+            F.coalesce(F.col("_in") < F.col("label"), F.lit(False)).alias("_changed"),
         )
-        updated = materialize(updated, "labels")
+        hooked = materialize(hooked, "labels")
+        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        jumped = hooked.join(parent, "label", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_grand") < F.col("label"), F.lit(False))).alias("_changed"),
+        )
+        updated = materialize(jumped, "labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -96,3 +96,15 @@ def test_corporate_groups_match_union_find(spark):
     root = _union_find(nodes, pairs)
     sizes = Counter(root.values())
     assert got == {x: (root[x], sizes[root[x]]) for x in nodes}
+
+
+def test_corporate_groups_long_chain(spark):
+    # made-up chain: taxpayer i's representative works for taxpayer i + 1
+    n = 60
+    registry = [(1000 + i, 1, f"{500 + i:010d}") for i in range(n)] + [(5, 1, None)]
+    payroll = [(1000 + i + 1, f"{500 + i:010d}") for i in range(n - 1)]
+    reg_df = spark.createDataFrame(registry, "numero_ruc long, numero_establecimiento long, identificacion_representante_legal string")
+    pay_df = spark.createDataFrame(payroll, "ruc_empleador long, cedula_afiliado string")
+    got = {r.numero_ruc: (r.group_id, r.group_size) for r in graph.corporate_groups(reg_df, pay_df).collect()}
+    assert got[5] == (5, 1)
+    assert all(got[1000 + i] == (1000, n) for i in range(n))
