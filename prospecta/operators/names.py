@@ -4,11 +4,12 @@ Tokens follow :mod:`prospecta.functions.text`. Positions are counted over the ke
 tokens of all the taxpayer's sites read by site number, then word by word, so ties in
 frequency go to the word seen first.
 
-Plan: tokens are split per site (a row-local operation); each site's offset among its
-taxpayer's kept tokens is a running sum in one global order (taxpayer, site number,
-site id) computed over range partitions, so a taxpayer with a very large number of
-sites is spread over several tasks; word counts are a partial-then-final hash
-aggregate; and the top three per taxpayer use a ranked window that Spark limits before
+Plan: tokens are split per site (a row-local operation) and every kept occurrence is
+numbered in one global order (taxpayer, site number, site id, word position) over
+range partitions, so a taxpayer with a very large number of sites is spread over
+several tasks; word counts and first numbers are a partial-then-final hash aggregate
+per (taxpayer, token), and a token's position is its first number minus the taxpayer's
+first number. The top three per taxpayer use a ranked window that Spark limits before
 the shuffle. Nothing collects a taxpayer's whole vocabulary into one array.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.text import TRADE_NAME_STOPWORDS, name_tokens
-from prospecta.operators.ranking import running_sum_by
+from prospecta.operators.ranking import row_number_by
 
 
 def name_token_counts(
@@ -29,18 +30,17 @@ def name_token_counts(
     stopwords=TRADE_NAME_STOPWORDS,
 ) -> DataFrame:
     """One row per (key, token): occurrences and 1-based first position."""
-    per_site = sites.select(key, *order, name_tokens(name, stopwords).alias("_tokens")).withColumn(
-        "_count", F.size("_tokens").cast("long")
+    occurrences = sites.select(
+        key, *order, F.posexplode(name_tokens(name, stopwords)).alias("_pos", "token")
     )
-    running = running_sum_by(per_site, [F.col(c).asc_nulls_first() for c in (key, *order)], "_count", "_before")
-    starts = running.groupBy(key).agg(F.min("_before").alias("_start"))
-    per_site = running.join(starts, key).withColumn("_offset", F.col("_before") - F.col("_start"))
-    exploded = per_site.select(
-        key, "_offset", F.posexplode("_tokens").alias("_pos", "token")
+    sort = [F.col(c).asc_nulls_first() for c in (key, *order)] + [F.col("_pos")]
+    ranked = row_number_by(occurrences, sort, "_rank")
+    counts = ranked.groupBy(key, "token").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("_rank").alias("_first")
     )
-    return exploded.groupBy(key, "token").agg(
-        F.count(F.lit(1)).alias("occurrences"),
-        F.min(F.col("_offset") + F.col("_pos") + 1).cast("long").alias("first_pos"),
+    starts = ranked.groupBy(key).agg(F.min("_rank").alias("_start"))
+    return counts.join(starts, key).select(
+        key, "token", "occurrences", (F.col("_first") - F.col("_start") + 1).cast("long").alias("first_pos")
     )
 
 

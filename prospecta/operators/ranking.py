@@ -1,24 +1,18 @@
-"""Distributed ranks, running sums and exact medians over a total order.
+"""Distributed row numbers and exact medians over a total order.
 
 ``Window.orderBy`` without a partition moves every row into one task, and a window
 partitioned by a hot key puts that key's rows in one task. Here rows are
 range-partitioned on the sort key instead (a hot key spreads over several partitions)
-and sorted within partitions. Each row gets its position (or running sum) inside its
-partition; each partition's total gives its starting offset through a small table with
+and sorted within partitions. Each row gets its position inside its partition; each partition's total gives its starting offset through a small table with
 one row per partition, broadcast back. The partitioned rows are stored once, so both
 passes see the same partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from prospecta.functions.shipping import ship_package
 from prospecta.sources.sinks import materialize
 
 
@@ -49,35 +43,6 @@ def row_number_by(df: DataFrame, order: list[Column], name: str = "rank") -> Dat
     )
 
 
-def _local_running_sum(value: str, out: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carried = 0
-        for b in batches:
-            v = b[value].fillna(0).astype("int64")
-            b[out] = v.cumsum() - v + carried
-            carried += int(v.sum())
-            yield b
-
-    return run
-
-
-def running_sum_by(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
-    """Sum of the integer ``value`` over all rows strictly before each row in ``order``."""
-    ship_package()
-    sorted_rows = (
-        df.repartitionByRange(_partitions(df), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    schema = StructType(sorted_rows.schema.fields + [StructField("_local", LongType(), True)])
-    staged = materialize(sorted_rows.mapInPandas(_local_running_sum(value, "_local"), schema), "running")
-    return (
-        staged.join(F.broadcast(_offsets(staged, F.col(value))), "_pid")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_pid", "_local", "_offset")
-    )
-
-
 def exact_medians(df: DataFrame, groups: list[str], value: str, name: str = "median") -> DataFrame:
     """Interpolated median of the non-null ``value`` per group (null groups included).
 

@@ -5,7 +5,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from prospecta.operators.ranking import exact_medians, row_number_by, running_sum_by
+from prospecta.operators.ranking import exact_medians, row_number_by
 
 
 def test_exact_medians_with_a_hot_group_and_null_groups(spark):
@@ -25,7 +25,7 @@ def test_exact_medians_with_a_hot_group_and_null_groups(spark):
     assert exact_medians(df.where("v > 1e9"), [], "v").count() == 0
 
 
-def test_row_numbers_and_running_sums(spark):
+def test_row_numbers(spark):
     rng = random.Random(8)
     rows = [(rng.choice(["a", "b", "c"]), i, rng.randint(0, 5)) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, i long, w long")
@@ -33,8 +33,3 @@ def test_row_numbers_and_running_sums(spark):
     ranked = {(r.k, r.i): r.rank for r in row_number_by(df, order).collect()}
     expected = sorted(rows, key=lambda r: (r[0], r[1]))
     assert ranked == {(k, i): n + 1 for n, (k, i, _) in enumerate(expected)}
-    sums = {(r.k, r.i): r.before for r in running_sum_by(df, order, "w", "before").collect()}
-    acc = 0
-    for k, i, w in expected:
-        assert sums[(k, i)] == acc
-        acc += w
