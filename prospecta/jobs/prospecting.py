@@ -15,6 +15,7 @@ from prospecta.operators import contacts, extracts, impute, names, segment, seri
 from prospecta.plans import reports
 from prospecta.plans.prospect import ProspectBuild, funnel as funnel_table
 from prospecta.session import job_dir
+from prospecta.sources.sinks import write_stage
 from prospecta.sources.tables import Tables
 
 
@@ -31,8 +32,15 @@ def live_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly site billing summaries as one site-month table with integer keys."""
-    return extracts.monthly_sales(Tables(spark, data_dir).site_month_summary)
+    """Monthly site billing summaries as one site-month table with integer keys.
+
+    Rows whose keys do not read as integers stay (with null keys); they are also stored
+    as a quarantine table, one row per bad key column, for follow-up.
+    """
+    summary = Tables(spark, data_dir).site_month_summary
+    out = job_dir(spark, "monthly_sales_extract", data_dir)
+    extracts.key_cast_quarantine(summary).write.mode("overwrite").parquet(f"{out}/key_quarantine")
+    return extracts.monthly_sales(summary)
 
 
 def balance_account_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,9 +183,13 @@ def funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rimpe_lost_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simplified-regime taxpayers the segmentation lost."""
+    """Simplified-regime taxpayers the segmentation lost; the counts before, after and
+    lost are stored next to the list."""
     b = _build(spark, data_dir)
-    return segment.rimpe_lost(b.processed, b.segmented)
+    out = job_dir(spark, "rimpe_lost_audit", data_dir)
+    lost = write_stage(segment.rimpe_lost(b.processed, b.segmented), f"{out}/lost")
+    segment.rimpe_counts(b.processed, b.segmented, lost).write.mode("overwrite").parquet(f"{out}/counts")
+    return lost
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +213,12 @@ def report_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prospect_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kind and category sections of the prospect report, with totals."""
-    return reports.prospect_report(_build(spark, data_dir).contactable)
+    """Kind and category sections of the prospect report, with totals; the headline
+    figures are stored next to it."""
+    final = _build(spark, data_dir).contactable
+    out = job_dir(spark, "prospect_report", data_dir)
+    reports.headline(final).write.mode("overwrite").parquet(f"{out}/headline")
+    return write_stage(reports.prospect_report(final), f"{out}/sections")
 
 
 def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

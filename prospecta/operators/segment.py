@@ -142,3 +142,18 @@ def rimpe_lost(sites: DataFrame, segmented: DataFrame) -> DataFrame:
         F.min_by(F.col("kind"), F.struct("site_no", "site_id")).alias("kind")
     )
     return lost.join(first_site, "taxpayer_id", "inner")
+
+
+def rimpe_counts(sites: DataFrame, segmented: DataFrame, lost: DataFrame) -> DataFrame:
+    """One row: simplified-regime taxpayers before segmentation, segmented individuals
+    among them after it, and those lost."""
+    rimpe = sites.where(F.col("regime") == SIMPLIFIED_REGIME).select("taxpayer_id").distinct()
+    kept = segmented.where(F.col("kind") == INDIVIDUAL).select("taxpayer_id")
+    before = rimpe.agg(F.count(F.lit(1)).alias("before")).withColumn("_one", F.lit(1))
+    after = rimpe.join(kept, "taxpayer_id", "left_semi").agg(F.count(F.lit(1)).alias("after"))
+    gone = lost.agg(F.count(F.lit(1)).alias("lost"))
+    return (
+        before.join(after.withColumn("_one", F.lit(1)), "_one")
+        .join(gone.withColumn("_one", F.lit(1)), "_one")
+        .drop("_one")
+    )

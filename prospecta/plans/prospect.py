@@ -142,8 +142,10 @@ class ProspectBuild:
         }
 
     def run(self) -> DataFrame:
-        """Build and write every stage; returns the contactable list."""
+        """Build and write every stage and the funnel; returns the contactable list."""
         _ = self.handoff
+        if self.out_dir is not None:
+            funnel(self.stage_keys()).write.mode("overwrite").parquet(f"{self.out_dir}/funnel")
         return self.contactable
 
 
