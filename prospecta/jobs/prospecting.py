@@ -218,7 +218,7 @@ def prospect_report(spark: SparkSession, data_dir: str) -> DataFrame:
     final = _build(spark, data_dir).contactable
     out = job_dir(spark, "prospect_report", data_dir)
     reports.headline(final).write.mode("overwrite").parquet(f"{out}/headline")
-    return write_stage(reports.prospect_report(final), f"{out}/sections")
+    return reports.prospect_report(final)
 
 
 def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

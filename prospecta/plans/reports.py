@@ -42,12 +42,18 @@ def summary(
     labelled = df.withColumn("label", F.col(by).cast("string"))
     groups = labelled.groupBy("label").agg(*aggs).withColumn("is_total", F.lit(False))
     total = df.agg(*aggs).select(F.lit(TOTAL_LABEL).alias("label"), "*").withColumn("is_total", F.lit(True))
+    rows = groups.unionByName(total)
     if with_median:
-        per_group = exact_medians(labelled, ["label"], ticket, "_median")
-        groups = groups.join(per_group, groups["label"].eqNullSafe(per_group["label"]), "left").drop(per_group["label"])
-        overall = exact_medians(df, [], ticket, "_median").withColumn("_one", F.lit(1))
-        total = total.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left").drop("_one", "_all")
-    rows = groups.unionByName(total).withColumn("_one", F.lit(1))
+        both = labelled.select("label", F.lit(False).alias("is_total"), ticket).unionByName(
+            df.select(F.lit(TOTAL_LABEL).alias("label"), F.lit(True).alias("is_total"), ticket)
+        )
+        med = exact_medians(both, ["label", "is_total"], ticket, "_median").withColumnsRenamed(
+            {"label": "_m_label", "is_total": "_m_total"}
+        )
+        rows = rows.join(
+            med, rows["label"].eqNullSafe(med["_m_label"]) & (rows["is_total"] == med["_m_total"]), "left"
+        ).drop("_m_label", "_m_total")
+    rows = rows.withColumn("_one", F.lit(1))
     everyone = total.select(F.col("taxpayers").alias("_all"), F.lit(1).alias("_one"))
     joined = rows.join(F.broadcast(everyone), "_one")
     cols = [

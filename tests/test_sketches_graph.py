@@ -69,6 +69,7 @@ def _union_find(nodes, pairs):
 
 def test_corporate_groups_match_union_find(spark):
     rng = random.Random(9)
+    # made-up tax ids and representative ids for the test
     registry = []
     for ruc in range(100, 400):
         rep = rng.choice([None, "N/A"] + [f"{p:010d}" for p in range(1, 120)])
