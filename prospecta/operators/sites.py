@@ -32,7 +32,10 @@ def active_rows(consolidated: DataFrame) -> DataFrame:
 
 def site_rollup(consolidated: DataFrame) -> DataFrame:
     """One row per active site with its ordered month list and simple totals."""
-    attrs = F.min_by(F.struct(*SITE_ATTRIBUTES), F.col("period")).alias("_a")
+    # earliest period first; among rows of that period (which differ only when a
+    # taxpayer has several balance rows) a missing balance, then the smallest one
+    first_row = F.struct(F.col("period"), F.col("balance").isNotNull(), F.col("balance"))
+    attrs = F.min_by(F.struct(*SITE_ATTRIBUTES), first_row).alias("_a")
     rows = active_rows(consolidated)
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = rows.repartition(parts, "site_id").groupBy("site_id").agg(
