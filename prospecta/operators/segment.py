@@ -85,11 +85,15 @@ def segment_rule(bands=COMPANY_BANDS) -> Column:
 
 def segment_taxpayers(taxpayers: DataFrame, bands=COMPANY_BANDS) -> DataFrame:
     """Individuals in the simplified regime and companies in the revenue bands, one row
-    per taxpayer (the row with the smallest category, short label is kept)."""
+    per taxpayer: when its activity has several lookup rows, the row with the smallest
+    (category, short label) is kept, a missing value counting as smallest."""
     kept = taxpayers.where(segment_rule(bands))
     others = [c for c in TAXPAYER_COLUMNS if c != "taxpayer_id"]
     one = kept.groupBy("taxpayer_id").agg(
-        F.min_by(F.struct(*others), F.struct("category", "short_desc")).alias("_r")
+        F.min_by(
+            F.struct(*others),
+            F.struct(F.col("category").isNotNull(), F.col("category"), F.col("short_desc").isNotNull(), F.col("short_desc")),
+        ).alias("_r")
     )
     return one.select("taxpayer_id", *[F.col(f"_r.{c}").alias(c) for c in others])
 
