@@ -143,3 +143,14 @@ def read_lookup_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
         .csv(path)
     )
 
+
+
+def staged_results(df: DataFrame, view: str, statements: dict[str, str]) -> dict[str, DataFrame]:
+    """Build ``df`` once as a temporary view and derive several results from it with SQL.
+
+    ``df`` is persisted (memory, spilling to disk) so every statement reads the staged
+    rows instead of recomputing them; each statement refers to the view by ``view``.
+    """
+    staged = df.persist()
+    staged.createOrReplaceTempView(view)
+    return {name: df.sparkSession.sql(sql) for name, sql in statements.items()}

@@ -73,3 +73,13 @@ def test_jdbc_source_reads_in_parallel_ranges(spark):
     )
     assert src.rdd.getNumPartitions() == 4
     assert src.count() == 995
+
+
+def test_staged_results_share_one_view(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, "a", 3.0), (3, "b", None)], "k long, g string, v double")
+    out = extract.staged_results(df, "staged_rows", {
+        "per_group": "SELECT g, sum(v) AS total FROM staged_rows GROUP BY g",
+        "count": "SELECT count(*) AS n FROM staged_rows",
+    })
+    assert sorted(tuple(r) for r in out["per_group"].collect()) == [("a", 5.0), ("b", None)]
+    assert out["count"].collect()[0].n == 3
