@@ -58,9 +58,12 @@ def key_list_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summary rows with unreadable keys, written as a quarantine table."""
+    """Summary rows with unreadable keys, written as a quarantine table; rows whose keys
+    all read as integers are written unchanged next to it."""
+    summary = _t(spark, data_dir).site_month_summary
     out = job_dir(spark, "key_cast_quarantine", data_dir)
-    return write_stage(extracts.key_cast_quarantine(_t(spark, data_dir).site_month_summary), f"{out}/quarantine")
+    extracts.key_cast_valid(summary).write.mode("overwrite").parquet(f"{out}/valid")
+    return write_stage(extracts.key_cast_quarantine(summary), f"{out}/quarantine")
 
 
 def summary_duplicate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

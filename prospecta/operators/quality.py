@@ -22,21 +22,6 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
 
-def rule_counts(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (rule, violations) from boolean violation expressions, one pass."""
-    counted = df.agg(*[F.count_if(expr).alias(f"_r{i}") for i, (_, expr) in enumerate(rules)])
-    return counted.select(
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(name).alias("rule"), F.col(f"_r{i}").cast("long").alias("violations"))
-                for i, (name, _) in enumerate(rules)
-            ])
-        ).alias("_x")
-    ).select("_x.*")
-
-
-# registry ---------------------------------------------------------------------------
-
 def registry_violations(registry: DataFrame) -> DataFrame:
     """One row per (tax id, site number, rule) broken by some registry row of the site."""
     status = F.col("estado_contribuyente")

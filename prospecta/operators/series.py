@@ -149,14 +149,6 @@ def lifted_sum(amounts: Column, tol: float = DEFAULT_TOL) -> Column:
     return _bind(stable_mean(sorted_non_null(amounts), tol), lambda m: lifted_sum_with(amounts, m, tol))
 
 
-def revenue_estimate(level: Column, amounts: Column, tol: float = DEFAULT_TOL) -> Column:
-    return (
-        F.when(level == 0, _null_double())
-        .when(level == 3, plain_sum(amounts))
-        .otherwise(lifted_sum(amounts, tol))
-    )
-
-
 def month_struct(period: str = "period", measures=MEASURES) -> Column:
     return F.struct(F.col(period).alias("period"), *[F.col(m).alias(m) for m in measures])
 

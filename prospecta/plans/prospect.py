@@ -36,9 +36,6 @@ from prospecta.sources.tables import Tables
 
 PROSPECTING_LIST = "prospecting"
 
-STAGES = ("consolidated", "active", "processed", "segmented", "presentable", "contactable")
-
-
 @dataclass(frozen=True)
 class BuildParams:
     tol: float = DEFAULT_TOL
