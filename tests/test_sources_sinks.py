@@ -83,3 +83,20 @@ def test_staged_results_share_one_view(spark):
     })
     assert sorted(tuple(r) for r in out["per_group"].collect()) == [("a", 5.0), ("b", None)]
     assert out["count"].collect()[0].n == 3
+
+
+def test_withholding_extract_refuses_without_valid_keys(spark, scratch_dir):
+    import pytest
+
+    from prospecta.jobs.extraction import NoKeysError, withholding_extract
+    from prospecta.session import job_dir
+
+    # made-up key list: only malformed withholding keys and one prospecting key
+    keys = spark.createDataFrame(
+        [("withholding", None), ("withholding", "N/A"), ("withholding", " "), ("prospecting", "100")],
+        "lista string, numero_ruc string",
+    )
+    keys.write.parquet(f"{scratch_dir}/key_list.parquet")
+    with pytest.raises(NoKeysError):
+        withholding_extract(spark, scratch_dir)
+    assert not os.path.exists(job_dir(spark, "withholding_extract", scratch_dir))
