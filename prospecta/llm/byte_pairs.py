@@ -40,6 +40,24 @@ def byte_symbols() -> list[str]:
     return [symbols[b] for b in range(256)]
 
 
+def token_table(definition: str) -> list[bytes]:
+    """The bytes that each token id of a byte-level tokenizer file stands for."""
+    data = json.loads(definition)
+    special = {t["content"]: t["id"] for t in data["added_tokens"]}
+    vocab = data["model"]["vocab"] | special
+    value = {s: b for b, s in enumerate(byte_symbols())}
+    table = [b""] * (max(vocab.values()) + 1)
+    for token, i in vocab.items():
+        table[i] = token.encode() if token in special else bytes(value[c] for c in token)
+    return table
+
+
+def decode_ids(packed: bytes, table: list[bytes]) -> str:
+    """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD."""
+    ids = np.frombuffer(packed, dtype="<u4").tolist()
+    return b"".join(map(table.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class BytePairs:
     """Vocabulary and merges of a byte-level tokenizer file."""
 
@@ -47,14 +65,7 @@ class BytePairs:
         data = json.loads(definition)
         vocab = data["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in data["added_tokens"]}
-        symbols = byte_symbols()
-        self.byte_ids = np.array([vocab[s] for s in symbols], dtype=np.int32)
-        value = {s: b for b, s in enumerate(symbols)}
-        self.token_bytes = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
-        for token, i in vocab.items():
-            self.token_bytes[i] = bytes(value[c] for c in token) if i not in self.special.values() else token.encode()
-        for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
+        self.byte_ids = np.array([vocab[s] for s in byte_symbols()], dtype=np.int32)
         merges = [m if isinstance(m, list) else m.split(" ") for m in data["model"]["merges"]]
         keys = np.array([(vocab[a] << 32) | vocab[b] for a, b in merges], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
@@ -174,11 +185,6 @@ class BytePairs:
             )
         return out
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, dtype="<u4").tolist()
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
 def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as file:
@@ -208,10 +214,10 @@ def decode(token_ids: Column | str, tokenizer_file: str) -> Column:
     definition = read_definition(tokenizer_file)
 
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pairs = BytePairs(definition)
+        table = token_table(definition)
         for batch in batches:
             ids = (value.as_py() for value in batch)
-            yield pa.array((None if i is None else pairs.decode(i) for i in ids), type=pa.string())
+            yield pa.array((None if i is None else decode_ids(i, table) for i in ids), type=pa.string())
 
     return F.arrow_udf(unpacked, "string")(token_ids)
 

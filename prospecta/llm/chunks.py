@@ -15,7 +15,7 @@ import regex
 _RUN = regex.compile(r" \s|\s ")
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 GROUP_CHARS = 1_000_000
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 
 
 class ChunkEncoder:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.llm import byte_pairs
+from prospecta.llm import byte_pairs, exact_dedup
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -40,3 +40,8 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with the same text stays."""
+    return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
