@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.llm import byte_pairs, exact_dedup
+from prospecta.llm import byte_pairs, exact_dedup, licenses, token_files
+from prospecta.session import scratch_dir
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -45,3 +46,24 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the licenses that its text names and where."""
+    return licenses.scan_licenses(table(spark, data_dir, "documents"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, each closed by id 0, and read them back.
+
+    ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
+    """
+    path = tokenizer_path()
+    encoded = table(spark, data_dir, "documents").select(
+        "doc_id", token_files.library_encode("text", path, end_id=0).alias("token_ids")
+    )
+    folder = scratch_dir(spark, "token-files")
+    manifest = token_files.write_token_files(
+        encoded, folder, "doc_id", "token_ids", width=token_files.id_width(path)
+    )
+    return token_files.read_token_files(manifest, folder)
