@@ -11,8 +11,6 @@ from collections.abc import Callable, Iterable, Iterator
 
 import regex
 
-# A space next to other white space belongs to a run that must stay in one chunk.
-_RUN = regex.compile(r" \s|\s ")
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 GROUP_CHARS = 1_000_000
 CACHE_ENTRIES = 200_000
@@ -34,7 +32,7 @@ class ChunkEncoder:
         size = 0
         for text in texts:
             text = text or ""
-            group.append(_CUT.split(text) if _RUN.search(text) else text.split(" "))
+            group.append(text.split(" "))
             size += len(text)
             if size > GROUP_CHARS:
                 yield from self._group(group)
@@ -45,9 +43,12 @@ class ChunkEncoder:
         cache = self._after_space
         if len(cache) > CACHE_ENTRIES:
             cache.clear()
-        missing: set[str] = set()
-        for parts in group:
-            missing.update(part for part in parts[1:] if part not in cache)
+        missing = set().union(*group).difference(cache)
+        # A space next to other white space belongs to a run that must stay in one chunk.
+        runs = {part for part in missing if part != part.strip() or not part}
+        if runs:
+            group = [parts if runs.isdisjoint(parts) else _CUT.split(" ".join(parts)) for parts in group]
+            missing = {part for parts in group for part in parts[1:]}.difference(cache)
         new = list(missing)
         cache.update(zip(new, self._encode([" " + part for part in new])))
         firsts = self._encode([parts[0] for parts in group])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.llm import byte_pairs, exact_dedup, licenses, token_files
+from prospecta.llm import byte_pairs, exact_dedup, licenses, ngram_join, token_files
 from prospecta.session import scratch_dir
 
 
@@ -59,11 +59,17 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
     """
     path = tokenizer_path()
-    encoded = table(spark, data_dir, "documents").select(
-        "doc_id", token_files.library_encode("text", path, end_id=0).alias("token_ids")
-    )
     folder = scratch_dir(spark, "token-files")
     manifest = token_files.write_token_files(
-        encoded, folder, "doc_id", "token_ids", width=token_files.id_width(path)
+        table(spark, data_dir, "documents").select("doc_id", "text"),
+        folder,
+        "doc_id",
+        token_files.library_encode("text", path, end_id=0),
+        width=token_files.id_width(path),
     )
     return token_files.read_token_files(manifest, folder)
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its component of texts that share 90 percent of their word trigrams."""
+    return ngram_join.ngram_components(table(spark, data_dir, "documents"), size=3, percent=90)

@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
+from prospecta.llm.byte_pairs import token_table
 from prospecta.llm.chunks import ChunkEncoder
 from prospecta.sources.sinks import materialize
 
@@ -55,15 +56,29 @@ def library_encode(text: Column | str, tokenizer_file: str, end_id: int | None =
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer, table = Tokenizer.from_str(definition), token_table(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
+        sizes = np.array([len(token) for token in table])
+
         def encode(chunks: list[str]) -> list[bytes]:
-            out = []
-            for at in range(0, len(chunks), 10_000):  # results of the library take much memory
-                found = tokenizer.encode_batch_fast(chunks[at : at + 10_000], add_special_tokens=False)
-                out += [np.array(e.ids, kind).tobytes() for e in found]
+            """Chunks joined to longer texts of the same ids, which saves a call for each."""
+            out: list[bytes] = []
+            held: list[str] = []
+            for at, chunk in enumerate([*chunks, None]):
+                joins = chunk is not None and len(chunk) > 1 and chunk.strip() == chunk[1:]
+                if held and (not joins or len(held) == 1000):
+                    ids = np.array(tokenizer.encode("".join(held), add_special_tokens=False).ids, kind)
+                    chunk_ends = np.cumsum([len(c.encode()) for c in held])
+                    ends = np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1
+                    out += [part.tobytes() for part in np.split(ids, ends[:-1])]
+                    held = []
+                if joins:
+                    held.append(chunk)
+                elif chunk is not None:
+                    ids = tokenizer.encode(chunk, add_special_tokens=False).ids if chunk else []
+                    out.append(np.array(ids, kind).tobytes())
             return out
 
         encoder = ChunkEncoder(encode)
@@ -156,10 +171,12 @@ class TokenFile:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, order: str, token_ids: str, width: int, file_ids: int = FILE_IDS
+    documents: DataFrame, folder: str, order: str, token_ids: Column, width: int, file_ids: int = FILE_IDS
 ) -> DataFrame:
     """Write the packed ids in ascending ``order`` and return the manifest.
 
+    ``token_ids`` is computed after the documents are ordered, once for each.
+
     ``folder`` is a URI or path that all executors reach. The manifest has a row for
     each file with the ``order`` values of its documents as array ``keys``, the number of
     documents and ids, and ``start``, the number of ids in the files before it. Rows
@@ -203,9 +220,9 @@ def write_token_files(
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        documents.select(F.col(order).alias("key"), F.col(token_ids).alias("ids"))
-        .repartitionByRange(partitions, "key", F.xxhash64("ids"))
-        .sortWithinPartitions("key")
+        documents.repartitionByRange(partitions, order)
+        .sortWithinPartitions(order)
+        .select(F.col(order).alias("key"), token_ids.alias("ids"))
     )
     written = materialize(
         ordered.mapInArrow(write, f"file string, number int, keys array<{key_type}>, n_documents long, n_ids long")
