@@ -8,11 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.llm import byte_pairs, exact_dedup, licenses, ngram_join, token_files
+from prospecta.llm import (
+    byte_pairs,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    ngram_join,
+    quality,
+    token_files,
+    warc,
+)
 from prospecta.session import scratch_dir
+from prospecta.sources.sinks import materialize
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
@@ -73,3 +84,57 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its component of texts that share 90 percent of their word trigrams."""
     return ngram_join.ngram_components(table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its counts and whether the quality rules keep it."""
+    return quality.quality_verdicts(table(spark, data_dir, "documents"))
+
+
+def mix_levels() -> dict[str, Column]:
+    """Domain, language and source of a document; the domain tells short notes from articles."""
+    return {
+        "domain": F.when(F.char_length("text") < 1000, "notes").otherwise("articles"),
+        "lang": F.col("lang"),
+        "source": F.col("source"),
+    }
+
+
+#: Articles count three times as much as notes, and English twice as much as each other language.
+MIX_WEIGHTS = {"articles": 3.0, "notes": 1.0, "articles/en": 2.0, "notes/en": 2.0}
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents of a mixture of domains, languages and sources, as many words as the corpus has."""
+    return mixing.mix_sources(table(spark, data_dir, "documents"), mix_levels(), weights=MIX_WEIGHTS)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that stand, alike or nearly so, in an earlier place."""
+    return line_dedup.without_duplicate_lines(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC files and read them back.
+
+    ``page_id``, ``payload_bytes`` and ``payload_digest`` of the whole payload, ``record_type`` and,
+    for revisits, ``refers_to``, the page that holds the payload.
+    """
+    pages = table(spark, data_dir, "pages")
+    folder = scratch_dir(spark, "archives")
+    warc.write_archives(pages, folder)
+    key = pages.schema["page_id"].dataType
+    records = materialize(
+        warc.read_records(warc.index_archives(spark, folder)).select(
+            F.col("page_id").cast(key).alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            F.sha2("payload", 256).alias("payload_digest"),
+            "record_type",
+            F.col("refers_to").cast(key).alias("refers_to"),
+        ),
+        "records",
+    )
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to")
+    stored = records.where("record_type = 'response'")
+    named = stored.dropDuplicates(["page_id"]).select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    return stored.unionByName(revisits.join(named, "refers_to"))

@@ -71,8 +71,9 @@ def library_encode(text: Column | str, tokenizer_file: str, end_id: int | None =
                 if held and (not joins or len(held) == 1000):
                     ids = np.array(tokenizer.encode("".join(held), add_special_tokens=False).ids, kind)
                     chunk_ends = np.cumsum([len(c.encode()) for c in held])
-                    ends = np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1
-                    out += [part.tobytes() for part in np.split(ids, ends[:-1])]
+                    ends = (np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1) * ids.itemsize
+                    packed_ids, ends = ids.tobytes(), ends.tolist()
+                    out += [packed_ids[a:b] for a, b in zip([0, *ends], ends)]
                     held = []
                 if joins:
                     held.append(chunk)
