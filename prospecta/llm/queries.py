@@ -21,6 +21,7 @@ from prospecta.llm import (
     quality,
     token_files,
     warc,
+    wrappers,
 )
 from prospecta.session import scratch_dir
 from prospecta.sources.sinks import materialize
@@ -138,3 +139,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = records.where("record_type = 'response'")
     named = stored.dropDuplicates(["page_id"]).select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     return stored.unionByName(revisits.join(named, "refers_to"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return wrappers.extract_articles(table(spark, data_dir, "pages"))
