@@ -20,11 +20,11 @@ class ChunkEncoder:
     """``encode(list of strings) -> list of bytes`` applied to whole texts through a cache.
 
     Texts are handled in groups of about ``GROUP_CHARS`` characters, and the cache
-    starts afresh beyond ``CACHE_ENTRIES`` chunks, so memory stays bounded.
+    starts afresh beyond ``cache_entries`` chunks, so memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], cache_entries: int = CACHE_ENTRIES):
+        self._encode, self._cache_entries = encode, cache_entries
         self._after_space: dict[str, bytes] = {}
 
     def texts(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -41,7 +41,7 @@ class ChunkEncoder:
 
     def _group(self, group: list[list[str]]) -> list[bytes]:
         cache = self._after_space
-        if len(cache) > CACHE_ENTRIES:
+        if len(cache) > self._cache_entries:
             cache.clear()
         missing = set().union(*group).difference(cache)
         # A space next to other white space belongs to a run that must stay in one chunk.

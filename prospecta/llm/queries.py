@@ -70,14 +70,9 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids_crc32``.
     """
-    path = tokenizer_path()
     folder = scratch_dir(spark, "token-files")
     manifest = token_files.write_token_files(
-        table(spark, data_dir, "documents").select("doc_id", "text"),
-        folder,
-        "doc_id",
-        token_files.library_encode("text", path, end_id=0),
-        width=token_files.id_width(path),
+        table(spark, data_dir, "documents"), folder, tokenizer_path(), end_id=0
     )
     return token_files.read_token_files(manifest, folder)
 

@@ -27,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
@@ -39,55 +39,39 @@ MAGIC = b"PTOK1"
 HEADER = "<5sBqqq"
 HEADER_SIZE = struct.calcsize(HEADER)
 FILE_IDS = 4_000_000
+CACHE_ENTRIES = 500_000
 
 
-def library_encode(text: Column | str, tokenizer_file: str, end_id: int | None = None) -> Column:
-    """Token ids by the tokenizers library, packed in 2 or 4 bytes each, as binary.
-
-    The width is 2 where every id of the tokenizer fits. Null and empty texts have no ids
-    but ``end_id``, which is appended to each text if given.
-    """
-    ship_package()
-    with open(tokenizer_file, encoding="utf-8") as file:
-        definition = file.read()
-    kind = f"<u{id_width(tokenizer_file)}"
-    end = b"" if end_id is None else np.array([end_id], kind).tobytes()
-
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from tokenizers import Tokenizer
-
-        tokenizer, table = Tokenizer.from_str(definition), token_table(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        sizes = np.array([len(token) for token in table])
-
-        def encode(chunks: list[str]) -> list[bytes]:
-            """Chunks joined to longer texts of the same ids, which saves a call for each."""
-            out: list[bytes] = []
-            held: list[str] = []
-            for at, chunk in enumerate([*chunks, None]):
-                joins = chunk is not None and len(chunk) > 1 and chunk.strip() == chunk[1:]
-                if held and (not joins or len(held) == 1000):
-                    ids = np.array(tokenizer.encode("".join(held), add_special_tokens=False).ids, kind)
-                    chunk_ends = np.cumsum([len(c.encode()) for c in held])
-                    ends = (np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1) * ids.itemsize
-                    packed_ids, ends = ids.tobytes(), ends.tolist()
-                    out += [packed_ids[a:b] for a, b in zip([0, *ends], ends)]
-                    held = []
-                if joins:
-                    held.append(chunk)
-                elif chunk is not None:
-                    ids = tokenizer.encode(chunk, add_special_tokens=False).ids if chunk else []
-                    out.append(np.array(ids, kind).tobytes())
-            return out
-
-        encoder = ChunkEncoder(encode)
-        for batch in batches:
-            texts = (value.as_py() for value in batch)
-            yield pa.array((ids + end for ids in encoder.texts(texts)), type=pa.binary())
+def library_encoder(definition: str, width: int) -> ChunkEncoder:
+    """Encodes texts by the tokenizers library, as packed ids of ``width`` bytes."""
+    from tokenizers import Tokenizer
 
-    return F.arrow_udf(packed, "binary")(text)
+    tokenizer, table = Tokenizer.from_str(definition), token_table(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    sizes, kind = np.array([len(token) for token in table]), f"<u{width}"
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        """Chunks joined to longer texts of the same ids, which saves a call for each."""
+        out: list[bytes] = []
+        held: list[str] = []
+        for at, chunk in enumerate([*chunks, None]):
+            joins = chunk is not None and len(chunk) > 1 and chunk.strip() == chunk[1:]
+            if held and (not joins or len(held) == 1000):
+                ids = np.array(tokenizer.encode("".join(held), add_special_tokens=False).ids, kind)
+                chunk_ends = np.cumsum([len(c.encode()) for c in held])
+                ends = (np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1) * ids.itemsize
+                packed_ids, ends = ids.tobytes(), ends.tolist()
+                out += [packed_ids[a:b] for a, b in zip([0, *ends], ends)]
+                held = []
+            if joins:
+                held.append(chunk)
+            elif chunk is not None:
+                ids = tokenizer.encode(chunk, add_special_tokens=False).ids if chunk else []
+                out.append(np.array(ids, kind).tobytes())
+        return out
+
+    return ChunkEncoder(encode, CACHE_ENTRIES)
 
 
 def id_width(tokenizer_file: str) -> int:
@@ -172,19 +156,29 @@ class TokenFile:
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, order: str, token_ids: Column, width: int, file_ids: int = FILE_IDS
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int | None = None,
+    order: str = "doc_id",
+    text: str = "text",
+    file_ids: int = FILE_IDS,
 ) -> DataFrame:
-    """Write the packed ids in ascending ``order`` and return the manifest.
-
-    ``token_ids`` is computed after the documents are ordered, once for each.
-
-    ``folder`` is a URI or path that all executors reach. The manifest has a row for
-    each file with the ``order`` values of its documents as array ``keys``, the number of
-    documents and ids, and ``start``, the number of ids in the files before it. Rows
-    with a null ``order`` come first; repeated rows are all written.
+    """Encode the texts and write their ids in ascending ``order``; returns the manifest.
+
+    Texts are encoded by the tokenizers library without special tokens; ``end_id`` closes
+    each document if given. A null text counts as empty. ``folder`` is a URI or absolute path that
+    all executors reach. The manifest has a row for each file with the ``order`` values of
+    its documents as array ``keys``, the number of documents and ids, and ``start``, the
+    number of ids in the files before it. Rows with a null ``order`` come first; repeated rows
+    are all written.
     """
     ship_package()
     key_type = documents.schema[order].dataType.simpleString()
+    width = id_width(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        definition = file.read()
+    end = b"" if end_id is None else end_id.to_bytes(width, "little")
     filesystem, root = open_store(folder)
     filesystem.create_dir(root, recursive=True)
 
@@ -203,16 +197,17 @@ def write_token_files(
             keys, held, size, number = [], [], 0, number + 1
             return pa.RecordBatch.from_pylist([row], schema=manifest_type)
 
-        manifest_type = None
+        manifest_type, encoder = None, library_encoder(definition, width)
         for batch in batches:
             if manifest_type is None:
                 manifest_type = pa.schema(
                     [("file", pa.string()), ("number", pa.int32()), ("keys", pa.list_(batch.schema.field("key").type)),
                      ("n_documents", pa.int64()), ("n_ids", pa.int64())]
                 )
-            for key, ids in zip(batch.column("key"), batch.column("ids")):
+            texts = (value.as_py() for value in batch.column("text"))
+            for key, ids in zip(batch.column("key"), encoder.texts(texts)):
                 keys.append(key.as_py())
-                held.append(ids.as_py() or b"")
+                held.append(ids + end)
                 size += len(held[-1])
                 if size >= file_ids * width:
                     yield flush()
@@ -221,9 +216,10 @@ def write_token_files(
 
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
-        documents.repartitionByRange(partitions, order)
+        documents.select(order, text)
+        .repartitionByRange(partitions, order)
         .sortWithinPartitions(order)
-        .select(F.col(order).alias("key"), token_ids.alias("ids"))
+        .select(F.col(order).alias("key"), F.col(text).alias("text"))
     )
     written = materialize(
         ordered.mapInArrow(write, f"file string, number int, keys array<{key_type}>, n_documents long, n_ids long")
