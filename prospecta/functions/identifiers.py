@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 INDIVIDUAL = "PERSONA NATURAL"
 COMPANY = "SOCIEDAD"
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+# White space of any kind at the start or end, no-break spaces and line breaks included.
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_all(c: Column | str) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+
+
 def is_digit_text(c: Column | str) -> Column:
     """True when the value, trimmed of white space, is one or more digits 0-9."""
-    return F.coalesce(F.trim(_col(c)).rlike(_DIGITS), F.lit(False))
+    return F.coalesce(trim_all(c).rlike(_DIGITS), F.lit(False))
 
 
 def digits_to_long(c: Column | str) -> Column:
     """Trimmed all-digit text as a long; null for empty, non-digit or out-of-range text."""
-    t = F.trim(_col(c))
+    t = trim_all(c)
     return F.when(t.rlike(_DIGITS), t.try_cast("long"))
 
 

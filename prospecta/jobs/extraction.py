@@ -33,13 +33,18 @@ def _month_of(period_label: str = "periodo"):
     return F.regexp_replace(F.col(period_label), "/", "_")
 
 
+def _withholding_keys(t: Tables) -> DataFrame:
+    keys = extracts.keys_of(t.key_list, WITHHOLDING_LIST)
+    if keys.isEmpty():
+        raise NoKeysError("the withholding key list holds no valid key")
+    return keys
+
+
 def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of the withholding-list taxpayers, one dataset per month, plus the
     registry and cadastre attribute profiles. Refuses to run without a valid key."""
     t = Tables(spark, data_dir)
-    keys = extracts.keys_of(t.key_list, WITHHOLDING_LIST)
-    if keys.isEmpty():
-        raise NoKeysError("the withholding key list holds no valid key")
+    keys = _withholding_keys(t)
     out = job_dir(spark, "withholding_extract", data_dir)
     rows = extracts.filter_by_keys(_sales(t), "numero_ruc", keys)
     extract.land(quality.registry_profile(t.taxpayer_registry), f"{out}/registry_profile")
@@ -49,7 +54,8 @@ def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxpayer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withholding-list taxpayers ranked by total billed amount, no limit."""
-    rows = withholding_extract(spark, data_dir)
+    t = Tables(spark, data_dir)
+    rows = extracts.filter_by_keys(_sales(t), "numero_ruc", _withholding_keys(t))
     return reports.rank_by_amount(reports.sales_totals(rows))
 
 
@@ -67,8 +73,8 @@ def prospect_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = []
     for name, df in datasets.items():
         landed = extract.land(df, f"{out}/{name}")
-        if landed is not None:
-            counts.append(landed.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
+        rows = df.limit(0) if landed is None else landed  # an empty dataset is listed with 0
+        counts.append(rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows"))
     sales = extract.write_by_period(_sales(t), f"{out}/facturacion", _month_of(), SALES_PREFIX)
     counts.append(sales.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("facturacion").alias("dataset"), "rows"))
     result = counts[0]
@@ -140,6 +146,6 @@ def period_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     path = f"{job_dir(spark, 'period_partition_refresh', data_dir)}/sales"
     for first, last in REFRESH_RANGES:
-        extract.refresh_periods(extracts.monthly_sales(t.site_month_summary, first, last), path)
+        extract.refresh_periods(extracts.monthly_sales(t.site_month_summary, first, last), path, (first, last))
     schema = extracts.monthly_sales(t.site_month_summary).schema
     return extract.read_periods(spark, path, schema)

@@ -228,7 +228,7 @@ def activity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_taxpayer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total amount and invoice count per taxpayer over all months."""
-    return reports.sales_totals(monthly_sales_extract(spark, data_dir))
+    return reports.sales_totals(extracts.monthly_sales(Tables(spark, data_dir).site_month_summary))
 
 
 def approx_activity_medians(spark: SparkSession, data_dir: str) -> DataFrame:

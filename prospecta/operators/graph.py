@@ -4,28 +4,23 @@ Taxpayers sharing a representative, or whose representative is employed by anoth
 taxpayer, belong to one group. Instead of emitting every pair of taxpayers that share a
 person (quadratic in the size of a group), the graph is bipartite: taxpayer nodes link
 to person nodes (their representative, and representatives they employ). Components of
-this graph, restricted to taxpayers, are the corporate groups.
-
-Components are found by min-label propagation with pointer jumping: every node starts
-with its own label (taxpayers their tax id, persons a label larger than any tax id);
-each round every node takes the smallest label among itself and its neighbours, then
-the label of its label, which roughly halves the remaining distance to the component's
-smallest node, so long chains converge in a logarithmic number of rounds. A round is
-two joins and a grouped minimum, so a hub person with thousands of taxpayers is reduced
-by partial aggregation rather than in one task. The loop stops when no label changes; the labels are stored every round, which cuts the lineage and lets
-the change test and the next round read the same stored labels.
+this graph, restricted to taxpayers, are the corporate groups. A node is its kind and
+id, so a person's and a taxpayer's id never mix, whatever their length.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.functions.identifiers import digits_to_long
-from prospecta.sources.sinks import materialize
+from prospecta.operators.components import connected_components
+
+TAXPAYER, PERSON = 0, 1
+
 
-# Person node ids are offset above every 13-digit tax id so the two kinds never collide.
-PERSON_OFFSET = 10**14
+def _node(kind: int, number: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(number).alias("id"))
 
 
 def representative_edges(registry: DataFrame, payroll: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,48 +49,18 @@ def representative_edges(registry: DataFrame, payroll: DataFrame) -> tuple[DataF
     )
     links = reps.unionByName(employed).distinct()
     edges = links.select(
-        F.col("taxpayer").alias("src"), (F.col("person") + F.lit(PERSON_OFFSET)).alias("dst")
+        _node(TAXPAYER, "taxpayer").alias("src"), _node(PERSON, "person").alias("dst")
     )
     return taxpayers, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``node``, ``label``: the smallest node id of each node's component.
-
-    ``nodes`` may omit nodes that only appear in ``edges``.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    all_nodes = nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    labels = materialize(all_nodes.withColumn("label", F.col("node")), "labels")
-    both = materialize(both, "edges")
-    for _ in range(max_rounds):
-        incoming = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("_in"))
-        hooked = labels.join(incoming, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label"),
-            F.coalesce(F.col("_in") < F.col("label"), F.lit(False)).alias("_changed"),
-        )
-        hooked = materialize(hooked, "labels")
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"),
-            (F.col("_changed") | F.coalesce(F.col("_grand") < F.col("label"), F.lit(False))).alias("_changed"),
-        )
-        updated = materialize(jumped, "labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    return labels
-
-
 def corporate_groups(registry: DataFrame, payroll: DataFrame) -> DataFrame:
     """One row per registry taxpayer: group id (smallest tax id in it) and group size."""
     nodes, edges = representative_edges(registry, payroll)
-    labels = connected_components(nodes, edges)
-    taxpayers = labels.join(nodes, "node", "left_semi")
+    # Taxpayers sort before persons, so the smallest node of a component is a taxpayer.
+    labels = connected_components(edges).where(F.col("node.kind") == TAXPAYER)
+    labels = labels.select(F.col("node.id").alias("node"), F.col("label.id").alias("label"))
+    taxpayers = nodes.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = taxpayers.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return taxpayers.join(sizes, "label").select(
         F.col("node").alias("numero_ruc"), F.col("label").alias("group_id"), "group_size"

@@ -27,6 +27,8 @@ from pyspark.ml.feature import (
     RegexTokenizer,
     StopWordsRemover,
     StringIndexer,
+    SQLTransformer,
+    TargetEncoder,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -57,10 +59,22 @@ def revenue_features(sites: DataFrame) -> DataFrame:
 
 
 def revenue_pipeline(seed: int = 7) -> Pipeline:
+    """Boosted trees on numbers only: each text value enters as its smoothed mean label.
+
+    So the number of different activities is not limited.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_ix" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, maxBins=256, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    encoder = TargetEncoder(
+        inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_mean" for c in CATEGORICAL],
+        labelCol="label", targetType="continuous", smoothing=5.0, handleInvalid="keep",
+    )
+    # The encoder's columns are still marked as categories; a computed column is a plain number.
+    numbers = SQLTransformer(
+        statement="SELECT *, " + ", ".join(f"{c}_mean + 0.0D AS {c}_number" for c in CATEGORICAL) + " FROM __THIS__"
+    )
+    assembler = VectorAssembler(inputCols=[f"{c}_number" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=seed)
+    return Pipeline(stages=[*indexers, encoder, numbers, assembler, gbt])
 
 
 def donor_training_set(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
@@ -72,16 +86,16 @@ def fit_revenue_model(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> Pipel
     return revenue_pipeline().fit(donor_training_set(revenue_features(sites), periods))
 
 
-def predict_monthly_revenue(model: PipelineModel, sites: DataFrame) -> DataFrame:
-    scored = model.transform(revenue_features(sites))
+def predict_monthly_revenue(model: PipelineModel, sites: DataFrame, chosen: str = "true") -> DataFrame:
+    """Predictions for the ``chosen`` sites; features such as the site count see all of them."""
+    scored = model.transform(revenue_features(sites).where(chosen))
     return scored.withColumn("predicted_monthly", F.exp(F.col("prediction")))
 
 
 def impute_with_model(sites: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
     """Sites graded zero with their predicted monthly and period revenue."""
     model = fit_revenue_model(sites, periods)
-    zero = sites.where(F.col("level") == 0)
-    pred = predict_monthly_revenue(model, zero)
+    pred = predict_monthly_revenue(model, sites, "level = 0")
     return pred.select(
         "site_id", "taxpayer_id", "activity", "kind", "regime", "n_periods",
         "predicted_monthly", (F.col("predicted_monthly") * F.lit(float(periods))).alias("predicted_revenue"),

@@ -4,7 +4,8 @@ Tokens follow :mod:`prospecta.functions.text`. Positions are counted over the ke
 tokens of all the taxpayer's sites read by site number, then word by word, so ties in
 frequency go to the word seen first.
 
-Plan: tokens are split per site (a row-local operation) and every kept occurrence is
+Trade names only need the order of words: a partial-then-final aggregate per (taxpayer,
+token) keeps the count and the first place. To number positions, every kept occurrence is
 numbered in one global order (taxpayer, site number, site id, word position) over
 range partitions, so a taxpayer with a very large number of sites is spread over
 several tasks; word counts and first numbers are a partial-then-final hash aggregate
@@ -53,10 +54,13 @@ def trade_names(
     stopwords=TRADE_NAME_STOPWORDS,
 ) -> DataFrame:
     """One row per key present in ``sites``: the top words joined by spaces ("" if none)."""
-    counts = name_token_counts(sites, key, name, order, stopwords)
-    rank = F.row_number().over(
-        Window.partitionBy(key).orderBy(F.col("occurrences").desc(), F.col("first_pos"))
+    place = F.struct(*[F.col(c) for c in order], F.col("_pos"))
+    counts = (
+        sites.select(key, *order, F.posexplode(name_tokens(name, stopwords)).alias("_pos", "token"))
+        .groupBy(key, "token")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min(place).alias("_first"))
     )
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col("occurrences").desc(), F.col("_first")))
     top = counts.withColumn("_rank", rank).where(F.col("_rank") <= top_n)
     words = top.groupBy(key).agg(
         F.array_join(

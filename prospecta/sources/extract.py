@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
@@ -63,13 +64,23 @@ def widen_decimals(df: DataFrame) -> DataFrame:
     )
 
 
+def _is_dataset(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def land(df: DataFrame, path: str) -> DataFrame | None:
     """Write ``df`` with decimals widened as the dataset at ``path`` and read it back.
 
-    An empty result writes nothing and returns None.
+    An empty result returns None. It creates no dataset, but an earlier one loses its rows.
     """
     out = widen_decimals(df)
     if out.isEmpty():
+        if _is_dataset(df.sparkSession, path):
+            out.limit(0).write.mode("overwrite").parquet(path)
         return None
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -93,23 +104,43 @@ def month_key(period_label: Column) -> Column:
     return F.regexp_replace(period_label, "/", "-")
 
 
-def refresh_periods(df: DataFrame, path: str, period: str = "periodo", partition: str = "month") -> None:
-    """Replace the stored months present in ``df`` and keep every other month.
+def months_in(first: str, last: str) -> list[str]:
+    """All labels ``YYYY/MM`` from ``first`` to ``last``."""
+    start, end = (int(label[:4]) * 12 + int(label[5:]) - 1 for label in (first, last))
+    return [f"{m // 12:04d}/{m % 12 + 1:02d}" for m in range(start, end + 1)]
+
+
+def refresh_periods(
+    df: DataFrame,
+    path: str,
+    span: tuple[str, str] | None = None,
+    period: str = "periodo",
+    partition: str = "month",
+) -> None:
+    """Replace the stored months of ``span``, or those present in ``df``, and keep every other month.
+
+    A month of the span without rows in ``df`` is replaced too: one row of nulls marks it as
+    empty, and :func:`read_periods` leaves such rows out.
 
     Each written month is staged and swapped in as a whole directory, so a failed run
     leaves earlier months untouched, and repeating a run writes the same content.
     """
+    out = df.withColumn(partition, month_key(F.col(period)))
+    if span:
+        months = df.sparkSession.createDataFrame([(m,) for m in months_in(*span)], "_month string")
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields]
+        out = out.unionByName(months.select(*nulls, month_key(F.col("_month")).alias(partition)))
     (
-        df.withColumn(partition, month_key(F.col(period)))
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )
 
 
-def read_periods(spark: SparkSession, path: str, schema: StructType, partition: str = "month") -> DataFrame:
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+def read_periods(spark: SparkSession, path: str, schema: StructType, period: str = "periodo") -> DataFrame:
+    rows = spark.read.parquet(path).where(F.col(period).isNotNull())
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def glob_to_regex(pattern: str) -> str:

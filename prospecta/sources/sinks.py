@@ -24,14 +24,3 @@ def write_stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def refresh(df: DataFrame, path: str) -> bool:
-    """Replace the dataset at ``path`` with ``df``; an empty result writes nothing.
-
-    Returns whether a dataset was written.
-    """
-    if df.isEmpty():
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True

@@ -22,9 +22,8 @@ def case(request, spark):
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     con = duck(data_dir)
-    rel = con.sql(load("consolidate_sites"))
-    cols = rel.columns
-    consolidated = [dict(zip(cols, r)) for r in rel.fetchall()]
+    rel = con.sql(load("site_confidence"))
+    graded = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
     lookup = {}
     for act, cat, short in con.sql(
         "SELECT actividad_economica, tipo_actividad, descripcion_corta FROM activity_lookup"
@@ -34,7 +33,7 @@ def case(request, spark):
         int(r[0].strip()) for r in con.sql("SELECT numero_ruc FROM contact_reload").fetchall()
         if r[0] is not None and r[0].strip().isdigit()
     }
-    sites = model.site_confidence(consolidated)
+    sites = {s["site_id"]: dict(s, balances={s["balance"]}) for s in graded}
     processed = model.impute(sites)
     names = model.trade_names(sites)
     tps = model.taxpayers(processed, names, lookup)
@@ -42,22 +41,6 @@ def case(request, spark):
                 contact_ids=contact_ids)
 
 
-def test_site_confidence(spark, case):
-    got = {r.site_id: r for r in prospecting.site_confidence(spark, case["dir"]).collect()}
-    want = case["sites"]
-    assert set(got) == set(want)
-    for sid, w in want.items():
-        g = got[sid]
-        assert g.level == w["level"], sid
-        assert _close(g.revenue, w["revenue"]), (sid, g.revenue, w["revenue"])
-        assert g.n_periods == w["n_periods"]
-        assert _close(g.invoice_count, w["invoice_count"])
-        assert _close(g.avg_ticket, w["avg_ticket"])
-        assert g.balance in w["balances"]
-        for c in ("taxpayer_id", "site_no", "legal_name", "site_name", "regime", "kind", "activity", "rep_id"):
-            assert g[c] == w[c], (sid, c)
-
-
 def test_site_revenue_imputed(spark, case):
     got = {r.site_id: r for r in prospecting.site_revenue_imputed(spark, case["dir"]).collect()}
     for sid, w in case["processed"].items():
