@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
-from prospecta.llm.shingles import mix
+from prospecta.llm.shingles import distinct, mix
 from prospecta.operators.components import connected_components
 from prospecta.sources.sinks import materialize
 
@@ -25,32 +26,54 @@ SHINGLE_BYTES = 9
 BANDS, ROWS = 12, 5
 #: Shorter lines (headings, list marks, page numbers) give a text its form and are left alone.
 LEAST_CHARS = 40
-#: Lines of one text or message are at most this long at once while they are hashed.
+#: Lines are hashed in blocks of about so many bytes, which stay in a core's cache.
 BLOCK = 1 << 16
+#: Bits that number the pairs of a block; it has fewer, as lines have LEAST_CHARS bytes or more.
+PAIR_BITS = np.uint64(11)
 
 
-def line_shingles(line: str) -> np.ndarray:
-    """Distinct hashes of all runs of SHINGLE_BYTES bytes of a line."""
-    data = np.frombuffer(line.encode("utf-8", "surrogatepass"), dtype=np.uint8).astype(np.uint64)
-    n = max(1, len(data) - SHINGLE_BYTES + 1)
-    runs = np.zeros(n, dtype=np.uint64)
-    for k in range(min(SHINGLE_BYTES, len(data))):
-        runs = runs * np.uint64(0x100000001B3) + data[k : k + n]
-    return np.unique(mix(runs))
+def _blocks(lines: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and last place (exclusive) of runs of lines with about BLOCK bytes together."""
+    ends = np.cumsum(pc.binary_length(lines).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK, side="right")))
+        yield start, stop
+        start = stop
 
 
-def band_hashes(line: str) -> np.ndarray:
-    """One number for each band of a line's signature."""
-    shingles = line_shingles(line)
-    seeds = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
-    lowest = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for start in range(0, len(shingles), BLOCK):
-        part = shingles[start : start + BLOCK]
-        lowest = np.minimum(lowest, ((part ^ seeds[:, None]) * np.uint64(0x9E3779B97F4A7C15)).min(1))
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for row in lowest.reshape(BANDS, ROWS).T:
-        bands = mix(bands + row)
-    return bands.view(np.int64)
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of SHINGLE_BYTES bytes, line after line, and where each line's begin.
+
+    No line may be shorter than a run.
+    """
+    lines = pa.concat_arrays([lines.cast(pa.large_string())])
+    places = np.frombuffer(lines.buffers()[1], dtype=np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    data = np.frombuffer(lines.buffers()[2], dtype=np.uint8)[places[0] : places[-1]]
+    places = places - places[0]
+    over = SHINGLE_BYTES - 1
+    # Eight bytes are read as one number at every place, and the ninth is added.
+    eight = np.ndarray(len(data) - over, dtype="<u8", buffer=data, strides=(1,))
+    runs = mix(eight * np.uint64(0x9E3779B97F4A7C15) + data[over:])
+    inside = np.ones(len(runs), dtype=bool)
+    inside[(places[1:-1, None] - np.arange(1, over + 1)).ravel()] = False
+    return runs[inside], places[:-1] - over * np.arange(len(lines))
+
+
+def band_hashes(lines: pa.Array) -> np.ndarray:
+    """For each line, one number for each band of its signature."""
+    runs, starts = line_shingles(lines)
+    runs = (runs >> np.uint64(32)).astype(np.uint32)
+    factors = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    lowest = np.empty((BANDS * ROWS, len(lines)), dtype=np.uint64)
+    product = np.empty_like(runs)
+    for row, factor in zip(lowest, factors):
+        row[:] = np.minimum.reduceat(np.multiply(runs, factor, out=product), starts)
+    bands = np.arange(BANDS, dtype=np.uint64)[:, None]
+    for rows in lowest.reshape(BANDS, ROWS, len(lines)).swapaxes(0, 1):
+        bands = mix(bands + rows)
+    return np.ascontiguousarray(bands.T).view(np.int64)
 
 
 def signature(line: Column | str) -> Column:
@@ -58,25 +81,38 @@ def signature(line: Column | str) -> Column:
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat = [band_hashes(v.as_py()) for v in batch]
-            ends = np.arange(0, BANDS * len(flat) + 1, BANDS, dtype=np.int32)
+            flat = [band_hashes(batch[start:stop]).ravel() for start, stop in _blocks(batch)]
+            ends = np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate(flat) if flat else np.empty(0, np.int64))
 
     return F.arrow_udf(sign, "array<long>")(line)
 
 
+def jaccard_at_least(lefts: pa.Array, rights: pa.Array, percent: int) -> np.ndarray:
+    """Whether the distinct shingles of each left line and the right one beside it are that similar."""
+
+    def of_pairs(lines: pa.Array) -> np.ndarray:
+        runs, starts = line_shingles(lines)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(runs)))
+        return distinct((runs >> PAIR_BITS) | (pair << (np.uint64(64) - PAIR_BITS)))
+
+    def sizes(shingles: np.ndarray) -> np.ndarray:
+        return np.bincount((shingles >> (np.uint64(64) - PAIR_BITS)).astype(np.int64), minlength=len(lefts))
+
+    a, b = of_pairs(lefts), of_pairs(rights)
+    both = np.sort(np.concatenate([a, b]))
+    common = sizes(both[1:][both[1:] == both[:-1]])
+    return 100 * common >= percent * (sizes(a) + sizes(b) - common)
+
+
 def similar(left: Column | str, right: Column | str, percent: int) -> Column:
     """Whether the shingles of two lines have a Jaccard index of at least ``percent``."""
     ship_package()
 
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in batches:
-            out = []
-            for a, b in zip(lefts, rights):
-                a, b = line_shingles(a.as_py()), line_shingles(b.as_py())
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                out.append(100 * common >= percent * (len(a) + len(b) - common))
-            yield pa.array(out, type=pa.bool_())
+            out = [jaccard_at_least(lefts[i:j], rights[i:j], percent) for i, j in _blocks(lefts)]
+            yield pa.array(np.concatenate(out) if out else [], type=pa.bool_())
 
     return F.arrow_udf(compare, "boolean")(left, right)
 

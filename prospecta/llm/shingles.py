@@ -17,6 +17,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct numbers, ascending."""
+    hashes = np.sort(hashes)
+    return hashes[np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))]
+
+
 class WordHashes(dict):
     """Hash of each word, computed when it is first asked for."""
 
@@ -41,4 +47,4 @@ def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     out = np.full(len(h) - size + 1, size, dtype=np.uint64)
     for k in range(size):
         out = mix(out + h[k : len(h) - size + 1 + k])
-    return np.unique(out)
+    return distinct(out)

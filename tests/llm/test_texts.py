@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -172,16 +173,39 @@ def test_similar_lines_stay_once(spark):
     line = "This notice about the use of our pages stands below every article that we have ever published here."
     rows = [
         (1, f"First text with words of its own, long enough to count.\n{line}"),
-        (2, f"{line.replace('ever', 'once')}\nSecond text, which says something entirely different from others."),
+        (2, f"{line.replace('here.', 'there')}\nSecond text, which says something entirely different from others."),
         (3, line), (4, None), (5, ""), (6, "short\nshort"),
+        (7, line.replace("ever", "once")),  # changed in two places: 67 of 115 shingles in common
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_duplicate_lines(docs).collect()}
     assert got == {
         1: (rows[0][1], 0), 2: (rows[1][1].split("\n")[1], 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short\nshort", 0),
+        7: (rows[6][1], 0),
     }
 
 
+def test_line_similarity_equals_that_of_sets():
+    rng = random.Random(3)
+    lines = [words(rng, rng.randint(8, 60)) + " é漢字" for _ in range(400)] + [words(rng, 30_000)]
+    edited = []
+    for line in lines:
+        parts = line.split(" ")
+        for _ in range(rng.randint(0, 3)):
+            parts[rng.randrange(len(parts))] = "edited"
+        edited.append(" ".join(parts))
+
+    def runs(line):
+        data = line.encode()
+        return {data[i : i + 9] for i in range(len(data) - 8)}
+
+    want = [100 * len(runs(a) & runs(b)) >= 80 * len(runs(a) | runs(b)) for a, b in zip(lines, edited)]
+    a, b = pa.array(lines), pa.array(edited)
+    assert line_dedup.jaccard_at_least(a, b, 80).tolist() == want
+    shared = (line_dedup.band_hashes(a) == line_dedup.band_hashes(b)).any(axis=1)
+    assert 0.2 < np.mean(want) < 0.95 and shared[want].mean() > 0.98
+
+
 def test_boundaries_select():
     rng = np.random.default_rng(1)
     for n, high in [(1, 1), (5, 1), (300, 5), (1000, 4000), (50, 10**6)]:
