@@ -36,7 +36,7 @@ from prospecta.sources.sinks import materialize
 
 #: Fragments in which overlaps are counted.
 FRAGMENTS = 8
-#: A set of representatives below this size may be broadcast; a larger one is joined by shuffle.
+#: Rows of a few numbers that may be broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -147,11 +147,23 @@ def _differences(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFra
     return summed.withColumn("linked", 100 * F.col("common") >= percent * union)
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _stars(profile: DataFrame) -> DataFrame:
     """Pairs of a leader ``a`` and a member ``b`` of each group of sets with an equal fragment."""
-    emitted = profile.select("key", F.explode("fragments").alias("fragment"))
-    shared = emitted.groupBy("fragment").agg(F.min("key").alias("least"), F.max("key").alias("most"))
-    shared = shared.where("least <> most").select("fragment")
+    # One text speaks for all with the same set, so that copies alone don't make a fragment shared.
+    copied = profile.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    copied = _broadcast_if_small(materialize(copied.select("key", "first"), "copied-sets"))
+    emitted = (
+        profile.join(copied, "key", "left")
+        .where("first is null or id = first")
+        .select("key", F.explode("fragments").alias("fragment"))
+    )
+    # Most fragments occur once. Counting them moves half the bytes that their sets' keys would.
+    shared = emitted.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("fragment")
+    shared = _broadcast_if_small(materialize(shared, "shared-fragments"))
     members = materialize(emitted.join(shared, "fragment").distinct(), "fragment-members")
     # The set that shares most with others lies in the middle of its group.
     sizes = members.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets"))
@@ -173,7 +185,8 @@ def _missed(stars: DataFrame, percent: int) -> DataFrame:
     # A linked set meets an unlinked one, whose own distance from the leader is known to be large.
     least_common = F.ceil((total * d + gap * (F.col("size_a") - F.col("size_b")) + 1) / (2 * total) - 1e-9)
     linked_length = d - least_common + 1
-    members = stars.select(
+    groups = stars.where("not linked").select("a").distinct()  # elsewhere nothing can be missed
+    members = stars.join(groups, "a", "left_semi").select(
         "a",
         "b",
         "linked",
@@ -182,15 +195,15 @@ def _missed(stars: DataFrame, percent: int) -> DataFrame:
         F.when(F.col("linked"), linked_length).otherwise(largest + 1).alias("as_larger"),
         F.explode("different").alias("ngram"),
     )
-    groups = stars.where("not linked").select("a").distinct()  # elsewhere nothing can be missed
-    members = materialize(members.join(groups, "a", "left_semi"), "differences")
-    common = members.groupBy("a", "ngram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    rank = F.row_number().over(Window.partitionBy("a", "b").orderBy("times", "ngram"))
+    repeated = members.groupBy("a", "ngram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    repeated = _broadcast_if_small(materialize(repeated, "repeated-differences"))
+    # The differences that no other member has are the rarest: they come first and need no rows.
+    pair = Window.partitionBy("a", "b")
+    among_repeated = F.row_number().over(pair.orderBy("times", "ngram"))
     ranked = (
-        members.join(common, ["a", "ngram"], "left")
-        .withColumn("times", F.coalesce("times", F.lit(1)))
-        .withColumn("rank", rank)
-        .where("times > 1 and rank <= greatest(as_smaller, as_larger)")
+        members.join(repeated, ["a", "ngram"])
+        .withColumn("rank", F.col("d") - F.count(F.lit(1)).over(pair) + among_repeated)
+        .where("rank <= greatest(as_smaller, as_larger)")
     )
     ranked = materialize(ranked.select("a", "ngram", "b", "d", "linked", "rank", "as_smaller", "as_larger"), "rare")
     smaller = ranked.where("rank <= as_smaller").select(
@@ -227,7 +240,7 @@ def ngram_components(
         profile.select("id", "key").join(wanted, "key").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct(),
         "chosen",
     )
-    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+    chosen = _broadcast_if_small(chosen)
     segments = materialize(
         texts.join(chosen, "id", "left_semi")
         .select(_segments(F.col("text"), size).alias("s"))
