@@ -39,7 +39,7 @@ MAGIC = b"PTOK1"
 HEADER = "<5sBqqq"
 HEADER_SIZE = struct.calcsize(HEADER)
 FILE_IDS = 4_000_000
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_000_000
 
 
 def library_encoder(definition: str, width: int) -> ChunkEncoder:
@@ -58,7 +58,8 @@ def library_encoder(definition: str, width: int) -> ChunkEncoder:
         for at, chunk in enumerate([*chunks, None]):
             joins = chunk is not None and len(chunk) > 1 and chunk.strip() == chunk[1:]
             if held and (not joins or len(held) == 1000):
-                ids = np.array(tokenizer.encode("".join(held), add_special_tokens=False).ids, kind)
+                joined = tokenizer.encode_batch_fast(["".join(held)], add_special_tokens=False)[0]
+                ids = np.array(joined.ids, kind)
                 chunk_ends = np.cumsum([len(c.encode()) for c in held])
                 ends = (np.searchsorted(np.cumsum(sizes[ids]), chunk_ends) + 1) * ids.itemsize
                 packed_ids, ends = ids.tobytes(), ends.tolist()
