@@ -42,14 +42,17 @@ FILE_IDS = 4_000_000
 CACHE_ENTRIES = 1_000_000
 
 
-def library_encoder(definition: str, width: int) -> ChunkEncoder:
-    """Encodes texts by the tokenizers library, as packed ids of ``width`` bytes."""
+def library_encoder(definition: str, sizes: np.ndarray, width: int) -> ChunkEncoder:
+    """Encodes texts by the tokenizers library, as packed ids of ``width`` bytes.
+
+    ``sizes`` holds the number of bytes that each id stands for.
+    """
     from tokenizers import Tokenizer
 
-    tokenizer, table = Tokenizer.from_str(definition), token_table(definition)
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    sizes, kind = np.array([len(token) for token in table]), f"<u{width}"
+    kind = f"<u{width}"
 
     def encode(chunks: list[str]) -> list[bytes]:
         """Chunks joined to longer texts of the same ids, which saves a call for each."""
@@ -179,6 +182,7 @@ def write_token_files(
     width = id_width(tokenizer_file)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
+    token_sizes = np.array([len(token) for token in token_table(definition)])
     end = b"" if end_id is None else end_id.to_bytes(width, "little")
     filesystem, root = open_store(folder)
     filesystem.create_dir(root, recursive=True)
@@ -198,7 +202,7 @@ def write_token_files(
             keys, held, size, number = [], [], 0, number + 1
             return pa.RecordBatch.from_pylist([row], schema=manifest_type)
 
-        manifest_type, encoder = None, library_encoder(definition, width)
+        manifest_type, encoder = None, library_encoder(definition, token_sizes, width)
         for batch in batches:
             if manifest_type is None:
                 manifest_type = pa.schema(
