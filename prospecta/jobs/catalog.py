@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from prospecta.jobs import extraction, graphs_models, invoices, prospecting, quality
+from prospecta.jobs import extraction, graphs_models, invoices, prospecting, quality, streams
 
 
 def _jobs_of(module) -> dict:
@@ -15,5 +15,5 @@ def _jobs_of(module) -> dict:
 
 
 JOBS = {}
-for _module in (prospecting, quality, invoices, extraction, graphs_models):
+for _module in (prospecting, quality, invoices, extraction, graphs_models, streams):
     JOBS.update(_jobs_of(_module))

@@ -33,10 +33,10 @@ def _month_of(period_label: str = "periodo"):
     return F.regexp_replace(F.col(period_label), "/", "_")
 
 
-def _withholding_keys(t: Tables) -> DataFrame:
-    keys = extracts.keys_of(t.key_list, WITHHOLDING_LIST)
+def _listed_keys(t: Tables, name: str) -> DataFrame:
+    keys = extracts.keys_of(t.key_list, name)
     if keys.isEmpty():
-        raise NoKeysError("the withholding key list holds no valid key")
+        raise NoKeysError(f"the {name} key list holds no valid key")
     return keys
 
 
@@ -44,7 +44,7 @@ def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales of the withholding-list taxpayers, one dataset per month, plus the
     registry and cadastre attribute profiles. Refuses to run without a valid key."""
     t = Tables(spark, data_dir)
-    keys = _withholding_keys(t)
+    keys = _listed_keys(t, WITHHOLDING_LIST)
     out = job_dir(spark, "withholding_extract", data_dir)
     rows = extracts.filter_by_keys(_sales(t), "numero_ruc", keys)
     extract.land(quality.registry_profile(t.taxpayer_registry), f"{out}/registry_profile")
@@ -55,15 +55,17 @@ def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxpayer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withholding-list taxpayers ranked by total billed amount, no limit."""
     t = Tables(spark, data_dir)
-    rows = extracts.filter_by_keys(_sales(t), "numero_ruc", _withholding_keys(t))
+    rows = extracts.filter_by_keys(_sales(t), "numero_ruc", _listed_keys(t, WITHHOLDING_LIST))
     return reports.rank_by_amount(reports.sales_totals(rows))
 
 
 def prospect_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lands the prospecting inputs and returns one row per dataset with its row count."""
+    """Lands the prospecting inputs and returns one row per dataset with its row count.
+
+    Refuses to run without a valid key on the prospecting list."""
     t = Tables(spark, data_dir)
+    keys = _listed_keys(t, PROSPECTING_LIST)
     out = job_dir(spark, "prospect_extract", data_dir)
-    keys = extracts.keys_of(t.key_list, PROSPECTING_LIST)
     datasets = {
         "informacion_general": extracts.live_registry(t.taxpayer_registry),
         "balances": extracts.balance_account_rows(t.balance_accounts),
@@ -123,10 +125,12 @@ def source_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed if landed is not None else extract.widen_decimals(src).limit(0)
 
 
-def period_family_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2025 monthly summaries, picked by source name pattern."""
+def period_family_scan(
+    spark: SparkSession, data_dir: str, pattern: str = "resumen_establecimiento_2025_*"
+) -> DataFrame:
+    """The monthly summaries whose source name matches ``pattern``, by default those of 2025."""
     src = Tables(spark, data_dir).site_month_summary
-    return extract.scan_family(src, "tabla_origen", "resumen_establecimiento_2025_*")
+    return extract.scan_family(src, "tabla_origen", pattern)
 
 
 def sales_by_period_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions.identifiers import representative_id
+from prospecta.functions.periods import FIRST_PERIOD, LAST_PERIOD
 from prospecta.operators import contacts, extracts, impute, names, segment, series, sites
 from prospecta.plans import reports
 from prospecta.plans.prospect import ProspectBuild, funnel as funnel_table
@@ -31,8 +32,10 @@ def live_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.live_registry(Tables(spark, data_dir).taxpayer_registry)
 
 
-def monthly_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly site billing summaries as one site-month table with integer keys.
+def monthly_sales_extract(
+    spark: SparkSession, data_dir: str, first: str = FIRST_PERIOD, last: str = LAST_PERIOD
+) -> DataFrame:
+    """Monthly site billing summaries of ``first`` to ``last`` (``YYYY/MM``) with integer keys.
 
     Rows whose keys do not read as integers stay (with null keys); they are also stored
     as a quarantine table, one row per bad key column, for follow-up.
@@ -40,7 +43,7 @@ def monthly_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = Tables(spark, data_dir).site_month_summary
     out = job_dir(spark, "monthly_sales_extract", data_dir)
     extracts.key_cast_quarantine(summary).write.mode("overwrite").parquet(f"{out}/key_quarantine")
-    return extracts.monthly_sales(summary)
+    return extracts.monthly_sales(summary, first, last)
 
 
 def balance_account_rows(spark: SparkSession, data_dir: str) -> DataFrame:

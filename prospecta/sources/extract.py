@@ -145,12 +145,14 @@ def read_periods(spark: SparkSession, path: str, schema: StructType, period: str
 
 def glob_to_regex(pattern: str) -> str:
     """A ``*`` wildcard pattern (case-sensitive, whole text) as a Java regex."""
-    return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
+    return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + r"\z"
 
 
 def scan_family(df: DataFrame, source_column: str, pattern: str) -> DataFrame:
     """Rows whose source name matches ``pattern``, with origin and period label first."""
-    picked = df.where(F.col(source_column).rlike(glob_to_regex(pattern)))
+    source = F.col(source_column)
+    # The fixed start is a filter that the Parquet scan can use to skip row groups.
+    picked = df.where(source.startswith(pattern.split("*")[0]) & source.rlike(glob_to_regex(pattern)))
     rest = [c for c in df.columns if c != source_column]
     return picked.select(
         F.col(source_column).alias("origin"), period_from_source(source_column).alias("periodo"), *rest

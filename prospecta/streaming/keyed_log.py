@@ -18,7 +18,7 @@ The choice of row never depends on arrival order inside a batch or across batche
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,22 @@ class KeyedLog:
     keys: tuple[str, ...]
     order: str
     keep: str = "first"
+    #: Folders that this object wrote, with the last batch that each one holds.
+    _written: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        path = f"{self.path}/{kind}={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        self._written[path] = batch_id
+
+    def _drop_replaced(self, spark: SparkSession, version: int) -> None:
+        """Delete this object's folders whose rows are all in snapshot ``version``."""
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        kept = f"{self.path}/snapshots/upto={version}"
+        for path in [p for p, last in self._written.items() if last <= version and p != kept]:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+            del self._written[path]
 
     def reduce(self, df: DataFrame) -> DataFrame:
         """One row per key of ``df``: the first or last by ``order`` (all columns)."""
@@ -60,7 +76,7 @@ class KeyedLog:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch; writing the same batch id again replaces it."""
-        self.reduce(batch).write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
+        self._write(self.reduce(batch), "batches/batch_id", batch_id)
 
     def snapshot_version(self, spark: SparkSession) -> int | None:
         """The last batch id folded into the newest committed snapshot, if any."""
@@ -103,9 +119,16 @@ class KeyedLog:
         return self.reduce(stored)
 
     def compact(self, spark: SparkSession, schema: StructType) -> int | None:
-        """Fold everything stored so far into a new snapshot; returns its batch id."""
+        """Fold everything stored so far into a new snapshot; returns its batch id.
+
+        What the snapshot before it had replaced is deleted, as far as this object wrote it.
+        Tables read since that snapshot stay readable until the next call.
+        """
         stored, upto = self._stored(spark, schema)
-        if stored is None or upto is None or upto == self.snapshot_version(spark):
-            return self.snapshot_version(spark)
-        self.reduce(stored).write.mode("overwrite").parquet(f"{self.path}/snapshots/upto={upto}")
+        previous = self.snapshot_version(spark)
+        if stored is None or upto is None or upto == previous:
+            return previous
+        self._write(self.reduce(stored), "snapshots/upto", upto)
+        if previous is not None:
+            self._drop_replaced(spark, previous)
         return upto

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from prospecta.jobs import prospecting
 from prospecta.sources import extract
 from prospecta.sources.tables import CATEGORY_LIST
 
@@ -100,3 +101,15 @@ def test_withholding_extract_refuses_without_valid_keys(spark, scratch_dir):
     with pytest.raises(NoKeysError):
         withholding_extract(spark, scratch_dir)
     assert not os.path.exists(job_dir(spark, "withholding_extract", scratch_dir))
+
+
+def test_sales_of_a_chosen_range(spark, sf001):
+    rows = prospecting.monthly_sales_extract(spark, sf001, first="2025/03", last="2025/04")
+    assert {r.periodo for r in rows.select("periodo").distinct().collect()} == {"2025/03", "2025/04"}
+
+
+def test_scan_of_a_source_family(spark):
+    names = ["ventas_2025_01", "ventas_2025_02", "ventas_2024_12", "otras_2025_01", "ventas_2025_01\n"]
+    rows = spark.createDataFrame([(n, 1) for n in names], "tabla string, n int")
+    found = extract.scan_family(rows, "tabla", "ventas_2025_*1").collect()
+    assert [r.origin for r in found] == ["ventas_2025_01"]

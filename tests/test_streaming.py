@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from prospecta.jobs import invoices, streams
 from prospecta.sources.tables import INVOICES
 from prospecta.streaming import invoices as stream_jobs
 from prospecta.streaming.keyed_log import KeyedLog
@@ -40,6 +41,9 @@ def test_first_and_last_rows_survive_replays_and_compaction(spark, scratch_dir):
     assert _table(last, spark) == [("a", 9, "a9"), ("b", 1, "b1"), ("c", 2, "c2")]
     assert first.snapshot_version(spark) == 1
     assert first.compact(spark, schema) == 2 and _table(first, spark)[0] == ("a", 3, "a3")
+    # What the first snapshot held is gone; the second one and what it was made from remain.
+    assert sorted(p for p in os.listdir(f"{scratch_dir}/first/batches") if "=" in p) == ["batch_id=2"]
+    assert len(os.listdir(f"{scratch_dir}/first/snapshots")) == 2
 
 
 def test_stream_with_restart_counts_each_invoice_once(spark, scratch_dir):
@@ -73,3 +77,13 @@ def test_stream_with_restart_counts_each_invoice_once(spark, scratch_dir):
     buckets = {(r.bucket, r.invoices) for r in stream_jobs.delay_buckets(first).collect()}
     assert buckets == {("on_time", 2), ("very_late", 1)}
     assert os.path.isdir(f"{scratch_dir}/log/snapshots")
+
+
+def test_rerun_over_a_changed_table_shows_only_the_new_table(spark, sf001, scratch_dir):
+    table = spark.read.parquet(f"{sf001}/invoices.parquet")
+    for rows in (table, table.where("mes <= 3")):
+        rows.write.mode("overwrite").parquet(f"{scratch_dir}/changing/invoices.parquet")
+        streamed = streams.invoice_stream_site_month(spark, f"{scratch_dir}/changing")
+        rebuilt = invoices.invoice_monthly_rollup(spark, f"{scratch_dir}/changing")
+        columns = ["site_id", "period", "invoice_count"]
+        assert sorted(streamed.select(columns).collect()) == sorted(rebuilt.select(columns).collect())
