@@ -2,9 +2,11 @@
 
 Equal lines are one line from the start. Every other line has a signature of minima of
 hashed character shingles, cut into bands; similar lines almost surely agree in a band.
-In each band lines are compared with the first and the last line of their bucket only, by
-the exact Jaccard index of their shingles. The links are joined to components, and
-of each component the first line in the corpus stays.
+In each band lines are first compared with the first and the last line of their bucket, by
+the exact Jaccard index of their shingles. That joins nearly all buckets to one component.
+The lines of the others go through an exact similarity join, which finds the links that
+are left between them without comparing all pairs. Of each component the first line in the
+corpus stays.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
+from prospecta.llm.ngram_join import fragment_hashes, leaders_and_members, set_key, set_links
 from prospecta.llm.shingles import distinct, mix
 from prospecta.operators.components import connected_components
 from prospecta.sources.sinks import materialize
@@ -127,15 +130,51 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return exploded.withColumn("key", F.xxhash64("line"))
 
 
-def duplicate_lines(documents: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
-    """``document`` and ``places`` of the lines that go."""
-    lines = _lines(documents, id_column, text_column)
-    signed = materialize(lines.select("document", "place", "key", signature("line").alias("bands")), "line-bands")
+def _shingle_sets(line: Column | str, percent: int) -> Column:
+    """The key of each line's set of shingles, the hashes of its fragments, and the set."""
+    ship_package()
+    kind = "struct<key: long, fragments: array<long>, part: array<long>>"
+
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for i in range(len(batch)):
+                shingles = distinct(line_shingles(batch[i : i + 1])[0])
+                fragments = fragment_hashes(shingles, percent)
+                found.append({"key": set_key(shingles), "fragments": fragments, "part": shingles.view(np.int64)})
+            many = pa.list_(pa.int64())
+            yield pa.array(found, type=pa.struct([("key", pa.int64()), ("fragments", many), ("part", many)]))
+
+    return F.arrow_udf(sets, kind)(line)
+
+
+def exact_links(texts: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst``, keys of similar lines that connect all that similarity connects.
+
+    ``texts`` has ``key`` and ``line``, each line once.
+    """
+    sets = texts.select(F.col("key").alias("id"), _shingle_sets("line", percent).alias("s")).select("id", "s.*")
+    sets = materialize(sets, "line-sets")
+    stars = materialize(leaders_and_members(sets.select("id", "key", "fragments")), "line-stars")
+    segments = sets.select("key", F.lit(0).alias("fragment"), "part").dropDuplicates(["key"])
+    # One line speaks for all with the same set.
+    firsts = materialize(sets.groupBy("key").agg(F.min("id").alias("first")), "line-firsts")
+    links = (
+        set_links(stars, materialize(segments, "line-segments"), percent)
+        .join(firsts.select(F.col("key").alias("src"), F.col("first").alias("a")), "src")
+        .join(firsts.select(F.col("key").alias("dst"), F.col("first").alias("b")), "dst")
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    )
+    return links.unionByName(sets.join(firsts, "key").where("id <> first").select(F.col("first").alias("src"), F.col("id").alias("dst")))
+
+
+def line_components(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``label`` of the lines, by key, that are similar to others."""
     buckets = signed.select("key", F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
+    members = materialize(buckets.join(ends, "band").distinct(), "line-buckets")
     pairs = materialize(
-        buckets.join(ends, "band")
-        .select("key", F.explode(F.array("first", "last")).alias("other"))
+        members.select("key", F.explode(F.array("first", "last")).alias("other"))
         .where("key <> other")
         .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
         .distinct(),
@@ -152,6 +191,26 @@ def duplicate_lines(documents: DataFrame, id_column: str, text_column: str, perc
         .where(similar("line_a", "line_b", percent))
     )
     labels = connected_components(compared.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    # Up to three lines have all been compared, and lines of one component need no more links.
+    label = F.coalesce("label", "key")
+    open_buckets = (
+        members.join(labels.withColumnRenamed("node", "key"), "key", "left")
+        .groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
+        .where("n > 3 and low <> high")
+    )
+    rest = materialize(members.join(open_buckets, "band", "left_semi").select("key").distinct(), "open-lines")
+    if rest.isEmpty():
+        return labels
+    links = exact_links(texts.join(rest, "key", "left_semi"), percent)
+    return connected_components(links.unionByName(labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))))
+
+
+def duplicate_lines(documents: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """``document`` and ``places`` of the lines that go."""
+    lines = _lines(documents, id_column, text_column)
+    signed = materialize(lines.select("document", "place", "key", signature("line").alias("bands")), "line-bands")
+    labels = line_components(lines, signed, percent)
     places = signed.select("document", "place", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     places = materialize(places.select("document", "place", F.coalesce("label", "key").alias("label")), "line-places")
     firsts = places.groupBy("label").agg(F.min(F.struct("document", "place")).alias("stays"), F.count(F.lit(1)).alias("n"))

@@ -151,7 +151,7 @@ def _broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def _stars(profile: DataFrame) -> DataFrame:
+def leaders_and_members(profile: DataFrame) -> DataFrame:
     """Pairs of a leader ``a`` and a member ``b`` of each group of sets with an equal fragment."""
     # One text speaks for all with the same set, so that copies alone don't make a fragment shared.
     copied = profile.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -218,6 +218,18 @@ def _missed(stars: DataFrame, percent: int) -> DataFrame:
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def set_links(stars: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst`` of linked sets, enough of them to connect all that links connect.
+
+    ``stars`` comes from leaders_and_members; ``segments`` has ``key``, ``fragment`` and ``part``, the
+    hashes of each of its sets in one or more fragments.
+    """
+    compared = materialize(_differences(stars, segments, percent), "compared")
+    missed = _differences(materialize(_missed(compared, percent), "missed"), segments, percent)
+    linked = compared.where("linked").select("a", "b").unionByName(missed.where("linked").select("a", "b"))
+    return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
 def ngram_components(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -233,7 +245,7 @@ def ngram_components(
     profile = materialize(
         texts.select("id", _profile(F.col("text"), size, percent).alias("p")).select("id", "p.*"), "set-profiles"
     )
-    stars = materialize(_stars(profile), "stars")
+    stars = materialize(leaders_and_members(profile), "stars")
     # Texts are read again only for one document of each set that has a candidate.
     wanted = stars.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = materialize(
@@ -248,11 +260,7 @@ def ngram_components(
         .dropDuplicates(["key", "fragment"]),
         "segments",
     )
-    compared = materialize(_differences(stars, segments, percent), "compared")
-    missed = _differences(materialize(_missed(compared, percent), "missed"), segments, percent)
-    links = compared.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    links = links.unionByName(missed.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    labels = connected_components(links).select(F.col("node").alias("key"), "label")
+    labels = connected_components(set_links(stars, segments, percent)).select(F.col("node").alias("key"), "label")
 
     classes = profile.where("n > 0").groupBy("key").agg(F.min("id").alias("class_id"))
     classes = materialize(

@@ -185,6 +185,16 @@ def test_similar_lines_stay_once(spark):
     }
 
 
+def test_similar_lines_in_the_middle_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "signature", lambda line: F.array(F.lit(1).cast("long")))
+    rng = random.Random(8)
+    lines = [words(rng, 20) for _ in range(30)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(100 + i, f"{line}!") for i, line in enumerate(lines[:12])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.without_duplicate_lines(docs).where("n_removed > 0").collect()
+    assert sorted(r.doc_id for r in got) == list(range(100, 112))
+
+
 def test_line_similarity_equals_that_of_sets():
     rng = random.Random(3)
     lines = [words(rng, rng.randint(8, 60)) + " é漢字" for _ in range(400)] + [words(rng, 30_000)]
