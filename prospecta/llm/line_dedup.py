@@ -3,10 +3,10 @@
 Equal lines are one line from the start. Every other line has a signature of minima of
 hashed character shingles, cut into bands; similar lines almost surely agree in a band.
 In each band lines are first compared with the first and the last line of their bucket, by
-the exact Jaccard index of their shingles. That joins nearly all buckets to one component.
-The lines of the others go through an exact similarity join, which finds the links that
-are left between them without comparing all pairs. Of each component the first line in the
-corpus stays.
+the exact Jaccard index of their shingles. That joins most buckets to one component.
+Where it doesn't, all pairs between components are compared in small buckets, and the lines
+of large ones go through an exact similarity join, which finds the links that are left
+without comparing all pairs. Of each component the first line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -26,12 +26,18 @@ from prospecta.operators.components import connected_components
 from prospecta.sources.sinks import materialize
 
 SHINGLE_BYTES = 9
+#: One changed letter changes most long shingles of a short line, so those have shorter ones.
+SHORT_SHINGLE_BYTES = 3
 BANDS, ROWS = 12, 5
-#: Shorter lines (headings, list marks, page numbers) give a text its form and are left alone.
-LEAST_CHARS = 40
+#: Lines from so many characters on have long shingles.
+LONG_CHARS = 40
+#: Lines up to so many have short ones. Those between have both, so that similar lines never miss each other.
+SHORT_CHARS = 50
 #: Lines are hashed in blocks of about so many bytes, which stay in a core's cache.
 BLOCK = 1 << 16
-#: Bits that number the pairs of a block; it has fewer, as lines have LEAST_CHARS bytes or more.
+#: Buckets of up to so many lines may be compared pair by pair.
+SMALL_BUCKET = 24
+#: Bits that number the lines of a block.
 PAIR_BITS = np.uint64(11)
 
 
@@ -42,12 +48,13 @@ def _blocks(lines: pa.Array) -> Iterator[tuple[int, int]]:
     while start < len(ends):
         done = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, done + BLOCK, side="right")))
+        stop = min(stop, start + (1 << int(PAIR_BITS)))
         yield start, stop
         start = stop
 
 
-def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of SHINGLE_BYTES bytes, line after line, and where each line's begin.
+def line_shingles(lines: pa.Array, width: int = SHINGLE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``width`` bytes (up to 9), line after line, and where each line's begin.
 
     No line may be shorter than a run.
     """
@@ -55,18 +62,33 @@ def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     places = np.frombuffer(lines.buffers()[1], dtype=np.int64)[lines.offset : lines.offset + len(lines) + 1]
     data = np.frombuffer(lines.buffers()[2], dtype=np.uint8)[places[0] : places[-1]]
     places = places - places[0]
-    over = SHINGLE_BYTES - 1
-    # Eight bytes are read as one number at every place, and the ninth is added.
-    eight = np.ndarray(len(data) - over, dtype="<u8", buffer=data, strides=(1,))
-    runs = mix(eight * np.uint64(0x9E3779B97F4A7C15) + data[over:])
+    over = width - 1
+    # Eight bytes are read as one number at every place; a ninth is added, or those beyond the run are cut off.
+    if width > 8:
+        eight = np.ndarray(len(data) - over, dtype="<u8", buffer=data, strides=(1,))
+        runs = mix(eight * np.uint64(0x9E3779B97F4A7C15) + data[over:])
+    else:
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
+        eight = np.ndarray(len(data) - over, dtype="<u8", buffer=padded, strides=(1,))
+        runs = mix((eight << np.uint64(64 - 8 * width)) + np.uint64(width))
     inside = np.ones(len(runs), dtype=bool)
     inside[(places[1:-1, None] - np.arange(1, over + 1)).ravel()] = False
     return runs[inside], places[:-1] - over * np.arange(len(lines))
 
 
-def band_hashes(lines: pa.Array) -> np.ndarray:
+def widths(lines: pa.Array) -> list[tuple[int, np.ndarray]]:
+    """Each width of shingles and which lines have it; lines of under SHORT_SHINGLE_BYTES bytes have none."""
+    chars = pc.utf8_length(lines).to_numpy(zero_copy_only=False)
+    size = pc.binary_length(lines).to_numpy(zero_copy_only=False)
+    return [
+        (SHINGLE_BYTES, chars >= LONG_CHARS),
+        (SHORT_SHINGLE_BYTES, (chars <= SHORT_CHARS) & (size >= SHORT_SHINGLE_BYTES)),
+    ]
+
+
+def band_hashes(lines: pa.Array, width: int = SHINGLE_BYTES) -> np.ndarray:
     """For each line, one number for each band of its signature."""
-    runs, starts = line_shingles(lines)
+    runs, starts = line_shingles(lines, width)
     runs = (runs >> np.uint64(32)).astype(np.uint32)
     factors = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     lowest = np.empty((BANDS * ROWS, len(lines)), dtype=np.uint64)
@@ -80,22 +102,30 @@ def band_hashes(lines: pa.Array) -> np.ndarray:
 
 
 def signature(line: Column | str) -> Column:
+    """The bands of a line for each width of its shingles."""
     ship_package()
 
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            flat = [band_hashes(batch[start:stop]).ravel() for start, stop in _blocks(batch)]
-            ends = np.arange(0, BANDS * len(batch) + 1, BANDS, dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(flat) if flat else np.empty(0, np.int64))
+            kinds = widths(batch)
+            has = np.stack([chosen for _, chosen in kinds], axis=1)
+            bands = np.empty((len(batch), len(kinds), BANDS), dtype=np.int64)
+            for kind, (width, chosen) in enumerate(kinds):
+                lines = batch.filter(pa.array(chosen))
+                blocks = [band_hashes(lines[i:j], width) for i, j in _blocks(lines)]
+                if blocks:
+                    bands[chosen, kind] = np.concatenate(blocks)
+            ends = np.concatenate([[0], np.cumsum(BANDS * has.sum(axis=1))]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, bands[has].ravel())
 
     return F.arrow_udf(sign, "array<long>")(line)
 
 
-def jaccard_at_least(lefts: pa.Array, rights: pa.Array, percent: int) -> np.ndarray:
+def jaccard_at_least(lefts: pa.Array, rights: pa.Array, percent: int, width: int = SHINGLE_BYTES) -> np.ndarray:
     """Whether the distinct shingles of each left line and the right one beside it are that similar."""
 
     def of_pairs(lines: pa.Array) -> np.ndarray:
-        runs, starts = line_shingles(lines)
+        runs, starts = line_shingles(lines, width)
         pair = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(starts, append=len(runs)))
         return distinct((runs >> PAIR_BITS) | (pair << (np.uint64(64) - PAIR_BITS)))
 
@@ -109,43 +139,55 @@ def jaccard_at_least(lefts: pa.Array, rights: pa.Array, percent: int) -> np.ndar
 
 
 def similar(left: Column | str, right: Column | str, percent: int) -> Column:
-    """Whether the shingles of two lines have a Jaccard index of at least ``percent``."""
+    """Whether two lines have shingles of one width with a Jaccard index of at least ``percent``."""
     ship_package()
 
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in batches:
-            out = [jaccard_at_least(lefts[i:j], rights[i:j], percent) for i, j in _blocks(lefts)]
-            yield pa.array(np.concatenate(out) if out else [], type=pa.bool_())
+            out = np.zeros(len(lefts), dtype=bool)
+            for (width, of_left), (_, of_right) in zip(widths(lefts), widths(rights)):
+                chosen = of_left & of_right
+                a, b = lefts.filter(pa.array(chosen)), rights.filter(pa.array(chosen))
+                found = [jaccard_at_least(a[i:j], b[i:j], percent, width) for i, j in _blocks(a)]
+                if found:
+                    out[chosen] |= np.concatenate(found)
+            yield pa.array(out)
 
     return F.arrow_udf(compare, "boolean")(left, right)
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Lines long enough to count, trimmed, with their text's key, place and content key."""
+    """Lines that say something, trimmed, with their text's key, place and content key.
+
+    Short lines without a letter (rules, list marks, page numbers) only give a text its form.
+    """
     exploded = documents.select(
         F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content")).alias("document"),
         F.posexplode(F.split(text_column, "\n")).alias("place", "line"),
     )
-    exploded = exploded.withColumn("line", F.trim("line")).where(F.char_length("line") >= LEAST_CHARS)
+    exploded = exploded.withColumn("line", F.trim("line")).where(
+        (F.char_length("line") >= LONG_CHARS) | F.col("line").rlike(r"\p{L}")
+    )
     return exploded.withColumn("key", F.xxhash64("line"))
 
 
 def _shingle_sets(line: Column | str, percent: int) -> Column:
-    """The key of each line's set of shingles, the hashes of its fragments, and the set."""
+    """For each width of a line's shingles, the key of their set, the hashes of its fragments, and the set."""
     ship_package()
-    kind = "struct<key: long, fragments: array<long>, part: array<long>>"
+    many = pa.list_(pa.int64())
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("fragments", many), ("part", many)]))
 
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = []
-            for i in range(len(batch)):
-                shingles = distinct(line_shingles(batch[i : i + 1])[0])
-                fragments = fragment_hashes(shingles, percent)
-                found.append({"key": set_key(shingles), "fragments": fragments, "part": shingles.view(np.int64)})
-            many = pa.list_(pa.int64())
-            yield pa.array(found, type=pa.struct([("key", pa.int64()), ("fragments", many), ("part", many)]))
+            found: list[list[dict]] = [[] for _ in range(len(batch))]
+            for width, chosen in widths(batch):
+                for i in np.flatnonzero(chosen).tolist():
+                    shingles = distinct(line_shingles(batch[i : i + 1], width)[0])
+                    fragments = fragment_hashes(shingles, percent)
+                    found[i].append({"key": set_key(shingles), "fragments": fragments, "part": shingles.view(np.int64)})
+            yield pa.array(found, type=kind)
 
-    return F.arrow_udf(sets, kind)(line)
+    return F.arrow_udf(sets, "array<struct<key: long, fragments: array<long>, part: array<long>>>")(line)
 
 
 def exact_links(texts: DataFrame, percent: int) -> DataFrame:
@@ -153,7 +195,7 @@ def exact_links(texts: DataFrame, percent: int) -> DataFrame:
 
     ``texts`` has ``key`` and ``line``, each line once.
     """
-    sets = texts.select(F.col("key").alias("id"), _shingle_sets("line", percent).alias("s")).select("id", "s.*")
+    sets = texts.select(F.col("key").alias("id"), F.explode(_shingle_sets("line", percent)).alias("s")).select("id", "s.*")
     sets = materialize(sets, "line-sets")
     stars = materialize(leaders_and_members(sets.select("id", "key", "fragments")), "line-stars")
     segments = sets.select("key", F.lit(0).alias("fragment"), "part").dropDuplicates(["key"])
@@ -168,6 +210,16 @@ def exact_links(texts: DataFrame, percent: int) -> DataFrame:
     return links.unionByName(sets.join(firsts, "key").where("id <> first").select(F.col("first").alias("src"), F.col("id").alias("dst")))
 
 
+def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst`` of those pairs ``a``, ``b`` of line keys whose lines are similar."""
+    return (
+        pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
+        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
+        .where(similar("line_a", "line_b", percent))
+        .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    )
+
+
 def line_components(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``label`` of the lines, by key, that are similar to others."""
     buckets = signed.select("key", F.explode("bands").alias("band"))
@@ -185,24 +237,25 @@ def line_components(lines: DataFrame, signed: DataFrame, percent: int) -> DataFr
         lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")),
         "line-texts",
     )
-    compared = (
-        pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("line_a")), "a")
-        .join(texts.select(F.col("key").alias("b"), F.col("line").alias("line_b")), "b")
-        .where(similar("line_a", "line_b", percent))
-    )
-    labels = connected_components(compared.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    labels = connected_components(_similar_pairs(pairs, texts, percent))
     # Up to three lines have all been compared, and lines of one component need no more links.
-    label = F.coalesce("label", "key")
+    labelled = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
     open_buckets = (
-        members.join(labels.withColumnRenamed("node", "key"), "key", "left")
-        .groupBy("band")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(label).alias("low"), F.max(label).alias("high"))
+        labelled.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
         .where("n > 3 and low <> high")
+        .select("band", "n")
     )
-    rest = materialize(members.join(open_buckets, "band", "left_semi").select("key").distinct(), "open-lines")
+    rest = materialize(labelled.join(open_buckets, "band"), "open-buckets")
     if rest.isEmpty():
         return labels
-    links = exact_links(texts.join(rest, "key", "left_semi"), percent)
+    inner = rest.where((F.col("n") <= SMALL_BUCKET) & (F.col("key") > F.col("first")) & (F.col("key") < F.col("last")))
+    others = inner.select("band", F.col("key").alias("b"), F.col("label").alias("label_b"))
+    between = inner.withColumnRenamed("key", "a").join(others, "band").where("a < b and label <> label_b")
+    links = _similar_pairs(materialize(between.select("a", "b").distinct(), "inner-pairs"), texts, percent)
+    large = materialize(rest.where(F.col("n") > SMALL_BUCKET).select("key").distinct(), "large-buckets")
+    if not large.isEmpty():
+        links = links.unionByName(exact_links(texts.join(large, "key", "left_semi"), percent))
     return connected_components(links.unionByName(labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))))
 
 
@@ -228,7 +281,7 @@ def without_duplicate_lines(
     """``documents`` with each line kept only where it, or one much like it, comes first.
 
     Lines are similar when their character shingles have a Jaccard index of at least
-    ``percent``. The order is that of the ids, then of the lines in a text. Texts that lose all lines become empty; null texts
+    ``percent``; short lines have shorter shingles. Short lines without a letter always stay. The order is that of the ids, then of the lines in a text. Texts that lose all lines become empty; null texts
     stay null. Adds ``n_removed``, the number of lines taken out (replacing a column of that name).
     Equal rows (same id and text) count as one document and stay alike.
     """

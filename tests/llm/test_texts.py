@@ -174,18 +174,28 @@ def test_similar_lines_stay_once(spark):
     rows = [
         (1, f"First text with words of its own, long enough to count.\n{line}"),
         (2, f"{line.replace('here.', 'there')}\nSecond text, which says something entirely different from others."),
-        (3, line), (4, None), (5, ""), (6, "short\nshort"),
+        (3, line), (4, None), (5, ""), (6, "short\nshort\n--\n--\n7\n7"),
         (7, line.replace("ever", "once")),  # changed in two places: 67 of 115 shingles in common
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_duplicate_lines(docs).collect()}
     assert got == {
-        1: (rows[0][1], 0), 2: (rows[1][1].split("\n")[1], 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short\nshort", 0),
+        1: (rows[0][1], 0), 2: (rows[1][1].split("\n")[1], 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("short\n--\n--\n7\n7", 1),
         7: (rows[6][1], 0),
     }
 
 
-def test_similar_lines_in_the_middle_of_a_bucket(spark, monkeypatch):
+def test_short_lines_stay_once(spark):
+    end = "All rights reserved by the authors here"  # 39 characters, and 40 with a full stop
+    rows = [(1, f"Ja\n{end}\nRead more about our old town"), (2, f"{end}.\nRead more about our cold town\nJa\nJe"), (3, "*\nJa\n*")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.without_duplicate_lines(docs).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("Je", 3), 3: ("*\n*", 1)}
+
+
+@pytest.mark.parametrize("small", [0, 100])
+def test_similar_lines_in_the_middle_of_a_bucket(spark, monkeypatch, small):
+    monkeypatch.setattr(line_dedup, "SMALL_BUCKET", small)
     monkeypatch.setattr(line_dedup, "signature", lambda line: F.array(F.lit(1).cast("long")))
     rng = random.Random(8)
     lines = [words(rng, 20) for _ in range(30)]
