@@ -8,7 +8,8 @@ estimates, so texts far from the centre by Mahalanobis distance stand out and go
 The estimates come from concentration steps: distances from the last estimate choose the
 closest share of each group, whose means and covariances are the next estimate, until the
 determinants stop falling. Each step is a grouped aggregate over the stored statistics,
-so a source that holds a third of all texts is no special case.
+so a source that holds a third of all texts is no special case. Groups of fewer than
+LEAST_TEXTS texts are judged by the estimate of their language, or of all texts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("word_length", "symbols", "upper", "marks", "dup_lines", "repeats")
 #: Share of each group that the estimates rest on.
 CORE = 0.75
+#: Smaller groups say too little about what is normal in them.
+LEAST_TEXTS = 30
 #: Smallest standard deviation of a feature, so that features that hardly vary don't reject.
 LEAST_DEVIATION = 0.05
 #: Squared distance, in units of a normal text's, beyond which a text is rejected.
@@ -175,6 +178,30 @@ def _closest(measured: DataFrame) -> DataFrame:
     return measured.join(limits, "cell").where("distance <= limit").select("cell", *FEATURES)
 
 
+def _in_judging_groups(rows: DataFrame, cells: int) -> DataFrame:
+    """``rows`` with the ``cell`` that judges them, and again, not ``judged``, where they only shape an estimate.
+
+    A row is judged in the narrowest group of LEAST_TEXTS texts: its cell, or one that agrees in fewer of the first fields.
+    """
+
+    def at(depth: int) -> Column:
+        fields = [F.col(f"cell.c{i}") if i < depth else F.lit(None).cast("string") for i in range(cells)]
+        return F.struct(F.lit(depth).alias("depth"), *[f.alias(f"c{i}") for i, f in enumerate(fields)])
+
+    depths = rows.select("cell").distinct().withColumn("judge", F.lit(0))
+    for depth in range(1, cells + 1):
+        enough = rows.groupBy(at(depth).alias("wide")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_TEXTS)
+        depths = depths.withColumn("wide", at(depth)).join(enough, "wide", "left").select(
+            "cell", F.when(F.col("n").isNotNull(), depth).otherwise(F.col("judge")).alias("judge")
+        )
+    depths = materialize(depths, "judging-groups")
+    needed = depths.select(F.explode(F.array(*[F.when(F.col("judge") == d, at(d)) for d in range(cells + 1)])).alias("wide"))
+    needed = needed.where("wide is not null").distinct()
+    placed = rows.join(depths, "cell").withColumn("wide", F.explode(F.array(*[at(d) for d in range(cells + 1)])))
+    placed = placed.join(needed, "wide", "left_semi").withColumn("judged", F.col("wide.depth") == F.col("judge"))
+    return materialize(placed.drop("cell", "judge").withColumnRenamed("wide", "cell"), "judged-texts")
+
+
 def quality_verdicts(
     documents: DataFrame,
     id_column: str = "doc_id",
@@ -205,7 +232,7 @@ def quality_verdicts(
     )
     out = [F.col("id").alias(id_column), *STATISTICS[:5], "base_failed"]
     passed = counted.where("not base_failed").select("*", *features())
-    judged = outlier_distances(passed)
+    judged = outlier_distances(_in_judging_groups(passed, len(cells))).where("judged")
     return judged.select(*out, (F.col("distance") <= cutoff).alias("kept"), "distance").unionByName(
         counted.where("base_failed").select(
             *out, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")

@@ -145,6 +145,16 @@ def test_quality_counts_and_outliers(spark):
     assert (got[202].n_words, got[202].n_repeat_words, got[200].n_symbols) == (150, 150, 360)
 
 
+def test_junk_of_small_sources(spark):
+    rng = random.Random(6)
+    good = [(i, words(rng, 120), "en", "a" if i < 200 else "b") for i in range(203)]
+    # made-up junk: symbols behind every word, from sources and a language with few texts
+    places = [("en", "b"), ("en", "b"), ("en", "c"), ("fr", "d")]
+    junk = [(300 + i, " ".join(w + "###" for w in words(rng, 120).split()), *place) for i, place in enumerate(places)]
+    rows = quality.quality_verdicts(spark.createDataFrame(good + junk, "doc_id long, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in rows.where("kept").collect()) == list(range(203))
+
+
 def test_repeated_words_equal_brute_force():
     rng = random.Random(4)
     for _ in range(300):
