@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from prospecta.llm import (
     byte_pairs,
     exact_dedup,
+    fill_middle,
+    hard_negatives,
     licenses,
     line_dedup,
     mixing,
     ngram_join,
+    piece_pairs,
     quality,
     token_files,
     warc,
@@ -139,3 +142,49 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return wrappers.extract_articles(table(spark, data_dir, "pages"))
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every text with a SentencePiece model, begin and end ids included, and decode it again.
+
+    The columns are those of ``token_round_trip``.
+    """
+    path = tokenizer_path("piece_bpe_32k.model")
+    encoded = table(spark, data_dir, "documents").select(
+        "doc_id", piece_pairs.encode("text", path, begin=True, end=True).alias("token_ids")
+    )
+    decoded = encoded.withColumn("decoded", piece_pairs.decode("token_ids", path))
+    return decoded.select(
+        "doc_id",
+        byte_pairs.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for each hundredth embedding, searched in all of them.
+
+    The label of each seventh row is moved on by one, so that some rows contradict their neighbours.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def fill_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fill-in-the-middle example of every document, and the text restored from it.
+
+    ``doc_id``, ``n`` (units), ``form``, ``prefix_chars``, ``middle_chars``, and the SHA-256 of
+    the example and of the restored text.
+    """
+    made = fill_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(fill_middle.restore("output", "form"), "UTF-8"), 256).alias("restored_sha256"),
+    )
