@@ -162,13 +162,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives for each hundredth embedding, searched in all of them.
-
-    The label of each seventh row is moved on by one, so that some rows contradict their neighbours.
-    """
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    vectors = table(spark, data_dir, "embeddings").withColumn("label", moved)
+def embedding_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for each hundredth row of an ``embeddings`` table, searched in all of it."""
     return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0)
 
 
