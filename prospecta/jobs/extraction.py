@@ -9,22 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prospecta.functions.identifiers import digits_to_long
-from prospecta.operators import contacts, extracts, quality
+from prospecta.operators import contacts, deliveries, extracts, quality
+from prospecta.operators.extracts import NoKeysError
 from prospecta.plans import reports
 from prospecta.session import job_dir
 from prospecta.sources import extract
-from prospecta.sources.tables import Tables
+from prospecta.sources.monthly_files import read_monthly_files
+from prospecta.sources.sinks import write_stage
+from prospecta.sources.tables import SITE_MONTH_SUMMARY, Tables
 
 WITHHOLDING_LIST = "withholding"
 PROSPECTING_LIST = "prospecting"
 SALES_PREFIX = "facturacion_"
 
 
-class NoKeysError(ValueError):
-    """A keyed extraction was asked to run without any valid key."""
-
-
 def _sales(t: Tables) -> DataFrame:
     return extracts.monthly_sales(t.site_month_summary)
 
@@ -46,7 +44,7 @@ def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     keys = _listed_keys(t, WITHHOLDING_LIST)
     out = job_dir(spark, "withholding_extract", data_dir)
-    rows = extracts.filter_by_keys(_sales(t), "numero_ruc", keys)
+    rows = extracts.monthly_sales(extracts.filter_by_keys(t.site_month_summary, "ruc", keys))
     extract.land(quality.registry_profile(t.taxpayer_registry), f"{out}/registry_profile")
     extract.land(quality.cadastre_profile(t.cadastre), f"{out}/cadastre_profile")
     return extract.write_by_period(rows, f"{out}/sales", _month_of(), SALES_PREFIX)
@@ -55,7 +53,8 @@ def withholding_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxpayer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withholding-list taxpayers ranked by total billed amount, no limit."""
     t = Tables(spark, data_dir)
-    rows = extracts.filter_by_keys(_sales(t), "numero_ruc", _listed_keys(t, WITHHOLDING_LIST))
+    listed = extracts.filter_by_keys(t.site_month_summary, "ruc", _listed_keys(t, WITHHOLDING_LIST))
+    rows = extracts.monthly_sales(listed)
     return reports.rank_by_amount(reports.sales_totals(rows))
 
 
@@ -104,14 +103,10 @@ def registry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_extract(spark: SparkSession, data_dir: str, site_ids: DataFrame | None = None) -> DataFrame:
     """Invoice rows of 2025 for listed sites (all sites without a list), ids as text and
-    totals as double, landed one dataset per month."""
+    totals as double, landed one dataset per month. Refuses a list without a valid key."""
     inv = Tables(spark, data_dir).invoices.where((F.col("anio") == 2025) & F.col("mes").between(1, 12))
     if site_ids is not None:
-        inv = inv.join(
-            site_ids.select(F.col("key").alias("_site")),
-            digits_to_long("id_establecimiento") == F.col("_site"),
-            "left_semi",
-        )
+        inv = extracts.filter_by_keys(inv, "id_establecimiento", site_ids)
     rows = extract.widen_decimals(inv.drop("cargado_en"))
     out = job_dir(spark, "invoice_extract", data_dir)
     month = F.format_string("%04d_%02d", F.col("anio"), F.col("mes"))
@@ -153,3 +148,19 @@ def period_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         extract.refresh_periods(extracts.monthly_sales(t.site_month_summary, first, last), path, (first, last))
     schema = extracts.monthly_sales(t.site_month_summary).schema
     return extract.read_periods(spark, path, schema)
+
+
+def monthly_files_load(spark: SparkSession, data_dir: str, name: str = "*") -> DataFrame:
+    """Load the monthly billing files of a folder, one for each month, and report on each month.
+
+    The files are read once into a stage table. From it come the accepted rows, the rejected
+    ones, and the report, each a dataset in the job's folder that a rerun replaces. ``name``
+    picks files by the part of their name before the month.
+    """
+    out = job_dir(spark, "monthly_files_load", data_dir)
+    files = read_monthly_files(spark, data_dir, SITE_MONTH_SUMMARY, name)
+    loaded = write_stage(deliveries.loaded_rows(files), f"{out}/loaded")
+    rows = loaded.drop("copies", "accepted")
+    write_stage(rows.where(loaded["accepted"]), f"{out}/accepted")
+    write_stage(rows.where(~loaded["accepted"]), f"{out}/rejected")
+    return write_stage(deliveries.delivery_report(loaded), f"{out}/report")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospecta.operators import extracts, graph, models
+from prospecta.operators import declarations, extracts, forecast, graph, models
 from prospecta.plans.prospect import ProspectBuild
 from prospecta.sources.tables import Tables
 
@@ -24,3 +24,18 @@ def activity_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
     """Predicted categories for live registry activities missing from the lookup."""
     t = Tables(spark, data_dir)
     return models.classify_missing_activities(t.activity_lookup, extracts.live_registry(t.taxpayer_registry))
+
+
+def site_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each site will probably bill in the month after the last known one, with a backtest on that one."""
+    return forecast.forecast_revenue(extracts.monthly_sales(Tables(spark, data_dir).site_month_summary))
+
+
+def declared_activity_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared activity with its category: filed by a clerk or learned from its words."""
+    return declarations.categorize_declarations(Tables(spark, data_dir).activity_declarations)
+
+
+def declared_category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category of declared activities, how reliably their words tell it."""
+    return declarations.category_agreement(Tables(spark, data_dir).activity_declarations)

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from prospecta.functions.identifiers import digits_to_long
-from prospecta.functions.periods import FIRST_PERIOD, LAST_PERIOD, period_from_source
+from prospecta.functions.periods import FIRST_PERIOD, LAST_PERIOD, months_in, period_from_source
 
 SUSPENDED = "SUSPENDIDO"
 MAIN_ACCOUNT = "CUENTA_401"
@@ -22,6 +23,17 @@ LIVE_REGISTRY_COLUMNS = (
 
 SALES_KEYS = ("ruc", "codigo_establecimiento", "id_establecimiento")
 
+#: Up to this many keys are sent to the source as a condition; more are joined.
+SHORT_LIST = 500
+#: The same for keys that the source holds as text, because each one is searched in it.
+SHORT_TEXT_LIST = 50
+#: Up to this many months are named in the condition that the source checks.
+NAMED_MONTHS = 36
+
+
+class NoKeysError(ValueError):
+    """A keyed extraction was asked to run without any valid key."""
+
 
 def is_suspended(status: Column) -> Column:
     """Status equals SUSPENDIDO ignoring case and trailing spaces (null stays null)."""
@@ -34,6 +46,22 @@ def live_registry(registry: DataFrame) -> DataFrame:
     return registry.where(status.isNotNull() & ~is_suspended(status)).select(*LIVE_REGISTRY_COLUMNS)
 
 
+def from_months(source: Column, first: str, last: str) -> Column:
+    """Whether a monthly source name ends in a month from ``first`` to ``last``.
+
+    Endings are compared as they are, so that the scan can skip files and row groups of
+    other months.
+    """
+    inside = period_from_source(source).between(first, last)
+    months = months_in(first, last)
+    if not 0 < len(months) <= NAMED_MONTHS:
+        return inside
+    named = F.lit(False)
+    for month in months:
+        named = named | source.endswith(month.replace("/", "_"))
+    return named & inside
+
+
 def monthly_sales(
     summary: DataFrame, first: str = FIRST_PERIOD, last: str = LAST_PERIOD
 ) -> DataFrame:
@@ -42,15 +70,13 @@ def monthly_sales(
     Rows whose month lies in ``[first, last]`` are kept, repeats included; a key that
     is not all digits becomes null and the row stays.
     """
-    period = period_from_source("tabla_origen")
     return (
-        summary.withColumn("periodo", period)
-        .where(F.col("periodo").between(first, last))
+        summary.where(from_months(F.col("tabla_origen"), first, last))
         .select(
             digits_to_long("ruc").alias("numero_ruc"),
             digits_to_long("codigo_establecimiento").alias("codigo_establecimiento"),
             digits_to_long("id_establecimiento").alias("id_establecimiento"),
-            "periodo",
+            period_from_source("tabla_origen").alias("periodo"),
             F.col("numero_facturas").cast("double").alias("numero_facturas"),
             F.col("total_facturas").cast("double").alias("total_facturas"),
             F.col("ticket_promedio").cast("double").alias("ticket_promedio"),
@@ -119,9 +145,25 @@ def key_list_match(key_list: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def filter_by_keys(df: DataFrame, column: str, keys: DataFrame, key_column: str = "key") -> DataFrame:
-    """Rows of ``df`` whose ``column`` equals one of the keys (a semi join).
+    """Rows of ``df`` whose ``column`` equals one of the keys; a text column is read as an integer.
 
-    Spark chooses a broadcast or shuffled semi join from the measured size of the key
-    side, so long key lists do not have to fit in the driver.
+    A short list becomes a condition that the source itself checks, so that a database or a
+    Parquet scan sends only what can match. A long one stays distributed: Spark joins it, and
+    broadcasts it only if its measured size is small. No key at all raises ``NoKeysError``.
     """
-    return df.join(keys, df[column] == keys[key_column], "left_semi")
+    is_text = isinstance(df.schema[column].dataType, StringType)
+    value = digits_to_long(column) if is_text else F.col(column)
+    listed = keys.select(F.col(key_column).cast("long").alias("_key")).where("_key IS NOT NULL").distinct()
+    short = SHORT_TEXT_LIST if is_text else SHORT_LIST
+    first = [row["_key"] for row in listed.limit(short + 1).collect()]
+    if not first:
+        raise NoKeysError("the key list holds no valid key")
+    if len(first) > short:
+        return df.join(listed, value == F.col("_key"), "left_semi")
+    if not is_text:
+        return df.where(value.isin(first))
+    # White space and leading zeros may surround a key in a text, but the text contains it.
+    possible = F.lit(False)
+    for key in first:
+        possible = possible | F.col(column).contains(str(key))
+    return df.where(possible & value.isin(first))

@@ -224,6 +224,16 @@ def site_lifecycle(sales: DataFrame, expected: int = 14) -> DataFrame:
     )
 
 
+def monthly_amounts(sales: DataFrame) -> DataFrame:
+    """``site_id``, ``period`` and billed ``amount``; repeated rows count once, no known amount gives null."""
+    return (
+        sales.where(F.col("id_establecimiento").isNotNull())
+        .distinct()
+        .groupBy(F.col("id_establecimiento").alias("site_id"), F.col("periodo").alias("period"))
+        .agg(F.sum("total_facturas").alias("amount"))
+    )
+
+
 def site_month_over_month(sales: DataFrame) -> DataFrame:
     """Per site and month: amount, previous billed month's amount and change in percent.
 
@@ -231,12 +241,7 @@ def site_month_over_month(sales: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    monthly = (
-        sales.where(F.col("id_establecimiento").isNotNull())
-        .distinct()
-        .groupBy(F.col("id_establecimiento").alias("site_id"), F.col("periodo").alias("period"))
-        .agg(F.sum("total_facturas").alias("amount"))
-    )
+    monthly = monthly_amounts(sales)
     w = Window.partitionBy("site_id").orderBy("period")
     prev_amount = F.lag("amount").over(w)
     out = monthly.select(

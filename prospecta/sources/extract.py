@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from prospecta.functions.periods import period_from_source
+from prospecta.functions.periods import months_in, period_from_source
 
 
 def jdbc_source(
@@ -104,12 +104,6 @@ def month_key(period_label: Column) -> Column:
     return F.regexp_replace(period_label, "/", "-")
 
 
-def months_in(first: str, last: str) -> list[str]:
-    """All labels ``YYYY/MM`` from ``first`` to ``last``."""
-    start, end = (int(label[:4]) * 12 + int(label[5:]) - 1 for label in (first, last))
-    return [f"{m // 12:04d}/{m % 12 + 1:02d}" for m in range(start, end + 1)]
-
-
 def refresh_periods(
     df: DataFrame,
     path: str,

@@ -73,6 +73,8 @@ CONTACT_RELOAD = _schema(
 
 KEY_LIST = _schema(("lista", S), ("numero_ruc", S))
 
+ACTIVITY_DECLARATIONS = _schema(("id_declaracion", L), ("actividad_declarada", S), ("tipo_actividad", S))
+
 ACTIVITY_LOOKUP = _schema(("actividad_economica", S), ("tipo_actividad", S), ("descripcion_corta", S))
 
 CATEGORY_LIST = _schema(("categoria_principal", S), ("subcategoria", S))
@@ -86,6 +88,7 @@ SCHEMAS: dict[str, StructType] = {
     "payroll_affiliates": PAYROLL_AFFILIATES,
     "contact_reload": CONTACT_RELOAD,
     "key_list": KEY_LIST,
+    "activity_declarations": ACTIVITY_DECLARATIONS,
     "activity_lookup": ACTIVITY_LOOKUP,
     "category_list": CATEGORY_LIST,
 }
