@@ -1,10 +1,11 @@
-"""Group detection and learned fills over the source tables."""
+"""Groups, learned fills, and what has become of each taxpayer and site."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prospecta.operators import declarations, extracts, forecast, graph, models
+from prospecta.operators import contacts, declarations, extracts, forecast, graph, models, sites
+from prospecta.plans import prospect
 from prospecta.plans.prospect import ProspectBuild
 from prospecta.sources.tables import Tables
 
@@ -39,3 +40,26 @@ def declared_activity_categories(spark: SparkSession, data_dir: str) -> DataFram
 def declared_category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category of declared activities, how reliably their words tell it."""
     return declarations.category_agreement(Tables(spark, data_dir).activity_declarations)
+
+
+def corporate_group_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and prospect segment of each corporate group, with and without links by employment."""
+    build = ProspectBuild(Tables(spark, data_dir))
+    t = build.tables
+    return graph.group_revenue(t.taxpayer_registry, t.payroll_affiliates, build.taxpayers, build.segmented)
+
+
+def site_confidence_stability_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, its confidence level without and with the last month."""
+    return sites.confidence_drift(ProspectBuild(Tables(spark, data_dir)).consolidated)
+
+
+def prospect_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every taxpayer, whether it is a prospect now, what ruled it out, and what changed since the earlier list."""
+    return prospect.prospect_decisions(ProspectBuild(Tables(spark, data_dir)))
+
+
+def contact_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All known phones and emails of each registered taxpayer in one normal form."""
+    t = Tables(spark, data_dir)
+    return contacts.contact_directory(t.taxpayer_registry, t.contact_reload, t.payroll_affiliates)

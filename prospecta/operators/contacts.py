@@ -14,9 +14,11 @@ smallest value tuple is taken, which makes the choice deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prospecta.functions.identifiers import digits_to_long, trim_all
+
 
 def _affiliate_by_person(payroll: DataFrame) -> DataFrame:
     """One row per affiliate id text: the smallest (phone, email) among its rows."""
@@ -80,3 +82,50 @@ def representative_lookup(payroll: DataFrame, registry: DataFrame, keys: DataFra
         F.col("_best.direccion_completa").alias("direccion_completa"),
         F.col("_best.rep").alias("cedula_representante_legal"),
     )
+
+
+def phone_number(text: Column | str) -> Column:
+    """A phone as nine or ten digits with the leading zero of national numbers, else null."""
+    digits = F.regexp_replace(F.regexp_replace(text, "[^0-9]", ""), "^593", "0")
+    return F.when(digits.rlike(r"^0[0-9]{8,9}\z"), digits)
+
+
+def email_address(text: Column | str) -> Column:
+    """An email without white space around it, in lower case; null if blank."""
+    return F.nullif(F.lower(trim_all(text)), F.lit(""))
+
+
+def contact_directory(registry: DataFrame, contacts: DataFrame, payroll: DataFrame) -> DataFrame:
+    """``numero_ruc``, ``phones`` and ``emails`` of every registered taxpayer, each value once, in order.
+
+    They come from the taxpayer's contact rows, the branch phones of its payroll, and the payroll
+    rows of its legal representatives at any employer. Ids are compared as integers.
+    """
+
+    def values(rows: DataFrame, owner: Column, phones: list[str], emails: list[str]) -> DataFrame:
+        found = [F.struct(F.lit("phone").alias("kind"), phone_number(c).alias("value")) for c in phones]
+        found += [F.struct(F.lit("email").alias("kind"), email_address(c).alias("value")) for c in emails]
+        rows = rows.select(owner.alias("owner"), F.explode(F.array(*found)).alias("found"))
+        # An employer repeats its branch phone for each affiliate.
+        return rows.where("owner IS NOT NULL AND found.value IS NOT NULL").select("owner", "found.*").distinct()
+
+    own = values(
+        contacts, digits_to_long("numero_ruc"), ["telefono", "telefono_representante"], ["email", "email_representante"]
+    )
+    branches = values(payroll, F.col("ruc_empleador"), ["telefono_sucursal"], [])
+    people = values(payroll, digits_to_long("cedula_afiliado"), ["telefono_afiliado"], ["email_afiliado"])
+    representatives = registry.select(
+        "numero_ruc", digits_to_long("identificacion_representante_legal").alias("owner")
+    ).distinct()
+    theirs = representatives.join(people, "owner").select(F.col("numero_ruc").alias("owner"), "kind", "value")
+    known = own.unionByName(branches).unionByName(theirs)
+
+    def listed(kind: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("kind") == kind, F.col("value"))))
+
+    lists = known.groupBy("owner").agg(listed("phone").alias("phones"), listed("email").alias("emails"))
+    taxpayers = registry.select("numero_ruc").distinct()
+    none = F.array().cast("array<string>")
+    return taxpayers.join(lists, taxpayers["numero_ruc"] == lists["owner"], "left").select(
+        "numero_ruc", F.coalesce("phones", none).alias("phones"), F.coalesce("emails", none).alias("emails")
+    )

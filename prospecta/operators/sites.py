@@ -10,10 +10,20 @@ series operators grade; attributes come from the row with the earliest period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prospecta.operators.series import DEFAULT_PERIODS, DEFAULT_TOL, collect_months, grade_sites
+from prospecta.functions.periods import LAST_PERIOD
+from prospecta.operators.series import (
+    DEFAULT_PERIODS,
+    DEFAULT_TOL,
+    MEASURES,
+    collect_months,
+    confidence_level,
+    field_array,
+    grade_sites,
+    stability_grade,
+)
 
 SITE_ATTRIBUTES = (
     "taxpayer_id", "site_no", "legal_name", "site_name", "regime", "kind", "activity",
@@ -57,3 +67,30 @@ def site_confidence(
     """Per active site: attributes, totals, confidence level 0-3 and estimated revenue."""
     graded = grade_sites(site_rollup(consolidated), tol=tol, periods=periods)
     return graded.select(*SITE_CONFIDENCE_COLUMNS)
+
+
+def confidence_drift(
+    consolidated: DataFrame, last: str = LAST_PERIOD, tol: float = DEFAULT_TOL, periods: int = DEFAULT_PERIODS
+) -> DataFrame:
+    """How each site's confidence level changes when the month ``last`` is added to its series.
+
+    Both levels come from the same collected months: ``level_before`` leaves out the last one
+    and expects one month less (null if nothing remains), ``level_after`` is the level of
+    :func:`site_confidence`. A ``fragile`` site changes its level.
+    """
+    earlier = F.filter("months", lambda month: month["period"] != last)
+    series = site_rollup(consolidated).select("site_id", "months", earlier.alias("earlier"))
+
+    def level(months: str, expected: int) -> Column:
+        grade = stability_grade([field_array(F.col(months), measure) for measure in MEASURES], tol)
+        return confidence_level(grade, F.size(months), expected)
+
+    graded = series.select(
+        "site_id",
+        F.size("earlier").cast("long").alias("n_before"),
+        F.size("months").cast("long").alias("n_after"),
+        F.when(F.size("earlier") > 0, level("earlier", periods - 1)).alias("level_before"),
+        level("months", periods).alias("level_after"),
+    )
+    drift = F.col("level_after").cast("int") - F.col("level_before")
+    return graded.withColumn("drift", drift).withColumn("fragile", F.coalesce(F.col("drift") != 0, F.lit(False)))

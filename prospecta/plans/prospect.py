@@ -25,9 +25,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prospecta.functions.identifiers import digits_to_long
 from prospecta.operators import contacts, extracts, impute, names, segment, sites
 from prospecta.operators.series import DEFAULT_PERIODS, DEFAULT_TOL
 from prospecta.plans.consolidate import consolidate
@@ -146,24 +147,66 @@ class ProspectBuild:
         return self.contactable
 
 
+def marks_of(parts: dict[str, DataFrame]) -> DataFrame:
+    """``taxpayer_id`` and, for each named part, whether it holds the taxpayer: one shuffle for all parts."""
+    rows = None
+    for name, keys in parts.items():
+        marked = keys.select("taxpayer_id", *[F.lit(name == other).alias(other) for other in parts])
+        rows = marked if rows is None else rows.unionByName(marked)
+    return rows.where("taxpayer_id IS NOT NULL").groupBy("taxpayer_id").agg(*[F.bool_or(name).alias(name) for name in parts])
+
+
+def prospect_decisions(build: ProspectBuild) -> DataFrame:
+    """For every registered or earlier listed taxpayer, whether it is a prospect and what spoke against it.
+
+    ``outcome`` is ``prospect`` or the first thing that rules it out: ``unregistered``, ``not_live``,
+    ``no_sales``, ``outside_segment``, ``excluded_category`` or ``no_contact``. ``was_listed`` tells
+    whether the key list holds it, and ``change`` whether it was ``kept``, ``dropped`` or is ``new``.
+    """
+    t = build.tables
+    excluded = t.activity_lookup.where(F.col("tipo_actividad").isin(*build.params.excluded_categories))
+    excluded = excluded.select(F.col("actividad_economica").alias("activity"))
+    companies = build.segmented.where(F.col("kind") == segment.COMPANY)
+    marks = marks_of({
+        "listed": build.listed_keys.select(F.col("key").alias("taxpayer_id")),
+        "registered": t.taxpayer_registry.select(F.col("numero_ruc").alias("taxpayer_id")),
+        "live": build.live_registry.select(F.col("numero_ruc").alias("taxpayer_id")),
+        "selling": sites.active_rows(build.consolidated),
+        "segmented": build.segmented,
+        "excluded": build.segmented.join(excluded, "activity", "left_semi"),
+        "company": companies,
+        "contact": t.contact_reload.select(digits_to_long("numero_ruc").alias("taxpayer_id")),
+    })
+    outcome = (
+        F.when(~F.col("registered"), "unregistered")
+        .when(~F.col("live"), "not_live")
+        .when(~F.col("selling"), "no_sales")
+        .when(~F.col("segmented"), "outside_segment")
+        .when(F.col("excluded"), "excluded_category")
+        .when(F.col("company") & ~F.col("contact"), "no_contact")
+        .otherwise("prospect")
+    )
+    chosen = F.col("outcome") == "prospect"
+    change = F.when(F.col("was_listed"), F.when(chosen, "kept").otherwise("dropped")).when(chosen, "new")
+    return (
+        marks.where("registered OR listed")
+        .select("taxpayer_id", F.col("listed").alias("was_listed"), outcome.alias("outcome"))
+        .withColumn("change", change)
+    )
+
+
 def funnel(stage_keys: dict[str, DataFrame]) -> DataFrame:
     """Distinct taxpayers per stage, drops between stages and share of the first stage.
 
-    Each stage's distinct count is a partial-then-final aggregate; only six rows reach
-    the window that computes the drops.
+    One shuffle tells for each taxpayer which stages hold it; only one row for each stage
+    reaches the window that computes the drops.
     """
-    from pyspark.sql import Window
-
-    parts = []
-    for order, (name, keys) in enumerate(stage_keys.items(), start=1):
-        parts.append(
-            keys.agg(F.count_distinct("taxpayer_id").alias("taxpayers")).select(
-                F.lit(name).alias("stage"), F.lit(order).alias("stage_order"), "taxpayers"
-            )
-        )
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    sums = marks_of(stage_keys).agg(*[F.count_if(name).alias(name) for name in stage_keys])
+    stages = [
+        F.struct(F.lit(name).alias("stage"), F.lit(order).alias("stage_order"), F.col(name).alias("taxpayers"))
+        for order, name in enumerate(stage_keys, start=1)
+    ]
+    counts = sums.select(F.inline(F.array(*stages)))
     w = Window.orderBy("stage_order")
     start = F.first("taxpayers").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return counts.select(

@@ -1,13 +1,16 @@
 """The prospecting build against a plain-Python model of its rules."""
 
 import math
+from collections import Counter, defaultdict
 
 import pytest
 
-from prospecta.jobs import prospecting
-from prospecta.jobs.reference_sql import load
-from tests import model
-from tests.compare import duck
+from pyspark.sql import functions as F
+
+from prospecta.jobs import graphs_models, prospecting
+from prospecta.operators import sites
+from prospecta.plans.consolidate import CONSOLIDATED_COLUMNS
+from tests import model, raw_model
 
 
 def _close(a, b):
@@ -21,26 +24,50 @@ def case(request, spark):
     import os
 
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-    con = duck(data_dir)
-    rel = con.sql(load("site_confidence"))
-    graded = [dict(zip(rel.columns, r)) for r in rel.fetchall()]
+    raw = raw_model.tables(
+        data_dir, "taxpayer_registry", "site_month_summary", "balance_accounts", "payroll_affiliates", "key_list",
+        "activity_lookup", "contact_reload",
+    )
+    rows = raw_model.consolidated(raw)
+    graded = {i: dict(s, balances={s["balance"]}) for i, s in raw_model.graded(rows).items()}
     lookup = {}
-    for act, cat, short in con.sql(
-        "SELECT actividad_economica, tipo_actividad, descripcion_corta FROM activity_lookup"
-    ).fetchall():
-        lookup.setdefault(act, []).append((cat, short))
-    contact_ids = {
-        int(r[0].strip()) for r in con.sql("SELECT numero_ruc FROM contact_reload").fetchall()
-        if r[0] is not None and r[0].strip().isdigit()
-    }
-    sites = {s["site_id"]: dict(s, balances={s["balance"]}) for s in graded}
-    processed = model.impute(sites)
-    names = model.trade_names(sites)
+    for a in raw["activity_lookup"]:
+        lookup.setdefault(a["actividad_economica"], []).append((a["tipo_actividad"], a["descripcion_corta"]))
+    contact_ids = {raw_model.number(c["numero_ruc"]) for c in raw["contact_reload"]} - {None}
+    processed = model.impute(graded)
+    names = model.trade_names(graded)
     tps = model.taxpayers(processed, names, lookup)
-    return dict(dir=data_dir, sites=sites, processed=processed, names=names, taxpayers=tps,
+    return dict(dir=data_dir, raw=raw, consolidated=rows, sites=graded, processed=processed, names=names, taxpayers=tps,
                 contact_ids=contact_ids)
 
 
+def test_consolidated_rows(spark, case):
+    found = prospecting.consolidate_sites(spark, case["dir"])
+    want = Counter(tuple(row[c] for c in found.columns) for row in case["consolidated"])
+    assert Counter(map(tuple, found.collect())) == want
+
+
+def test_confidence_without_and_with_the_last_month(spark, case):
+    found = {r["site_id"]: tuple(r)[1:] for r in graphs_models.site_confidence_stability_drift(spark, case["dir"]).collect()}
+    want = {}
+    for site, months in raw_model.series_of(case["consolidated"]).items():
+        earlier = [m for m in months if m["period"] != raw_model.LAST]
+        before, after = raw_model.level(earlier, 13) if earlier else None, raw_model.level(months, 14)
+        drift = None if before is None else after - before
+        want[site] = (len(earlier), len(months), before, after, drift, bool(drift))
+    assert found == want
+    assert {w[4] for w in want.values()} >= {0, -1, 1}
+
+
+def test_confidence_of_sites_that_start_in_the_last_month(spark):
+    columns = [c for c in CONSOLIDATED_COLUMNS if c not in ("site_id", "period", "invoice_count", "amount", "avg_ticket")]
+    rows = spark.createDataFrame([(1, "2026/02"), (2, "2026/01")], "site_id long, period string").select(
+        "*", *[F.lit(2.0).alias(c) for c in ("invoice_count", "amount", "avg_ticket")], *[F.lit(None).cast("double").alias(c) for c in columns]
+    )
+    found = {tuple(r) for r in sites.confidence_drift(rows).collect()}
+    assert found == {(1, 0, 1, None, 1, None, False), (2, 1, 1, 1, 1, 0, False)}
+
+
 def test_site_revenue_imputed(spark, case):
     got = {r.site_id: r for r in prospecting.site_revenue_imputed(spark, case["dir"]).collect()}
     for sid, w in case["processed"].items():
@@ -80,3 +107,112 @@ def test_segments_and_final_list(spark, case):
     want_final = {t["taxpayer_id"] for t in model.contactable(by_id.values(), case["contact_ids"])}
     assert {r.taxpayer_id for r in final} == want_final
     assert len(final) == len(want_final)
+
+
+def test_decisions_about_every_taxpayer(spark, case):
+    raw, excluded = case["raw"], defaultdict(bool)
+    for a in raw["activity_lookup"]:
+        excluded[a["actividad_economica"]] |= a["tipo_actividad"] in model.EXCLUDED
+    registered = {r["numero_ruc"] for r in raw["taxpayer_registry"]}
+    live = {r["numero_ruc"] for r in raw_model.live(raw["taxpayer_registry"])}
+    listed = {raw_model.number(k["numero_ruc"]) for k in raw["key_list"] if k["lista"] == "prospecting"} - {None}
+    selling = {s["taxpayer_id"] for s in case["sites"].values()}
+    segmented = {t["taxpayer_id"]: t for t in case["taxpayers"] if model.in_segment(t)}
+
+    def outcome(i):
+        for kept, reason in ((registered, "unregistered"), (live, "not_live"), (selling, "no_sales"), (segmented, "outside_segment")):
+            if i not in kept:
+                return reason
+        if excluded[segmented[i]["activity"]]:
+            return "excluded_category"
+        return "no_contact" if segmented[i]["kind"] == "SOCIEDAD" and i not in case["contact_ids"] else "prospect"
+
+    found = {r["taxpayer_id"]: tuple(r)[1:] for r in graphs_models.prospect_decisions(spark, case["dir"]).collect()}
+    want = {}
+    for i in registered | listed:
+        chosen = outcome(i) == "prospect"
+        change = ("kept" if chosen else "dropped") if i in listed else "new" if chosen else None
+        want[i] = (i in listed, outcome(i), change)
+    assert found == want
+    assert len({w[1] for w in want.values()}) >= 6
+
+
+def union_find(links):
+    """The smallest taxpayer of each one's group; ``links`` are lists of linked taxpayers."""
+    root = {}
+
+    def top(i):
+        while root.setdefault(i, i) != i:
+            i = root[i]
+        return i
+
+    for linked in links:
+        for other in linked:
+            a, b = sorted((top(linked[0]), top(other)))
+            root[b] = a
+    return {i: top(i) for i in root}
+
+
+def test_revenue_of_corporate_groups(spark, case):
+    raw, of_person = case["raw"], defaultdict(set)
+    registry = raw["taxpayer_registry"]
+    for r in registry:
+        of_person[raw_model.number(r["identificacion_representante_legal"])].add(r["numero_ruc"])
+    of_person.pop(None, None)
+    registered = {r["numero_ruc"] for r in registry}
+    staff = {p: set(rucs) for p, rucs in of_person.items()}
+    for p in raw["payroll_affiliates"]:
+        person = raw_model.number(p["cedula_afiliado"])
+        if person in staff and p["ruc_empleador"] in registered:
+            staff[person].add(p["ruc_empleador"])
+    figures = {t["taxpayer_id"]: t for t in case["taxpayers"]}
+    want = {}
+    for link, people in (("any", staff), ("representative", of_person)):
+        members = defaultdict(list)
+        for i, group in union_find([[i] for i in registered] + [sorted(rucs) for rucs in people.values()]).items():
+            members[group].append(i)
+        for group, ids in members.items():
+            known = [figures[i] for i in ids if i in figures]
+            revenues = [t["revenue"] for t in known if t["revenue"] is not None]
+            total = sum(revenues) if revenues else None
+            segment = "none"
+            if any(t["kind"] == "SOCIEDAD" for t in known):
+                if total is not None and 500_000 <= total <= 990_000:
+                    segment = "small"
+                elif total is not None and 1_000_000 <= total <= 5_000_000:
+                    segment = "medium"
+            elif any(t["kind"] == "PERSONA NATURAL" and t["regime"] == "RIMPE" for t in known):
+                segment = "individual"
+            want[link, group] = (len(ids), len(revenues), total, sum(map(model.in_segment, known)), segment)
+    found = {(r["link"], r["group_id"]): tuple(r)[2:] for r in graphs_models.corporate_group_revenue(spark, case["dir"]).collect()}
+    assert found.keys() == want.keys()
+    for key, row in want.items():
+        assert found[key][:2] + found[key][3:] == row[:2] + row[3:]
+        assert _close(found[key][2], row[2])
+
+
+def test_contact_directory(spark, case):
+    found = {r["numero_ruc"]: (r["phones"], r["emails"]) for r in graphs_models.contact_directory(spark, case["dir"]).collect()}
+    raw, values = case["raw"], defaultdict(lambda: (set(), set()))
+    people = defaultdict(list)
+    for p in raw["payroll_affiliates"]:
+        people[raw_model.number(p["cedula_afiliado"])].append(p)
+
+    def add(owner, phones, emails):
+        for phone in phones:
+            digits = "".join(c for c in phone or "" if c in "0123456789")
+            digits = "0" + digits[3:] if digits.startswith("593") else digits
+            if digits.startswith("0") and len(digits) in (9, 10):
+                values[owner][0].add(digits)
+        values[owner][1].update(e.strip().lower() for e in emails if e and e.strip())
+
+    for c in raw["contact_reload"]:
+        add(raw_model.number(c["numero_ruc"]), (c["telefono"], c["telefono_representante"]), (c["email"], c["email_representante"]))
+    for p in raw["payroll_affiliates"]:
+        add(p["ruc_empleador"], [p["telefono_sucursal"]], [])
+    pairs = {(r["numero_ruc"], raw_model.number(r["identificacion_representante_legal"])) for r in raw["taxpayer_registry"]}
+    for ruc, person in pairs:
+        for p in people[person] if person is not None else []:
+            add(ruc, [p["telefono_afiliado"]], [p["email_afiliado"]])
+    assert found == {ruc: tuple(map(sorted, values[ruc])) for ruc, _ in pairs}
+    assert sum(len(p) > 1 for p, _ in found.values()) > 50 and sum(len(e) > 0 for _, e in found.values()) > 50
