@@ -20,10 +20,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
-from prospecta.llm.ngram_join import fragment_hashes, leaders_and_members, set_key, set_links
+from prospecta.llm.ngram_join import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    fragment_hashes,
+    leaders_and_members,
+    set_key,
+    set_links,
+)
 from prospecta.llm.shingles import distinct, mix
 from prospecta.operators.components import connected_components
-from prospecta.sources.sinks import materialize
+from prospecta.sources.sinks import materialize, settled
 
 SHINGLE_BYTES = 9
 #: One changed letter changes most long shingles of a short line, so those have shorter ones.
@@ -220,11 +227,18 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFram
     )
 
 
-def line_components(lines: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``label`` of the lines, by key, that are similar to others."""
+def _shared_buckets(lines: DataFrame) -> DataFrame:
+    """``band`` and ``key`` of the lines in each bucket of different lines, with its ``first`` and ``last`` key."""
+    signed = materialize(lines.select("key", signature("line").alias("bands")), "line-bands")
     buckets = signed.select("key", F.explode("bands").alias("band"))
     ends = buckets.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
-    members = materialize(buckets.join(ends, "band").distinct(), "line-buckets")
+    # Most buckets hold a single line. Where the others are few enough, the lines needn't move to find them.
+    return buckets.join(broadcast_if_small(materialize(ends, "shared-bands")), "band").distinct()
+
+
+def line_components(lines: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``label`` of the lines, by key, that are similar to others."""
+    members = settled(lines.sparkSession, "line-buckets", lambda: _shared_buckets(lines))
     pairs = materialize(
         members.select("key", F.explode(F.array("first", "last")).alias("other"))
         .where("key <> other")
@@ -262,9 +276,8 @@ def line_components(lines: DataFrame, signed: DataFrame, percent: int) -> DataFr
 def duplicate_lines(documents: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
     """``document`` and ``places`` of the lines that go."""
     lines = _lines(documents, id_column, text_column)
-    signed = materialize(lines.select("document", "place", "key", signature("line").alias("bands")), "line-bands")
-    labels = line_components(lines, signed, percent)
-    places = signed.select("document", "place", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
+    labels = settled(documents.sparkSession, "line-components", lambda: line_components(lines, percent))
+    places = lines.select("document", "place", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     places = materialize(places.select("document", "place", F.coalesce("label", "key").alias("label")), "line-places")
     firsts = places.groupBy("label").agg(F.min(F.struct("document", "place")).alias("stays"), F.count(F.lit(1)).alias("n"))
     return (
@@ -285,8 +298,12 @@ def without_duplicate_lines(
     stay null. Adds ``n_removed``, the number of lines taken out (replacing a column of that name).
     Equal rows (same id and text) count as one document and stay alike.
     """
-    gone = duplicate_lines(documents, id_column, text_column, percent)
-    gone = materialize(gone, "duplicate-lines").select(
+    gone = settled(
+        documents.sparkSession, "duplicate-lines", lambda: duplicate_lines(documents, id_column, text_column, percent)
+    )
+    if (gone.agg(F.sum(F.size("places") + 2)).first()[0] or 0) <= BROADCAST_ROWS:
+        gone = F.broadcast(gone)  # so that the texts needn't move
+    gone = gone.select(
         F.col("document.id").alias("_gone_id"), F.col("document.content").alias("_gone_content"), "places"
     ).withColumnRenamed("places", "_gone_places")
     joined = documents.join(

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from prospecta.functions.shipping import ship_package
 from prospecta.llm.shingles import WordHashes, mix, shingle_set
 from prospecta.operators.components import connected_components
-from prospecta.sources.sinks import materialize
+from prospecta.sources.sinks import materialize, settled
 
 #: Fragments in which overlaps are counted.
 FRAGMENTS = 8
@@ -147,7 +147,7 @@ def _differences(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFra
     return summed.withColumn("linked", 100 * F.col("common") >= percent * union)
 
 
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
@@ -155,7 +155,7 @@ def leaders_and_members(profile: DataFrame) -> DataFrame:
     """Pairs of a leader ``a`` and a member ``b`` of each group of sets with an equal fragment."""
     # One text speaks for all with the same set, so that copies alone don't make a fragment shared.
     copied = profile.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    copied = _broadcast_if_small(materialize(copied.select("key", "first"), "copied-sets"))
+    copied = broadcast_if_small(materialize(copied.select("key", "first"), "copied-sets"))
     emitted = (
         profile.join(copied, "key", "left")
         .where("first is null or id = first")
@@ -163,7 +163,7 @@ def leaders_and_members(profile: DataFrame) -> DataFrame:
     )
     # Most fragments occur once. Counting them moves half the bytes that their sets' keys would.
     shared = emitted.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("fragment")
-    shared = _broadcast_if_small(materialize(shared, "shared-fragments"))
+    shared = broadcast_if_small(materialize(shared, "shared-fragments"))
     members = materialize(emitted.join(shared, "fragment").distinct(), "fragment-members")
     # The set that shares most with others lies in the middle of its group.
     sizes = members.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets"))
@@ -196,7 +196,7 @@ def _missed(stars: DataFrame, percent: int) -> DataFrame:
         F.explode("different").alias("ngram"),
     )
     repeated = members.groupBy("a", "ngram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    repeated = _broadcast_if_small(materialize(repeated, "repeated-differences"))
+    repeated = broadcast_if_small(materialize(repeated, "repeated-differences"))
     # The differences that no other member has are the rarest: they come first and need no rows.
     pair = Window.partitionBy("a", "b")
     among_repeated = F.row_number().over(pair.orderBy("times", "ngram"))
@@ -224,10 +224,14 @@ def set_links(stars: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     ``stars`` comes from leaders_and_members; ``segments`` has ``key``, ``fragment`` and ``part``, the
     hashes of each of its sets in one or more fragments.
     """
-    compared = materialize(_differences(stars, segments, percent), "compared")
-    missed = _differences(materialize(_missed(compared, percent), "missed"), segments, percent)
-    linked = compared.where("linked").select("a", "b").unionByName(missed.where("linked").select("a", "b"))
-    return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+    def links() -> DataFrame:
+        compared = materialize(_differences(stars, segments, percent), "compared")
+        missed = _differences(materialize(_missed(compared, percent), "missed"), segments, percent)
+        linked = compared.where("linked").select("a", "b").unionByName(missed.where("linked").select("a", "b"))
+        return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+    return settled(stars.sparkSession, "set-links", links)
 
 
 def ngram_components(
@@ -242,6 +246,11 @@ def ngram_components(
     rows give repeated results; null ids never become a component's id unless alone.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    found = settled(documents.sparkSession, "similar-texts", lambda: _components_of_texts(texts, size, percent))
+    return found.withColumnRenamed("id", id_column)
+
+
+def _components_of_texts(texts: DataFrame, size: int, percent: int) -> DataFrame:
     profile = materialize(
         texts.select("id", _profile(F.col("text"), size, percent).alias("p")).select("id", "p.*"), "set-profiles"
     )
@@ -252,7 +261,7 @@ def ngram_components(
         profile.select("id", "key").join(wanted, "key").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct(),
         "chosen",
     )
-    chosen = _broadcast_if_small(chosen)
+    chosen = broadcast_if_small(chosen)
     segments = materialize(
         texts.join(chosen, "id", "left_semi")
         .select(_segments(F.col("text"), size).alias("s"))
@@ -269,7 +278,7 @@ def ngram_components(
     components = classes.groupBy("label").agg(F.min("class_id").alias("component_id"))
     classes = classes.join(components, "label").select("key", "class_id", "component_id")
     return profile.select("id", "key", F.col("n").alias("n_shingles")).join(classes, "key", "left").select(
-        F.col("id").alias(id_column),
+        "id",
         "n_shingles",
         F.coalesce("component_id", "id").alias("component_id"),
         F.coalesce("class_id", "id").alias("class_id"),
