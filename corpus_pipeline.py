@@ -9,23 +9,27 @@ leaves, with the same columns; the last one returns token ids. ``run`` applies t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.llm import byte_pairs, line_dedup, mixing, ngram_join, quality
 from prospecta.llm.queries import MIX_WEIGHTS, mix_levels, table, tokenizer_path
-from prospecta.sources.sinks import materialize
+from prospecta.sources.sinks import settled
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, null ids included."""
-    ids = kept.select(F.col("doc_id").alias("_kept")).distinct()
+def _keep(docs: DataFrame, kept: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose id is in what ``kept`` returns, null ids included."""
+    ids = settled(docs.sparkSession, "kept-ids", lambda: kept().select(F.col("doc_id").alias("_kept")).distinct())
+    ids = ngram_join.broadcast_if_small(ids)
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept"]), "left_semi")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return _keep(docs, quality.quality_verdicts(docs).where("kept"))
+    return _keep(docs, lambda: quality.quality_verdicts(docs).where("kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near copies: four fifths of the five-word runs in common."""
-    groups = ngram_join.ngram_components(docs, size=5, percent=80)
-    return _keep(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return _keep(docs, lambda: ngram_join.ngram_components(docs, size=5, percent=80).where(first))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,5 +78,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over ``documents``; each one's result is stored before the next begins."""
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = settled(spark, name.replace(" ", "-"), partial(stage, spark, docs, sf_dir))
     return docs
