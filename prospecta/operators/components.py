@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prospecta.sources.sinks import materialize
+from prospecta.sources.sinks import materialize, settled
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -29,6 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has ``src`` and ``dst`` of one orderable type. Loops, repeated and reversed
     edges are allowed; a node that has only a loop is not in the result.
     """
+    return settled(edges.sparkSession, "components", lambda: _contracted(edges))
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
     rest = materialize(_both_ways(edges.where("src is not null and dst is not null")), "edges")
     hooks: list[DataFrame] = []
     while not rest.isEmpty():

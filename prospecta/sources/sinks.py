@@ -2,7 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from prospecta.session import scratch_dir
+
+#: Folders that the innermost running ``settled`` has to delete.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    path = scratch_dir(spark, purpose)
+    if _passing.get() is not None:
+        _passing.get().append(path)
+    return path
+
+
+def settled(spark: SparkSession, purpose: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` returns, and delete all tables that it materialized on the way.
+
+    Long jobs store many intermediate tables; without this they would all stay until the end.
+    """
+    path = _new_folder(spark, purpose)
+    outer = _passing.set([])
+    try:
+        write_stage(make(), path)
+    finally:
+        for folder in _passing.get():
+            place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        _passing.reset(outer)
+    return spark.read.parquet(path)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -11,9 +43,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     Used to cut lineage: the plan is computed once, later reads prune columns, and a
     lost executor recomputes from the stored files rather than the upstream plan.
     """
-    from prospecta.session import scratch_dir
-
-    return write_stage(df, scratch_dir(df.sparkSession, purpose))
+    return write_stage(df, _new_folder(df.sparkSession, purpose))
 
 
 def write_stage(df: DataFrame, path: str) -> DataFrame:
