@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextvars import ContextVar
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, Token
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prospecta.session import scratch_dir
 
-#: Folders that the innermost running ``settled`` has to delete.
+#: Folders that the innermost block of ``passing_tables`` has to delete.
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
@@ -20,21 +21,38 @@ def _new_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def settled(spark: SparkSession, purpose: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``make`` returns, and delete all tables that it materialized on the way.
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that the block materializes when it ends, but those stored with the function it gives.
+
+        with passing_tables(spark) as keep:
+            large = materialize(df, "large")
+            result = keep(large.groupBy("k").count(), "counts")
 
     Long jobs store many intermediate tables; without this they would all stay until the end.
     """
-    path = _new_folder(spark, purpose)
-    outer = _passing.set([])
+    made: list[str] = []
+    outer = _passing.set(made)
+
+    def keep(df: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_dir(spark, purpose)
+        if outer.old_value is not Token.MISSING and outer.old_value is not None:
+            outer.old_value.append(path)
+        return write_stage(df, path)
+
     try:
-        write_stage(make(), path)
+        yield keep
     finally:
-        for folder in _passing.get():
+        _passing.reset(outer)
+        for folder in made:
             place = spark._jvm.org.apache.hadoop.fs.Path(folder)
             place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
-        _passing.reset(outer)
-    return spark.read.parquet(path)
+
+
+def settled(spark: SparkSession, purpose: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` returns, and delete all tables that it materialized on the way."""
+    with passing_tables(spark) as keep:
+        return keep(make(), purpose)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:

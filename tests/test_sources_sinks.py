@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from prospecta.jobs import prospecting
@@ -113,3 +114,24 @@ def test_scan_of_a_source_family(spark):
     rows = spark.createDataFrame([(n, 1) for n in names], "tabla string, n int")
     found = extract.scan_family(rows, "tabla", "ventas_2025_*1").collect()
     assert [r.origin for r in found] == ["ventas_2025_01"]
+
+
+def test_tables_stored_on_the_way_are_deleted(spark):
+    import glob
+
+    from prospecta.session import workspace
+    from prospecta.sources.sinks import materialize, passing_tables, settled
+
+    def stored():
+        return {os.path.basename(p).rsplit("-", 1)[0] for p in glob.glob(f"{workspace(spark)}/scratch/way-*")}
+
+    def inner():
+        return settled(spark, "way-inner", lambda: materialize(spark.range(4), "way-first").where("id > 0"))
+
+    with passing_tables(spark) as keep:
+        found = keep(inner().where("id > 1"), "way-result")
+        assert stored() == {"way-inner", "way-result"}
+    assert stored() == {"way-result"} and found.count() == 2
+    with pytest.raises(ZeroDivisionError):
+        settled(spark, "way-failed", lambda: materialize(spark.range(1), "way-lost").limit(1 // 0))
+    assert stored() == {"way-result"}
