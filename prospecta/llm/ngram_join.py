@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from prospecta.functions.shipping import ship_package
 from prospecta.llm.shingles import WordHashes, mix, shingle_set
 from prospecta.operators.components import connected_components
-from prospecta.sources.sinks import materialize, settled
+from prospecta.sources.sinks import materialize, passing_tables, settled
 
 #: Fragments in which overlaps are counted.
 FRAGMENTS = 8
@@ -251,10 +251,13 @@ def ngram_components(
 
 
 def _components_of_texts(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    profile = materialize(
-        texts.select("id", _profile(F.col("text"), size, percent).alias("p")).select("id", "p.*"), "set-profiles"
-    )
-    stars = materialize(leaders_and_members(profile), "stars")
+    # The fragments take as much space as the texts, and only the search for candidates needs them.
+    with passing_tables(texts.sparkSession) as keep:
+        whole = materialize(
+            texts.select("id", _profile(F.col("text"), size, percent).alias("p")).select("id", "p.*"), "set-profiles"
+        )
+        stars = keep(leaders_and_members(whole), "stars")
+        profile = keep(whole.drop("fragments"), "set-sizes")
     # Texts are read again only for one document of each set that has a candidate.
     wanted = stars.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = materialize(
