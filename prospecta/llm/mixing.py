@@ -59,6 +59,8 @@ def leaf_budgets(
 
     ``leaves`` has one row for each leaf with its ``tokens``.
     """
+    for depth in range(1, len(levels) + 1):  # what is left out gives no capacity to those above it
+        leaves = leaves.where(weight_of(levels[:depth], weights) > 0)
     shares = None
     for depth in range(1, len(levels) + 1):
         path, parents = levels[:depth], levels[: depth - 1]
