@@ -15,9 +15,10 @@ one in the middle leads, and the others are compared with the leader only. Two s
 that link to the leader are connected already. A set x that does not link to it can only
 link to a set y if x and y differ from the leader in the same n-grams: with dx and dy
 n-grams different from the leader's, at least (dx + dy - d) / 2 of them must be common,
-where d is how many n-grams linked sets may differ in. These pairs are found by the rarest
-of their differences and counted like the others. No link between different
-components is lost, and a group of copies never turns into all its pairs.
+where d is how many n-grams linked sets may differ in. Such pairs are needed only between the
+components that the leaders' links have made. They are found by the rarest of those differences that
+two components have, and counted like the others. No link between different components is lost,
+and neither a group of copies nor a second group that resembles it turns into all its pairs.
 """
 
 from __future__ import annotations
@@ -175,8 +176,12 @@ def leaders_and_members(profile: DataFrame) -> DataFrame:
     return stars.where("a <> b").distinct()
 
 
-def _missed(stars: DataFrame, percent: int) -> DataFrame:
-    """Pairs that may link although not both of them link to their common leader."""
+def _rare_differences(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """The n-grams by which members of a group can meet a member of another component.
+
+    Each row has the group's leader ``a``, the ``ngram``, a set ``x`` with its ``label``, its size ``n`` and its
+    number ``d`` of differences, and whether the n-gram counts for ``x`` as the smaller or larger of two sets by ``d``.
+    """
     gap = 100 - percent
     total = 100 + percent
     d = F.size("different")
@@ -185,35 +190,59 @@ def _missed(stars: DataFrame, percent: int) -> DataFrame:
     # A linked set meets an unlinked one, whose own distance from the leader is known to be large.
     least_common = F.ceil((total * d + gap * (F.col("size_a") - F.col("size_b")) + 1) / (2 * total) - 1e-9)
     linked_length = d - least_common + 1
-    groups = stars.where("not linked").select("a").distinct()  # elsewhere nothing can be missed
-    members = stars.join(groups, "a", "left_semi").select(
+    labelled = (
+        compared.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
+        .join(labels.select(F.col("node").alias("b"), "label"), "b", "left")
+        .withColumns({"label_a": F.coalesce("label_a", "a"), "label": F.coalesce("label", "b")})
+    )
+    # A group that is connected already can't miss anything.
+    groups = materialize(labelled.where("label <> label_a").select("a").distinct(), "open-groups")
+    members = labelled.join(broadcast_if_small(groups), "a", "left_semi").select(
         "a",
-        "b",
-        "linked",
+        F.col("b").alias("x"),
+        "label",
+        F.col("size_b").alias("n"),
         d.alias("d"),
         F.when(F.col("linked"), linked_length).otherwise(F.floor(largest / 2) + 1).alias("as_smaller"),
         F.when(F.col("linked"), linked_length).otherwise(largest + 1).alias("as_larger"),
         F.explode("different").alias("ngram"),
     )
-    repeated = members.groupBy("a", "ngram").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Only n-grams of two components can lead from one to the other.
+    repeated = (
+        members.groupBy("a", "ngram")
+        .agg(F.count(F.lit(1)).alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low <> high")
+        .select("a", "ngram", "times")
+    )
     repeated = broadcast_if_small(materialize(repeated, "repeated-differences"))
-    # The differences that no other member has are the rarest: they come first and need no rows.
-    pair = Window.partitionBy("a", "b")
+    # The differences that no other component has are the rarest: they come first and need no rows.
+    pair = Window.partitionBy("a", "x")
     among_repeated = F.row_number().over(pair.orderBy("times", "ngram"))
-    ranked = (
-        members.join(repeated, ["a", "ngram"])
-        .withColumn("rank", F.col("d") - F.count(F.lit(1)).over(pair) + among_repeated)
-        .where("rank <= greatest(as_smaller, as_larger)")
-    )
-    ranked = materialize(ranked.select("a", "ngram", "b", "d", "linked", "rank", "as_smaller", "as_larger"), "rare")
-    smaller = ranked.where("rank <= as_smaller").select(
-        "a", "ngram", F.col("b").alias("x"), F.col("d").alias("dx"), F.col("linked").alias("linked_x")
+    ranked = members.join(repeated, ["a", "ngram"]).withColumn(
+        "rank", F.col("d") - F.count(F.lit(1)).over(pair) + among_repeated
     )
-    larger = ranked.where("rank <= as_larger").select(
-        "a", "ngram", F.col("b").alias("y"), F.col("d").alias("dy"), F.col("linked").alias("linked_y")
+    return ranked.select(
+        "a", "ngram", "x", "label", "n", "d",
+        (F.col("rank") <= F.col("as_smaller")).alias("smaller"),
+        (F.col("rank") <= F.col("as_larger")).alias("larger"),
+    ).where("smaller or larger")
+
+
+def _missed(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that may link although not both of them link to their common leader."""
+    rare = materialize(_rare_differences(compared, labels, percent), "rare-differences")
+    # Sets of the component that has an n-gram most often needn't meet each other.
+    common = rare.groupBy("a", "ngram", "label").agg(F.count(F.lit(1)).alias("sets"))
+    common = common.groupBy("a", "ngram").agg(F.max(F.struct("sets", "label"))["label"].alias("common_label"), F.count(F.lit(1)).alias("labels"))
+    others = rare.join(common.where("labels > 1").select("a", "ngram", "common_label"), ["a", "ngram"]).where("label <> common_label")
+    others = others.select(
+        "a", "ngram", F.col("x").alias("y"), F.col("label").alias("label_y"), F.col("n").alias("ny"), F.col("d").alias("dy"),
+        F.col("smaller").alias("smaller_y"), F.col("larger").alias("larger_y"),
     )
-    found = smaller.join(larger, ["a", "ngram"]).where(
-        "struct(dx, x) < struct(dy, y) and not (linked_x and linked_y)"
+    # Two sets differ in at least as many n-grams as their distances from the leader do.
+    near = F.abs(F.col("d") - F.col("dy")) <= most_different(F.col("n") + F.col("ny"), percent) + 1e-6
+    found = rare.join(others, ["a", "ngram"]).where(near).where(
+        "label <> label_y and if(struct(d, x) < struct(dy, y), smaller and larger_y, larger and smaller_y)"
     )
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
@@ -225,11 +254,14 @@ def set_links(stars: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     hashes of each of its sets in one or more fragments.
     """
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
     def links() -> DataFrame:
         compared = materialize(_differences(stars, segments, percent), "compared")
-        missed = _differences(materialize(_missed(compared, percent), "missed"), segments, percent)
-        linked = compared.where("linked").select("a", "b").unionByName(missed.where("linked").select("a", "b"))
-        return linked.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        labels = connected_components(linked(compared))
+        missed = materialize(_missed(compared, labels, percent), "missed")
+        return linked(compared).unionByName(linked(_differences(missed, segments, percent)))
 
     return settled(stars.sparkSession, "set-links", links)
 

@@ -97,7 +97,7 @@ def test_exact_duplicates(documents, texts, block, monkeypatch):
         assert (got[i].keep_id, got[i].group_size, got[i].kept, got[i].text_sha256) == want
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (3, 80)])
+@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (3, 80), (2, 60)])
 def test_ngram_components_equal_brute_force(documents, texts, size, percent):
     sets = []
     for text in texts:
@@ -114,6 +114,32 @@ def test_ngram_components_equal_brute_force(documents, texts, size, percent):
     assert {i: r.n_shingles for i, r in got.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_second_family_adds_pairs_in_proportion(spark, monkeypatch):
+    """A family that resembles a larger one, without links to it, must not turn into all its pairs."""
+    pairs = []
+
+    def counted(*args):
+        found = ngram_join.materialize(missed(*args), "counted")
+        pairs.append(found.count())
+        return found
+
+    missed = ngram_join._missed
+    monkeypatch.setattr(ngram_join, "_missed", counted)
+    for members in (40, 80):
+        rng = random.Random(3)
+        larger = [f"w{i}" for i in range(300)]
+        smaller = [*larger[:100], *(f"v{i}" for i in range(45)), *larger[145:]]
+        rows = []
+        for base, n in ((larger, 150), (smaller, members)):
+            for _ in range(n):
+                copy = list(base)
+                copy[rng.randrange(300)] = f"edit{rng.randint(0, 10**7)}"
+                rows.append((len(rows), " ".join(copy)))
+        found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.component_id for r in found.collect()} == {0, 150}
+    assert pairs[1] <= 2 * pairs[0] + members
+
+
 def test_license_places_and_labels(spark):
     rows = [
         (0, "Under the MIT license; under the mit-license."),
@@ -179,6 +205,17 @@ def test_mixture_gives_shortages_to_siblings_first(spark):
     assert sorted(mixed) != sorted(mixing.mix_sources(docs, levels, budget=400, epochs=2, seed=1).collect())
 
 
+def test_weight_zero_leaves_its_share_to_others(spark):
+    rows = [(i, "w " * 10, d, s) for i, (d, s) in enumerate([("a", "x")] * 40 + [("a", "y")] * 2 + [("b", "z")] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, source string")
+    levels = {"domain": F.col("domain"), "source": F.col("source")}
+    used = Counter()
+    for r in mixing.mix_sources(docs, levels, budget=400, weights={"a/x": 0.0}, epochs=2).collect():
+        used[r.source] += r.passes * r.n_tokens + r.rest
+    # y can give 40 words only, and x none, so z fills the rest.
+    assert used == {"y": 40, "z": 360}
+
+
 def test_similar_lines_stay_once(spark):
     line = "This notice about the use of our pages stands below every article that we have ever published here."
     rows = [
