@@ -123,8 +123,8 @@ def _segments(text: Column, size: int) -> Column:
     return F.arrow_udf(segments, "struct<key: long, parts: array<array<long>>>")(text)
 
 
-def _differences(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` with their sizes, the n-grams they differ in, and whether they link."""
+def _compare(pairs: DataFrame, segments: DataFrame, percent: int, differences: bool = False) -> DataFrame:
+    """Pairs ``a``, ``b`` with their sizes, whether they link and, if asked for, the n-grams they differ in."""
     left = segments.select(F.col("key").alias("a"), "fragment", F.col("part").alias("in_a"))
     right = segments.select(F.col("key").alias("b"), "fragment", F.col("part").alias("in_b"))
     partial = (
@@ -137,12 +137,12 @@ def _differences(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFra
             F.size("in_a").alias("size_a"),
             F.size("in_b").alias("size_b"),
             F.size(F.array_intersect("in_a", "in_b")).alias("common"),
-            F.concat(F.array_except("in_a", "in_b"), F.array_except("in_b", "in_a")).alias("different"),
+            *([F.concat(F.array_except("in_a", "in_b"), F.array_except("in_b", "in_a")).alias("different")] if differences else []),
         )
     )
     summed = partial.groupBy("a", "b").agg(
         *[F.sum(c).alias(c) for c in ("size_a", "size_b", "common")],
-        F.flatten(F.collect_list("different")).alias("different"),
+        *([F.flatten(F.collect_list("different")).alias("different")] if differences else []),
     )
     union = F.col("size_a") + F.col("size_b") - F.col("common")
     return summed.withColumn("linked", 100 * F.col("common") >= percent * union)
@@ -176,6 +176,23 @@ def leaders_and_members(profile: DataFrame) -> DataFrame:
     return stars.where("a <> b").distinct()
 
 
+def _open_groups(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs of those leaders whose members are still in several components.
+
+    A leader's own links are known, so a group with one member can't miss any.
+    """
+    components = labels.select(F.col("node").alias("b"), "label")
+    groups = (
+        compared.join(components, "b", "left")
+        .withColumn("label", F.coalesce("label", "b"))
+        .groupBy("a")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
+        .where("low <> high")
+        .select("a")
+    )
+    return compared.select("a", "b").join(broadcast_if_small(materialize(groups, "open-groups")), "a", "left_semi")
+
+
 def _rare_differences(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     """The n-grams by which members of a group can meet a member of another component.
 
@@ -190,14 +207,8 @@ def _rare_differences(compared: DataFrame, labels: DataFrame, percent: int) -> D
     # A linked set meets an unlinked one, whose own distance from the leader is known to be large.
     least_common = F.ceil((total * d + gap * (F.col("size_a") - F.col("size_b")) + 1) / (2 * total) - 1e-9)
     linked_length = d - least_common + 1
-    labelled = (
-        compared.join(labels.select(F.col("node").alias("a"), F.col("label").alias("label_a")), "a", "left")
-        .join(labels.select(F.col("node").alias("b"), "label"), "b", "left")
-        .withColumns({"label_a": F.coalesce("label_a", "a"), "label": F.coalesce("label", "b")})
-    )
-    # A group that is connected already can't miss anything.
-    groups = materialize(labelled.where("label <> label_a").select("a").distinct(), "open-groups")
-    members = labelled.join(broadcast_if_small(groups), "a", "left_semi").select(
+    labelled = compared.join(labels.select(F.col("node").alias("b"), "label"), "b", "left")
+    members = labelled.withColumn("label", F.coalesce("label", "b")).select(
         "a",
         F.col("b").alias("x"),
         "label",
@@ -258,10 +269,14 @@ def set_links(stars: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
         return pairs.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
     def links() -> DataFrame:
-        compared = materialize(_differences(stars, segments, percent), "compared")
+        compared = materialize(_compare(stars, segments, percent), "compared")
         labels = connected_components(linked(compared))
-        missed = materialize(_missed(compared, labels, percent), "missed")
-        return linked(compared).unionByName(linked(_differences(missed, segments, percent)))
+        unsettled = materialize(_open_groups(compared, labels), "unsettled")
+        if unsettled.isEmpty():
+            return linked(compared)
+        differing = materialize(_compare(unsettled, segments, percent, differences=True), "differing")
+        missed = materialize(_missed(differing, labels, percent), "missed")
+        return linked(compared).unionByName(linked(_compare(missed, segments, percent)))
 
     return settled(stars.sparkSession, "set-links", links)
 
