@@ -23,6 +23,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +40,19 @@ MAGIC = b"PTOK1"
 HEADER = "<5sBqqq"
 HEADER_SIZE = struct.calcsize(HEADER)
 FILE_IDS = 4_000_000
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 600_000
 
 
-def library_encoder(definition: str, sizes: np.ndarray, width: int) -> ChunkEncoder:
+@lru_cache(maxsize=1)
+def library_encoder(definition: str, width: int) -> ChunkEncoder:
     """Encodes texts by the tokenizers library, as packed ids of ``width`` bytes.
 
-    ``sizes`` holds the number of bytes that each id stands for.
+    A Python worker keeps it, with the chunks it knows, for all tasks that it runs.
     """
     from tokenizers import Tokenizer
 
+    sizes = np.array([len(token) for token in token_table(definition)])  # bytes that each id stands for
+
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -182,7 +186,6 @@ def write_token_files(
     width = id_width(tokenizer_file)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    token_sizes = np.array([len(token) for token in token_table(definition)])
     end = b"" if end_id is None else end_id.to_bytes(width, "little")
     filesystem, root = open_store(folder)
     filesystem.create_dir(root, recursive=True)
@@ -202,7 +205,7 @@ def write_token_files(
             keys, held, size, number = [], [], 0, number + 1
             return pa.RecordBatch.from_pylist([row], schema=manifest_type)
 
-        manifest_type, encoder = None, library_encoder(definition, token_sizes, width)
+        manifest_type, encoder = None, library_encoder(definition, width)
         for batch in batches:
             if manifest_type is None:
                 manifest_type = pa.schema(
