@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
@@ -27,19 +27,28 @@ GAP, FETCH = 1 << 16, 1 << 23
 #: A table of shared payloads below this size may be broadcast; a larger one is joined by shuffle.
 BROADCAST_ROWS = 500_000
 PAGE = "urn:page:"
+#: Says that a revisit record stands for a payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "file string, offset long, length long, header_bytes long, page_id string, url string, digest string, record_type string, refers_to string"
 
 
-def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url: str = "url", html: str = "html") -> None:
+def write_archives(
+    pages: DataFrame, folder: str, id_column: str = "page_id", url: str = "url", html: str = "html", date: Column | None = None
+) -> None:
     """Write a record for each row of ``pages`` to new files in ``folder``.
 
     A null payload counts as empty. Line breaks in a URL are percent-encoded; a null
-    URL gives a record without one.
+    URL gives a record without one. ``date`` is when a page was fetched, by default the time of writing.
+    A null id gives a record without a page's id, which is read back as null.
     """
     rows = pages.select(
         F.col(id_column).alias("id"),
         F.replace(F.replace(url, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("url"),
         F.coalesce(F.col(html), F.lit("")).alias("payload"),
+        F.date_format(
+            F.to_utc_timestamp(F.current_timestamp() if date is None else F.coalesce(date, F.current_timestamp()), F.current_timezone()),
+            "yyyy-MM-dd'T'HH:mm:ss'Z'",
+        ).alias("date"),
     ).withColumn("digest", F.sha2(F.encode("payload", "UTF-8"), 256))
     shared = materialize(
         rows.where(F.octet_length("payload") >= LEAST_SHARED_BYTES)
@@ -58,8 +67,10 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
         F.lit("WARC/1.1"),
         F.when(revisit, F.lit("WARC-Type: revisit")).otherwise(F.lit("WARC-Type: response")),
         F.concat(F.lit(f"WARC-Record-ID: <{PAGE}"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
+        F.concat(F.lit("WARC-Date: "), F.col("date")),
         F.concat(F.lit("WARC-Target-URI: "), F.col("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
+        F.when(revisit, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
         F.when(revisit, F.concat(F.lit(f"WARC-Refers-To: <{PAGE}"), F.col("first").cast("string"), F.lit(">"))),
         F.concat(F.lit("Content-Length: "), F.octet_length(body).cast("string")),
     )
@@ -90,7 +101,7 @@ def _records(path: str) -> Iterator[dict]:
             length = int(head["content-length"])
             yield {
                 "file": path, "offset": at, "length": end + 4 + length, "header_bytes": end + 4,
-                "page_id": head["warc-record-id"][len(PAGE) + 1 : -1], "url": head.get("warc-target-uri"),
+                "page_id": head["warc-record-id"][len(PAGE) + 1 : -1] or None, "url": head.get("warc-target-uri"),
                 "digest": head["warc-payload-digest"].partition(":")[2], "record_type": head["warc-type"],
                 "refers_to": head["warc-refers-to"][len(PAGE) + 1 : -1] if "warc-refers-to" in head else None,
             }
