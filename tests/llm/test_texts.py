@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -284,12 +285,12 @@ def test_boundaries_select():
 def test_token_files_round_trip(spark, documents, texts, scratch_dir):
     manifest = token_files.write_token_files(documents, scratch_dir, tokenizer_file(), end_id=0, file_ids=500)
     assert manifest.count() > 3
-    got = {r.doc_id: (r.start, r.n_tokens) for r in token_files.read_token_files(manifest, scratch_dir).collect()}
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.read_token_files(manifest, scratch_dir).collect()}
     library, start = Tokenizer.from_file(tokenizer_file()), 0
     for i, text in enumerate(texts):
-        n = len(library.encode(text or "", add_special_tokens=False).ids) + 1
-        assert got[i] == (start, n)
-        start += n
+        ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
+        assert got[i] == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
 
 
 def test_empty_tables(empty, scratch_dir):
