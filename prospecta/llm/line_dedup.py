@@ -23,10 +23,11 @@ from prospecta.functions.shipping import ship_package
 from prospecta.llm.ngram_join import (
     BROADCAST_ROWS,
     broadcast_if_small,
+    fragment_groups,
     fragment_hashes,
-    leaders_and_members,
     set_key,
     set_links,
+    sketch,
 )
 from prospecta.llm.shingles import distinct, mix
 from prospecta.operators.components import connected_components
@@ -179,10 +180,10 @@ def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _shingle_sets(line: Column | str, percent: int) -> Column:
-    """For each width of a line's shingles, the key of their set, the hashes of its fragments, and the set."""
+    """For each width of a line's shingles, the key of their set, the hashes of its fragments, the set and its sketch."""
     ship_package()
     many = pa.list_(pa.int64())
-    kind = pa.list_(pa.struct([("key", pa.int64()), ("fragments", many), ("part", many)]))
+    kind = pa.list_(pa.struct([("key", pa.int64()), ("fragments", many), ("part", many), ("bits", many)]))
 
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -191,10 +192,10 @@ def _shingle_sets(line: Column | str, percent: int) -> Column:
                 for i in np.flatnonzero(chosen).tolist():
                     shingles = distinct(line_shingles(batch[i : i + 1], width)[0])
                     fragments = fragment_hashes(shingles, percent)
-                    found[i].append({"key": set_key(shingles), "fragments": fragments, "part": shingles.view(np.int64)})
+                    found[i].append({"key": set_key(shingles), "fragments": fragments, "part": shingles.view(np.int64), "bits": sketch(shingles)})
             yield pa.array(found, type=kind)
 
-    return F.arrow_udf(sets, "array<struct<key: long, fragments: array<long>, part: array<long>>>")(line)
+    return F.arrow_udf(sets, "array<struct<key: long, fragments: array<long>, part: array<long>, bits: array<long>>>")(line)
 
 
 def exact_links(texts: DataFrame, percent: int) -> DataFrame:
@@ -204,12 +205,14 @@ def exact_links(texts: DataFrame, percent: int) -> DataFrame:
     """
     sets = texts.select(F.col("key").alias("id"), F.explode(_shingle_sets("line", percent)).alias("s")).select("id", "s.*")
     sets = materialize(sets, "line-sets")
-    stars = materialize(leaders_and_members(sets.select("id", "key", "fragments")), "line-stars")
-    segments = sets.select("key", F.lit(0).alias("fragment"), "part").dropDuplicates(["key"])
+    groups = materialize(fragment_groups(sets.select("id", "key", "fragments")), "line-groups")
+    once = sets.dropDuplicates(["key"])
+    sketches = materialize(once.select("key", F.size("part").alias("n"), "bits"), "set-sketches")
+    segments = materialize(once.select("key", F.lit(0).alias("fragment"), "part"), "line-segments")
     # One line speaks for all with the same set.
     firsts = materialize(sets.groupBy("key").agg(F.min("id").alias("first")), "line-firsts")
     links = (
-        set_links(stars, materialize(segments, "line-segments"), percent)
+        set_links(groups, sketches, lambda pairs: segments, percent)
         .join(firsts.select(F.col("key").alias("src"), F.col("first").alias("a")), "src")
         .join(firsts.select(F.col("key").alias("dst"), F.col("first").alias("b")), "dst")
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))

@@ -7,13 +7,18 @@ fragments than that, one fragment holds the same n-grams in both sets. So every
 the hashes of its fragments, and similar sets meet in at least one. How fine the cut must
 be depends on the size of a set; sets of nearly equal size use a common cut.
 
+*Sketches.* A set's sketch has a bit for each of some ranges of hashes: whether the number of its
+n-grams there is odd. Two sketches differ in at most as many bits as their sets in n-grams, so most
+candidates that don't link are ruled out without their n-grams.
+
 *Overlaps.* The common n-grams of a candidate pair are counted in each fragment of a
 coarser cut separately and summed for the pair, so no task needs a whole long text.
 
 *Large groups.* Equal sets count as one from the start. Among sets that share a fragment,
 one in the middle leads, and the others are compared with the leader only. Two sets
 that link to the leader are connected already. A set x that does not link to it can only
-link to a set y if x and y differ from the leader in the same n-grams: with dx and dy
+link to a set y in another component. In small groups the sketches of such pairs are compared. In large
+ones, x and y can only link if they differ from the leader in the same n-grams: with dx and dy
 n-grams different from the leader's, at least (dx + dy - d) / 2 of them must be common,
 where d is how many n-grams linked sets may differ in. Such pairs are needed only between the
 components that the leaders' links have made. They are found by the rarest of those differences that
@@ -23,7 +28,7 @@ and neither a group of copies nor a second group that resembles it turns into al
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +44,8 @@ from prospecta.sources.sinks import materialize, passing_tables, settled
 FRAGMENTS = 8
 #: Rows of a few numbers that may be broadcast; more are joined by shuffle.
 BROADCAST_ROWS = 2_000_000
+#: In groups of up to so many sets, the sketches of all pairs between components are compared.
+SMALL_GROUP = 128
 
 
 def most_different(both: Column | int | float, percent: int):
@@ -75,31 +82,68 @@ def fragment_hashes(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, dtype=np.int64)
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the numbers of hashes in equal parts of their range, packed into 64-bit words.
+
+    There are at least twice as many parts as hashes, and always a power of two.
+    """
+    parts = 1 << max(6, (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(parts - 1)).astype(np.int64), minlength=parts) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_link(n: Column, bits: Column, other_n: Column, other_bits: Column, percent: int) -> Column:
+    """False where the sizes or sketches of two sets show that they differ in too many n-grams to link."""
+
+    def xor(x: Column, y: Column) -> Column:
+        return F.zip_with(x, y, lambda p, q: p.bitwiseXOR(q))
+
+    def half(x: Column) -> Column:
+        words = (F.size(x) / 2).cast("int")
+        return xor(F.slice(x, F.lit(1), words), F.slice(x, words + 1, words))
+
+    def far(x: Column, y: Column) -> Column:
+        different = F.aggregate(xor(x, y), F.lit(0), lambda total, word: total + F.bit_count(word))
+        return different * (100 + percent) > (n + other_n) * (100 - percent)
+
+    sizes, other_sizes = F.size(bits), F.size(other_bits)
+    return (100 * F.least(n, other_n) >= percent * F.greatest(n, other_n)) & ~(
+        F.when(sizes == other_sizes, far(bits, other_bits))
+        .when(sizes == 2 * other_sizes, far(half(bits), other_bits))
+        .when(2 * sizes == other_sizes, far(bits, half(other_bits)))
+        .otherwise(False)
+    )
+
+
 def set_key(shingles: np.ndarray) -> int:
     """One number for a whole set; equal sets have the same."""
     total = mix(shingles + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(shingles))
     return int(mix(np.array([total]))[0].view(np.int64))
 
 
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate(arrays) if arrays else np.empty(0, np.int64))
+
+
 def _profile(text: Column, size: int, percent: int) -> Column:
     ship_package()
-    kind = pa.struct([("n", pa.int64()), ("key", pa.int64()), ("fragments", pa.list_(pa.int64()))])
+    kind = pa.struct([("n", pa.int64()), ("key", pa.int64()), ("fragments", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
 
     def profiles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for batch in batches:
-            n, keys, fragments = [], [], []
+            n, keys, fragments, bits = [], [], [], []
             for value in batch:
                 shingles = shingle_set(value.as_py(), size, hashes)
                 n.append(len(shingles))
                 keys.append(set_key(shingles))
                 fragments.append(fragment_hashes(shingles, percent))
-            ends = np.cumsum([0, *map(len, fragments)], dtype=np.int32)
-            flat = np.concatenate(fragments) if fragments else np.empty(0, np.int64)
-            columns = [pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.ListArray.from_arrays(ends, flat)]
+                bits.append(sketch(shingles))
+            columns = [pa.array(n, pa.int64()), pa.array(keys, pa.int64()), _lists(fragments), _lists(bits)]
             yield pa.StructArray.from_arrays(columns, fields=list(kind))
 
-    return F.arrow_udf(profiles, "struct<n: long, key: long, fragments: array<long>>")(text)
+    return F.arrow_udf(profiles, "struct<n: long, key: long, fragments: array<long>, bits: array<long>>")(text)
 
 
 def _segments(text: Column, size: int) -> Column:
@@ -152,8 +196,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def leaders_and_members(profile: DataFrame) -> DataFrame:
-    """Pairs of a leader ``a`` and a member ``b`` of each group of sets with an equal fragment."""
+def fragment_groups(profile: DataFrame) -> DataFrame:
+    """``fragment``, ``key`` and the leader's key ``a`` of the sets in each group with an equal fragment."""
     # One text speaks for all with the same set, so that copies alone don't make a fragment shared.
     copied = profile.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
     copied = broadcast_if_small(materialize(copied.select("key", "first"), "copied-sets"))
@@ -172,25 +216,37 @@ def leaders_and_members(profile: DataFrame) -> DataFrame:
     leaders = members.join(weights, "key").groupBy("fragment").agg(
         F.max(F.struct("weight", "key"))["key"].alias("a")
     )
-    stars = members.join(leaders, "fragment").select("a", F.col("key").alias("b"))
-    return stars.where("a <> b").distinct()
+    return members.join(leaders, "fragment").select("fragment", "a", "key")
+
+
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those pairs ``a``, ``b`` whose sketches don't rule a link out."""
+    left = sketches.select(F.col("key").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a"))
+    right = sketches.select(F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b"))
+    near = may_link(F.col("n_a"), F.col("bits_a"), F.col("n_b"), F.col("bits_b"), percent)
+    return pairs.join(left, "a").join(right, "b").where(near).select("a", "b")
 
 
-def _open_groups(compared: DataFrame, labels: DataFrame) -> DataFrame:
-    """The pairs of those leaders whose members are still in several components.
+def _open_groups(groups: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of groups whose members are in several components, with their ``label`` and the group's size ``sets``.
 
-    A leader's own links are known, so a group with one member can't miss any.
+    A leader's own links are known, so a group with one other member can't miss any.
     """
-    components = labels.select(F.col("node").alias("b"), "label")
-    groups = (
-        compared.join(components, "b", "left")
-        .withColumn("label", F.coalesce("label", "b"))
-        .groupBy("a")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("low <> high")
-        .select("a")
+    labelled = groups.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    members = labelled.where("key <> a").groupBy("fragment").agg(
+        (F.count(F.lit(1)) + 1).alias("sets"), F.min("label").alias("low"), F.max("label").alias("high")
     )
-    return compared.select("a", "b").join(broadcast_if_small(materialize(groups, "open-groups")), "a", "left_semi")
+    several = members.where("low <> high").select("fragment", "sets")
+    return labelled.join(broadcast_if_small(materialize(several, "open-fragments")), "fragment")
+
+
+def _pairs_between(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of different components of a group whose sketches don't rule a link out."""
+    members = groups.where("key <> a").select("fragment", "key", "label").join(sketches, "key")
+    left, right = (members.select("fragment", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "label", "n", "bits")]) for x in "ab")
+    near = may_link(F.col("n_a"), F.col("bits_a"), F.col("n_b"), F.col("bits_b"), percent)
+    found = left.join(right, "fragment").where("key_a < key_b and label_a <> label_b").where(near)
+    return found.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
 
 
 def _rare_differences(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
@@ -258,27 +314,36 @@ def _missed(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
     return found.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def set_links(stars: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def set_links(
+    groups: DataFrame, sketches: DataFrame, segments: Callable[[DataFrame], DataFrame], percent: int
+) -> DataFrame:
     """``src`` and ``dst`` of linked sets, enough of them to connect all that links connect.
 
-    ``stars`` comes from leaders_and_members; ``segments`` has ``key``, ``fragment`` and ``part``, the
-    hashes of each of its sets in one or more fragments.
+    ``groups`` comes from fragment_groups; ``sketches`` has ``key``, ``n`` and ``bits`` of each of its sets.
+    ``segments`` returns ``key``, ``fragment`` and ``part``, the hashes in one or more fragments, of the sets
+    in the pairs ``a``, ``b`` that it is given.
     """
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return pairs.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        near = materialize(_near(pairs, sketches, percent), "near-pairs")
+        compared = _compare(near, segments(near), percent).where("linked")
+        return materialize(compared.select(F.col("a").alias("src"), F.col("b").alias("dst")), "linked")
 
     def links() -> DataFrame:
-        compared = materialize(_compare(stars, segments, percent), "compared")
-        labels = connected_components(linked(compared))
-        unsettled = materialize(_open_groups(compared, labels), "unsettled")
+        found = linked(groups.where("a <> key").select("a", F.col("key").alias("b")).distinct())
+        labels = connected_components(found)
+        unsettled = materialize(_open_groups(groups, labels), "unsettled")
         if unsettled.isEmpty():
-            return linked(compared)
-        differing = materialize(_compare(unsettled, segments, percent, differences=True), "differing")
-        missed = materialize(_missed(differing, labels, percent), "missed")
-        return linked(compared).unionByName(linked(_compare(missed, segments, percent)))
+            return found
+        missed = _pairs_between(unsettled.where(F.col("sets") <= SMALL_GROUP), sketches, percent)
+        large = unsettled.where((F.col("sets") > SMALL_GROUP) & (F.col("key") != F.col("a")))
+        large = materialize(large.select("a", F.col("key").alias("b")).distinct(), "large-groups")
+        if not large.isEmpty():
+            differing = materialize(_compare(large, segments(large), percent, differences=True), "differing")
+            missed = missed.unionByName(_missed(differing, labels, percent)).distinct()
+        return found.unionByName(linked(materialize(missed, "missed")))
 
-    return settled(stars.sparkSession, "set-links", links)
+    return settled(groups.sparkSession, "set-links", links)
 
 
 def ngram_components(
@@ -303,23 +368,25 @@ def _components_of_texts(texts: DataFrame, size: int, percent: int) -> DataFrame
         whole = materialize(
             texts.select("id", _profile(F.col("text"), size, percent).alias("p")).select("id", "p.*"), "set-profiles"
         )
-        stars = keep(leaders_and_members(whole), "stars")
-        profile = keep(whole.drop("fragments"), "set-sizes")
-    # Texts are read again only for one document of each set that has a candidate.
-    wanted = stars.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    chosen = materialize(
-        profile.select("id", "key").join(wanted, "key").groupBy("key").agg(F.min("id").alias("id")).select("id").distinct(),
-        "chosen",
-    )
-    chosen = broadcast_if_small(chosen)
-    segments = materialize(
-        texts.join(chosen, "id", "left_semi")
-        .select(_segments(F.col("text"), size).alias("s"))
-        .select("s.key", F.posexplode("s.parts").alias("fragment", "part"))
-        .dropDuplicates(["key", "fragment"]),
-        "segments",
-    )
-    labels = connected_components(set_links(stars, segments, percent)).select(F.col("node").alias("key"), "label")
+        groups = keep(fragment_groups(whole), "fragment-groups")
+        profile = keep(whole.select("id", "key", "n"), "set-sizes")
+        members = broadcast_if_small(groups.select("key").distinct())
+        sketches = whole.join(members, "key", "left_semi").groupBy("key").agg(
+            F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")
+        )
+        sketches = keep(sketches, "sketches")
+
+    def segments(pairs: DataFrame) -> DataFrame:
+        # Texts are read again only for one document of each set that has to be compared.
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        chosen = broadcast_if_small(materialize(sketches.join(wanted, "key").select("id").distinct(), "chosen"))
+        parts = texts.join(chosen, "id", "left_semi").select(_segments(F.col("text"), size).alias("s"))
+        return materialize(
+            parts.select("s.key", F.posexplode("s.parts").alias("fragment", "part")).dropDuplicates(["key", "fragment"]),
+            "segments",
+        )
+
+    labels = connected_components(set_links(groups, sketches, segments, percent)).select(F.col("node").alias("key"), "label")
 
     classes = profile.where("n > 0").groupBy("key").agg(F.min("id").alias("class_id"))
     classes = materialize(

@@ -141,6 +141,38 @@ def test_second_family_adds_pairs_in_proportion(spark, monkeypatch):
     assert pairs[1] <= 2 * pairs[0] + members
 
 
+def test_texts_with_a_common_passage_are_ruled_out_by_sketches(spark, monkeypatch):
+    """Texts that share half their words are candidates, but their n-grams needn't be gathered."""
+    compared = []
+
+    def counted(pairs, *args, **options):
+        compared.append(pairs.count())
+        return compare(pairs, *args, **options)
+
+    compare = ngram_join._compare
+    monkeypatch.setattr(ngram_join, "_compare", counted)
+    passage = " ".join(f"w{i}" for i in range(150))
+    rows = [(i, f"{passage} {' '.join(f'own{i}x{k}' for k in range(150))}") for i in range(30)]
+    found = ngram_join.ngram_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i for i in range(30)}
+    assert sum(compared) == 0
+
+
+def test_sketches_rule_out_no_link(spark):
+    rng, rows, linked = np.random.default_rng(9), [], []
+    for _ in range(600):
+        base = rng.integers(0, 2**64, int(rng.integers(1, 300)), dtype=np.uint64)
+        other = np.concatenate([base[int(rng.integers(0, len(base) // 6 + 1)) :], rng.integers(0, 2**64, int(rng.integers(0, len(base) // 6 + 2)), dtype=np.uint64)])
+        common = len(np.intersect1d(base, other))
+        linked.append(100 * common >= 80 * (len(base) + len(other) - common))
+        rows.append((len(rows), *[v for x in (base, other) for v in (len(x), ngram_join.sketch(x).tolist())]))
+    pairs = spark.createDataFrame(rows, "i long, n long, bits array<long>, m long, other array<long>")
+    near = ngram_join.may_link(F.col("n"), F.col("bits"), F.col("m"), F.col("other"), 80)
+    kept = {r.i for r in pairs.where(near).collect()}
+    assert {i for i, link in enumerate(linked) if link} <= kept
+    assert len(kept) < len(rows)
+
+
 def test_license_places_and_labels(spark):
     rows = [
         (0, "Under the MIT license; under the mit-license."),

@@ -1,12 +1,13 @@
 """Landing, per-period outputs, partition refresh, family scans, CSV lookups and JDBC."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from prospecta.jobs import prospecting
-from prospecta.sources import extract
+from prospecta.sources import extract, sinks
 from prospecta.sources.tables import CATEGORY_LIST
 
 
@@ -135,3 +136,17 @@ def test_tables_stored_on_the_way_are_deleted(spark):
     with pytest.raises(ZeroDivisionError):
         settled(spark, "way-failed", lambda: materialize(spark.range(1), "way-lost").limit(1 // 0))
     assert stored() == {"way-result"}
+
+
+def test_stored_table_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before = shuffle_files()
+    stored = sinks.materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    assert len(stored.collect()) == 7
+    end = time.time() + 20
+    while shuffle_files() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
