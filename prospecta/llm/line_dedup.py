@@ -4,9 +4,9 @@ Equal lines are one line from the start. Every other line has a signature of min
 hashed character shingles, cut into bands; similar lines almost surely agree in a band.
 In each band lines are first compared with the first and the last line of their bucket, by
 the exact Jaccard index of their shingles. That joins most buckets to one component.
-Where it doesn't, all pairs between components are compared in small buckets, and the lines
-of large ones go through an exact similarity join, which finds the links that are left
-without comparing all pairs. Of each component the first line in the corpus stays.
+Where it doesn't, small sketches of the lines are compared for all pairs between components, which rules
+most of them out, and the lines of very large buckets go through an exact similarity join, which finds
+the links that are left without comparing all pairs. Of each component the first line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from prospecta.llm.ngram_join import (
     broadcast_if_small,
     fragment_groups,
     fragment_hashes,
+    may_link,
     set_key,
     set_links,
     sketch,
@@ -43,8 +44,9 @@ LONG_CHARS = 40
 SHORT_CHARS = 50
 #: Lines are hashed in blocks of about so many bytes, which stay in a core's cache.
 BLOCK = 1 << 16
-#: Buckets of up to so many lines may be compared pair by pair.
-SMALL_BUCKET = 24
+#: In buckets of up to so many lines, the sketches of all pairs between components are compared. That takes about
+#: a microsecond a pair, and the search in larger ones some ten milliseconds a line.
+SMALL_BUCKET = 1000
 #: Bits that number the lines of a block.
 PAIR_BITS = np.uint64(11)
 
@@ -198,6 +200,31 @@ def _shingle_sets(line: Column | str, percent: int) -> Column:
     return F.arrow_udf(sets, "array<struct<key: long, fragments: array<long>, part: array<long>, bits: array<long>>>")(line)
 
 
+def line_sketches(line: Column | str) -> Column:
+    """For each width, the number ``n`` of a line's shingles (0 if it has none of that width) and their sketch."""
+    ship_package()
+    kind = pa.list_(pa.struct([("n", pa.int64()), ("bits", pa.list_(pa.int64()))]))
+
+    def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        none = {"n": 0, "bits": []}
+        for batch in batches:
+            found = [[none, none] for _ in range(len(batch))]
+            for place, (width, chosen) in enumerate(widths(batch)):
+                for i in np.flatnonzero(chosen).tolist():
+                    shingles = distinct(line_shingles(batch[i : i + 1], width)[0])
+                    found[i][place] = {"n": len(shingles), "bits": sketch(shingles)}
+            yield pa.array(found, type=kind)
+
+    return F.arrow_udf(sketches, "array<struct<n: long, bits: array<long>>>")(line)
+
+
+def may_be_similar(left: Column, right: Column, percent: int) -> Column:
+    """False where the sketches of two lines show that they are not similar."""
+    kinds = [(left[i], right[i]) for i in range(2)]
+    long, short = ((x["n"] > 0) & (y["n"] > 0) & may_link(x["n"], x["bits"], y["n"], y["bits"], percent) for x, y in kinds)
+    return long | short
+
+
 def exact_links(texts: DataFrame, percent: int) -> DataFrame:
     """``src`` and ``dst``, keys of similar lines that connect all that similarity connects.
 
@@ -249,7 +276,7 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
         .distinct(),
         "line-pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = materialize(
         lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")),
         "line-texts",
@@ -267,9 +294,14 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
     if rest.isEmpty():
         return labels
     inner = rest.where((F.col("n") <= SMALL_BUCKET) & (F.col("key") > F.col("first")) & (F.col("key") < F.col("last")))
-    others = inner.select("band", F.col("key").alias("b"), F.col("label").alias("label_b"))
-    between = inner.withColumnRenamed("key", "a").join(others, "band").where("a < b and label <> label_b")
-    links = _similar_pairs(materialize(between.select("a", "b").distinct(), "inner-pairs"), texts, percent)
+    lines_of = broadcast_if_small(inner.select("key").distinct())
+    sketches = materialize(texts.join(lines_of, "key", "left_semi").select("key", line_sketches("line").alias("sketch")), "line-sketches")
+    inner = inner.select("band", "key", "label").join(sketches, "key")
+    left, right = (inner.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "label", "sketch")]) for x in "ab")
+    between = left.join(right, "band").where("key_a < key_b and label_a <> label_b")
+    between = between.where(may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent))
+    between = between.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    links = _similar_pairs(materialize(between, "inner-pairs"), texts, percent)
     large = materialize(rest.where(F.col("n") > SMALL_BUCKET).select("key").distinct(), "large-buckets")
     if not large.isEmpty():
         links = links.unionByName(exact_links(texts.join(large, "key", "left_semi"), percent))
