@@ -7,10 +7,12 @@ a repeated part. The layouts of a host's pages are then aligned one after anothe
 they agree the expression stays, a tag run that only one of them has becomes optional, and
 differing text becomes a slot. The result is the host's wrapper.
 
-The wrapper says which text belongs to the host and which to the article: text that stands
-unchanged in the same place of several pages, or inside parts whose tags mark them as
-menus, headers, footers, sidebars, notices, adverts, forms, scripts or comments, is left out. What
-remains in the text slots is the main text.
+The wrapper says which text belongs to the host and which to the article. Of the elements marked as
+articles, those count whose text changes from page to page. Text that stands unchanged in the same
+place of several pages is left out, however long it is and however many blocks it has. Inside an article
+it must stand in parts that never change, in an article that otherwise changes, because copies of
+a text and common phrases are no host's text. So is text inside parts whose tags mark them as menus, headers, footers,
+sidebars, notices, adverts, forms, scripts or comments. What remains in the text slots is the main text.
 
 Layouts are small next to pages, and equal ones count once before they are shuffled. They are merged in
 two steps, first in shares of a host and then for the whole host, so a host that
@@ -19,9 +21,10 @@ holds a third of all pages is no single task's work.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 from html import unescape
 
@@ -59,7 +62,11 @@ INLINE = {
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 BLOCKS_END_P = {"article", "div", "footer", "h1", "h2", "h3", "h4", "h5", "h6", "header", "main", "nav", "ol", "section", "table", "ul", "form", "aside", "blockquote", "pre"}
 SHARES = 32
-ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?=[./]|$)")
+#: Longer texts are known by their digest.
+SHORT_TEXT = 32
+ARTICLE = re.compile(r"(?:^|/)article(?:\.[^/]*)?(?=/|$)")
+MAIN = re.compile(r"(?:^|/)main(?:\.[^/]*)?(?=/|$)")
+TITLE = re.compile(r"/h1(?:\.[^/]*)?$")
 TEXT = "#text"
 
 
@@ -113,34 +120,50 @@ def text_blocks(html: str) -> Iterator[tuple[str, bool, str]]:
 
 
 def fold(items: list) -> list:
-    """Turn runs of equal adjacent parts, longest parts last, into repeated parts ``["+", part]``."""
+    """Turn runs of adjacent parts of one shape, longest parts last, into repeated parts ``["+", part]``."""
+    shapes = list(map(_shape, items))
     for width in range(1, 9):
         out: list = []
+        out_shapes: list[str] = []
         at = 0
         while at < len(items):
-            part = items[at : at + width]
+            shape = shapes[at : at + width]
             end = at + width
-            while len(part) == width and items[end : end + width] == part:
+            while len(shape) == width and shapes[end : end + width] == shape:
                 end += width
             if end > at + width:
+                part = [_join(items[i:end:width]) for i in range(at, at + width)]
                 out.append(part[0] if width == 1 and part[0][0] == "+" else ["+", part])
+                out_shapes.append(_shape(out[-1]))
                 at = end
             else:
                 out.append(items[at])
+                out_shapes.append(shapes[at])
                 at += 1
-        items = out
+        items, shapes = out, out_shapes
     return items
 
 
+def _join(run: list) -> list:
+    """One part for a run of parts of one shape, with the texts of all."""
+    first = run[0]
+    if first[0] == TEXT:
+        return [*first[:3], [text for x in run for text in x[3]], min(x[4] for x in run), sum(x[5] for x in run)]
+    return [first[0], [_join(list(parts)) for parts in zip(*(x[1] for x in run))]]
+
+
+def text_key(text: str) -> str:
+    """What stands for a text in a wrapper."""
+    return text if len(text) <= SHORT_TEXT else hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=12).hexdigest()
+
+
 def layout(html: str) -> list:
-    """A page's own expression: its blocks by place, with their text, and repeated parts."""
-    blocks = [[TEXT, place, aside, text] for place, aside, text in text_blocks(html)]
-    # Text inside a repeated part is a slot; elsewhere it is kept until another page differs.
-    counts: dict[str, int] = {}
-    for b in blocks:
-        counts[b[1]] = counts.get(b[1], 0) + 1
-    # The last number says on how many pages the text stood.
-    return fold([b[:3] + ([None, 0] if counts[b[1]] > 1 or len(b[3]) > 200 else [b[3], 1]) for b in blocks])
+    """A page's own expression: its blocks by place, with their text, and repeated parts.
+
+    A block is ``[TEXT, place, aside, texts, pages, changing]``: the keys of the texts that all its pages
+    have there, on how many pages it stands, and how many more texts a page has there.
+    """
+    return fold([[TEXT, place, aside, [] if aside else [text_key(text)], 1, 0] for place, aside, text in text_blocks(html)])
 
 
 def _shape(item: list) -> str:
@@ -169,22 +192,51 @@ def align(left: list, right: list) -> list:
 
 def _merge(x: list, y: list) -> list:
     if x[0] == TEXT and y[0] == TEXT:
-        return x[:3] + ([x[3], x[4] + y[4]] if x[3] == y[3] else [None, 0])
+        common = x[3] if x[3] == y[3] else [text for text in x[3] if text in set(y[3])]
+        return [*x[:3], common, x[4] + y[4], max(len(x[3]) + x[5], len(y[3]) + y[5]) - len(common)]
     if x[0] == TEXT or y[0] == TEXT:  # a part that one of them repeats or leaves out
         whole, single = (y, x) if x[0] == TEXT else (x, y)
         return [whole[0], align(whole[1], [single])]
     return ["+" if "+" in (x[0], y[0]) else "?", align(x[1], y[1])]
 
 
+def _texts(wrapper: list) -> Iterator[list]:
+    """All blocks of a wrapper that are no marked parts."""
+    for item in wrapper:
+        if item[0] != TEXT:
+            yield from _texts(item[1])
+        elif not item[2]:
+            yield item
+
+
+def article_of(place: str) -> str | None:
+    """The path of the outermost article element around a place, or else of the page's main part."""
+    found = ARTICLE.search(place) or MAIN.search(place)
+    return place[: found.end()] if found else None
+
+
+def article_places(wrapper: list) -> list[str]:
+    """The article elements whose text changes from page to page; main parts where there are none."""
+    found = sorted({article for item in _texts(wrapper) if item[5] and (article := article_of(item[1]))})
+    return [place for place in found if ARTICLE.search(place)] or found
+
+
 def template_texts(wrapper: list) -> list[list[str]]:
-    """Place and text of the blocks that two or more pages of the host share, but for those of an article."""
+    """Place and text key of the blocks that two or more pages of the host share."""
     found = []
-    for item in wrapper:
-        if item[0] == TEXT:
-            if item[4] > 1 and not ARTICLE.search(item[1]):
-                found.append([item[1], item[3]])
-        else:
-            found += template_texts(item[1])
+    inside: dict[str, list[list]] = {}
+    for item in _texts(wrapper):
+        article = article_of(item[1])
+        if article:
+            inside.setdefault(article, []).append(item)
+        elif item[4] > 1:
+            found += [[item[1], text] for text in item[3]]
+    for items in inside.values():
+        shared = [item for item in items if item[4] > 1]
+        # Pages that have more in common than not hold copies of one article.
+        if sum(len(item[3]) for item in shared) < sum(item[5] for item in shared):
+            fixed = (item for item in shared if not item[5] and not TITLE.search(item[1]))
+            found += [[item[1], text] for item in fixed for text in item[3]]
     return found
 
 
@@ -226,11 +278,16 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return materialize(whole.mapInPandas(merge, schema).drop("share"), "wrappers")
 
 
-def main_text(html: str, shared: set[tuple[str, str]]) -> str:
-    """The text slots of a page that belong to the article, as blocks joined by an empty line."""
-    blocks = [(p, t) for p, aside, t in text_blocks(html) if not aside and (p, t) not in shared]
-    inside = [b for b in blocks if any(s.split(".")[0] == "article" for s in b[0].split("/"))]
-    return "\n\n".join(text for _, text in inside or blocks)
+def main_text(html: str, shared: set[tuple[str, str]], articles: Collection[str] = ()) -> str:
+    """The text slots of a page that belong to the article, as blocks joined by an empty line.
+
+    ``shared`` has place and key of the host's own texts, ``articles`` the elements that hold its articles.
+    A page without text in those has another layout, so that its own marks count.
+    """
+    blocks = [(p, t) for p, aside, t in text_blocks(html) if not aside]
+    chosen = [b for b in blocks if article_of(b[0]) in articles]
+    chosen = chosen or [b for b in blocks if ARTICLE.search(b[0])] or blocks
+    return "\n\n".join(text for place, text in chosen if (place, text_key(text)) not in shared)
 
 
 def extract_articles(
@@ -248,20 +305,25 @@ def extract_articles(
         F.col(id_column).alias("id"), F.col(url_column).alias("url"), host_of(url_column).alias("host"),
         F.coalesce(F.col(html_column), F.lit("")).alias("html"),
     )
-    learn = F.udf(lambda wrapper: json.dumps(template_texts(json.loads(wrapper))), "string")
-    known = infer_wrappers(rows).where("n_pages > 1").select("host", learn("wrapper").alias("shared"))
+
+    def learn(wrapper: str) -> str:
+        parts = json.loads(wrapper)
+        return json.dumps([template_texts(parts), article_places(parts)])
+
+    known = infer_wrappers(rows).where("n_pages > 1").select("host", F.udf(learn, "string")("wrapper").alias("learned"))
 
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last, shared = None, set()
+        last, shared, articles = None, set(), []
         for htmls, learned in batches:
             out = []
-            for html, texts in zip(htmls, learned):
-                texts = texts.as_py()
-                if texts != last:
-                    last, shared = texts, {tuple(t) for t in json.loads(texts or "[]")}
-                out.append(main_text(html.as_py(), shared))
+            for html, found in zip(htmls, learned):
+                found = found.as_py()
+                if found != last:
+                    texts, articles = json.loads(found or "[[], []]")
+                    last, shared = found, {tuple(t) for t in texts}
+                out.append(main_text(html.as_py(), shared, articles))
             yield pa.array(out, type=pa.string())
 
-    text = F.arrow_udf(extract, "string")("html", "shared")
+    text = F.arrow_udf(extract, "string")("html", "learned")
     found = rows.join(known, "host", "left").select(F.col("id").alias(id_column), F.col("url").alias(url_column), text.alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -40,6 +40,30 @@ def test_text_of_a_single_page_is_not_shared(spark):
     assert text_of(spark, rows) == {0: "Alone\n\na\n\nb", 1: "c\n\nd", 2: "whole text"}
 
 
+def test_shared_text_of_any_length_and_number_of_blocks_is_left_out(spark):
+    notice = "All our texts are made up for this test. " * 10
+    rows = [
+        (i, f"http://d.example/{i}", f"<div><h2>Head {i}</h2><p>Text {i}</p><p>More {i}</p></div><div>{notice}</div><div><p>Us</p><p>Here</p></div>")
+        for i in range(3)
+    ]
+    assert text_of(spark, rows) == {i: f"Head {i}\n\nText {i}\n\nMore {i}" for i in range(3)}
+
+
+def test_changing_text_chooses_the_article(spark):
+    def html(i):
+        offer = "<article class='offer'><h2>Buy now</h2><p>Cheap</p></article>"
+        return f"{offer}<article class='post'><h1>Head {i}</h1><div>Read by many</div><p>Text {i}</p><p>More {i}</p><p>Same</p></article><div>Day {i}</div>"
+
+    rows = [(i, f"http://e.example/{i}", html(i)) for i in range(3)]
+    assert text_of(spark, rows) == {i: f"Head {i}\n\nText {i}\n\nMore {i}\n\nSame" for i in range(3)}
+
+
+def test_copies_of_an_article_keep_their_text(spark):
+    body = "<h2>One</h2><p>a</p><h3>Two</h3><p>b</p><pre>c</pre>"
+    rows = [(i, f"http://f.example/{i}", f"<article><h1>Head {i}</h1>{body}</article>") for i in range(2)]
+    assert text_of(spark, rows) == {i: f"Head {i}\n\nOne\n\na\n\nTwo\n\nb\n\nc" for i in range(2)}
+
+
 def test_wrapper_has_optional_and_repeated_parts():
     one = wrappers.layout("<div><p>a</p><p>b</p></div><h2>same</h2>")
     two = wrappers.layout("<div><p>c</p></div><h2>same</h2><pre>more</pre>")
