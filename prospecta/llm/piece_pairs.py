@@ -28,7 +28,7 @@ from prospecta.functions.shipping import ship_package
 
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 NEVER = float("-inf")
 
 
@@ -36,10 +36,43 @@ def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
     return "�", error.start + 1
 
 
-class PiecePairs:
+class PieceTexts:
+    """The texts that the ids of a model stand for: all that decoding needs."""
+
+    def __init__(self, model: bytes):
+        library = SentencePieceProcessor(model_proto=model)
+        ids = range(library.get_piece_size())
+        codecs.register_error("each-byte", _each_byte)
+        single = [i for i in ids if library.is_byte(i)]
+        self._hidden = {i for i in ids if library.is_control(i)}
+        value = {i: bytes([b]) for b, i in enumerate(single)} | dict.fromkeys(self._hidden, b"")
+        value[library.unk_id()] = " ⁇ ".encode()
+        self._table = [value.get(i) if i in value else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        dummy = library.normalize("a").startswith(SPACE)
+        self._spaced = {i for i in ids if dummy and i not in value and library.id_to_piece(i).startswith(SPACE)}
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD."""
+        ids = np.frombuffer(packed, dtype="<u4").tolist()
+        while ids and ids[-1] in self._hidden:
+            ids.pop()
+        opening = next((i for i, token in enumerate(ids) if token not in self._hidden), 0)
+        ids = ids[opening:]
+        if self._hidden.isdisjoint(ids):
+            text = self._surface(ids)
+        else:  # bytes on both sides of a control id form no common character
+            text = "".join(self._surface(run) for _, run in groupby(ids, self._hidden.__contains__))
+        return text[1:] if ids and ids[0] in self._spaced else text
+
+    def _surface(self, ids: Iterable[int]) -> str:
+        return b"".join(map(self._table.__getitem__, ids)).decode("utf-8", "each-byte")
+
+
+class PiecePairs(PieceTexts):
     """The pieces of a byte-pair model with byte fallback, its encoder and its decoder."""
 
     def __init__(self, model: bytes):
+        super().__init__(model)
         library = SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
         self._normalize = library.normalize
@@ -48,8 +81,7 @@ class PiecePairs:
         if len(single) != 256:
             raise ValueError("the model has no byte pieces for characters outside its vocabulary")
         self._bytes = [int(i).to_bytes(4, "little") for i in single]
-        hidden = {i for i in ids if library.is_control(i)}
-        plain = [i for i in ids if i not in hidden and i != library.unk_id() and not library.is_byte(i)]
+        plain = [i for i in ids if i not in self._hidden and i != library.unk_id() and not library.is_byte(i)]
         self._score = {library.id_to_piece(i): library.get_score(i) for i in plain}
         packed = {library.id_to_piece(i): int(i).to_bytes(4, "little") for i in plain}
         # Number 0 stands for no token; a character that only longer pieces have is a token too.
@@ -64,13 +96,7 @@ class PiecePairs:
         self._joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._score)
         self._courses: dict[str, tuple[list[float], list[str], list[str]]] = {}
         self._words: dict[str, bytes] = {}
-        codecs.register_error("each-byte", _each_byte)
-        value = {i: bytes([b]) for b, i in enumerate(single)} | dict.fromkeys(hidden, b"")
-        value[library.unk_id()] = " ⁇ ".encode()
-        self._table = [value.get(i) if i in value else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        self._hidden = hidden
-        dummy = library.normalize("a").startswith(SPACE)
-        self._spaced = {i for i in plain if dummy and library.id_to_piece(i).startswith(SPACE)}
+        self._older: dict[str, bytes] = {}
 
     def _course(self, token: str) -> tuple[list[float], list[str], list[str]]:
         """How the characters of a token merge: each merge's score, and the first and last part before it.
@@ -136,16 +162,19 @@ class PiecePairs:
             self._words[word] = b"".join(tokens)
 
     def encode(self, texts: Iterable[str | None], begin: bool = False, end: bool = False) -> Iterator[bytes]:
-        """Packed ids of each text. Words are encoded once, until the cache starts afresh."""
+        """Packed ids of each text. Frequent words are encoded once; rare ones leave the cache with its older half."""
         first = int(self._begin).to_bytes(4, "little") if begin else b""
         final = int(self._end).to_bytes(4, "little") if end else b""
-        known = self._words
         for text in texts:
             whole = self._normalize(text or "")
             words = [whole] if self._joined else WORDS.findall(whole)
-            if len(known) > CACHE_ENTRIES:
-                known.clear()
+            if 2 * len(self._words) > CACHE_ENTRIES:
+                self._older, self._words = self._words, {}
+            known, older = self._words, self._older
             new = set(words).difference(known)
+            recalled = {word: older[word] for word in new if word in older}
+            known.update(recalled)
+            new.difference_update(recalled)
             # A run of spaces would merge with the word behind it.
             self._learn([word for word in new if word[-1:] != SPACE])
             for word in new:
@@ -153,22 +182,6 @@ class PiecePairs:
                     self._learn([word])
             yield first + b"".join(map(known.__getitem__, words)) + final
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids; bytes that are no valid UTF-8 become U+FFFD."""
-        ids = np.frombuffer(packed, dtype="<u4").tolist()
-        while ids and ids[-1] in self._hidden:
-            ids.pop()
-        opening = next((i for i, token in enumerate(ids) if token not in self._hidden), 0)
-        ids = ids[opening:]
-        if self._hidden.isdisjoint(ids):
-            text = self._surface(ids)
-        else:  # bytes on both sides of a control id form no common character
-            text = "".join(self._surface(run) for _, run in groupby(ids, self._hidden.__contains__))
-        return text[1:] if ids and ids[0] in self._spaced else text
-
-    def _surface(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self._table.__getitem__, ids)).decode("utf-8", "each-byte")
-
 
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
@@ -198,7 +211,7 @@ def decode(token_ids: Column | str, model_file: str) -> Column:
     model = _read(model_file)
 
     def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PiecePairs(model)
+        pieces = PieceTexts(model)
         for batch in batches:
             ids = (value.as_py() for value in batch)
             yield pa.array((None if i is None else pieces.decode(i) for i in ids), type=pa.string())

@@ -61,6 +61,18 @@ def test_tokens_of_any_pieces_side_by_side_equal_the_library():
         assert pieces.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids)
 
 
+def test_frequent_words_stay_in_a_full_cache(monkeypatch):
+    monkeypatch.setattr(piece_pairs, "CACHE_ENTRIES", 40)
+    with open(model_file(), "rb") as file:
+        pieces = piece_pairs.PiecePairs(file.read())
+    library, learned, learn = SentencePieceProcessor(model_file=model_file()), [], pieces._learn
+    monkeypatch.setattr(pieces, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = [f"x often {i}a {i}b {i}c" for i in range(50)]
+    for text, ids in zip(texts, pieces.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text)
+    assert learned.count("▁often") == 1
+
+
 def test_piece_ids_of_no_rows(spark):
     empty = spark.createDataFrame([], TEXT_SCHEMA)
     assert empty.select(piece_pairs.encode("text", model_file())).collect() == []
