@@ -2,11 +2,11 @@
 
 Equal lines are one line from the start. Every other line has a signature of minima of
 hashed character shingles, cut into bands; similar lines almost surely agree in a band.
-In each band lines are first compared with the first and the last line of their bucket, by
-the exact Jaccard index of their shingles. That joins most buckets to one component.
-Where it doesn't, small sketches of the lines are compared for all pairs between components, which rules
-most of them out, and the lines of very large buckets go through an exact similarity join, which finds
-the links that are left without comparing all pairs. Of each component the first line in the corpus stays.
+In each band lines are first compared with the line of their bucket that shares most buckets with others, by
+the exact Jaccard index of their shingles. That joins most lines of a bucket to one component.
+For the others, small sketches of the lines are compared for all pairs between components, which rules
+most of them out. Where these pairs are very many, the bucket's lines go through an exact similarity join,
+which finds the links that are left without comparing all pairs. Of each component the first line in the corpus stays.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from prospecta.llm.ngram_join import (
     set_key,
     set_links,
     sketch,
+    with_leaders,
 )
 from prospecta.llm.shingles import distinct, mix
 from prospecta.operators.components import connected_components
@@ -44,9 +45,10 @@ LONG_CHARS = 40
 SHORT_CHARS = 50
 #: Lines are hashed in blocks of about so many bytes, which stay in a core's cache.
 BLOCK = 1 << 16
-#: In buckets of up to so many lines, the sketches of all pairs between components are compared. That takes about
-#: a microsecond a pair, and the search in larger ones some ten milliseconds a line.
-SMALL_BUCKET = 1000
+#: Where the components of a bucket have up to so many pairs of lines between them, the sketches of all these are
+#: compared. That takes about a microsecond a pair, and the search in other buckets some ten milliseconds a line,
+#: so it is the faster way here, and no bucket keeps a task busy for more than seconds.
+MOST_PAIRS = 2_000_000
 #: Bits that number the lines of a block.
 PAIR_BITS = np.uint64(11)
 
@@ -258,22 +260,20 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFram
 
 
 def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """``band`` and ``key`` of the lines in each bucket of different lines, with its ``first`` and ``last`` key."""
+    """``fragment`` (the band) and ``key`` of the lines in each bucket of different lines, with its leader's key ``a``."""
     signed = materialize(lines.select("key", signature("line").alias("bands")), "line-bands")
     buckets = signed.select("key", F.explode("bands").alias("band"))
-    ends = buckets.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last")
+    shared = buckets.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first <> last").select("band")
     # Most buckets hold a single line. Where the others are few enough, the lines needn't move to find them.
-    return buckets.join(broadcast_if_small(materialize(ends, "shared-bands")), "band").distinct()
+    members = buckets.join(broadcast_if_small(materialize(shared, "shared-bands")), "band").distinct()
+    return with_leaders(materialize(members.withColumnRenamed("band", "fragment"), "bucket-members"))
 
 
 def line_components(lines: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``label`` of the lines, by key, that are similar to others."""
     members = settled(lines.sparkSession, "line-buckets", lambda: _shared_buckets(lines))
     pairs = materialize(
-        members.select("key", F.explode(F.array("first", "last")).alias("other"))
-        .where("key <> other")
-        .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"))
-        .distinct(),
+        members.where("key <> a").select(F.least("key", "a").alias("a"), F.greatest("key", "a").alias("b")).distinct(),
         "line-pairs",
     )
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
@@ -282,30 +282,55 @@ def line_components(lines: DataFrame, percent: int) -> DataFrame:
         "line-texts",
     )
     labels = connected_components(_similar_pairs(pairs, texts, percent))
-    # Up to three lines have all been compared, and lines of one component need no more links.
-    labelled = members.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("label", F.coalesce("label", "key"))
+    links = settled(lines.sparkSession, "late-links", lambda: _links_between(members, labels, texts, percent))
+    if links.isEmpty():
+        return labels
+    # Whole components are joined here, so their lines needn't go through the search again.
+    merged = connected_components(links).select(F.col("node").alias("part"), F.col("label").alias("whole"))
+    return labels.join(merged, F.col("label") == F.col("part"), "full").select(
+        F.coalesce("node", "part").alias("node"), F.coalesce("whole", "label").alias("label")
+    )
+
+
+def _links_between(members: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``src`` and ``dst``, labels of components that similar lines of a bucket connect.
+
+    A line that ``labels`` doesn't have is its own component.
+    """
+    labels = labels.withColumnRenamed("node", "key")
+    # A bucket's leader has been compared with all others.
+    inner = members.where("key <> a").select(F.col("fragment").alias("band"), "key")
+    inner = inner.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
+    parts = inner.groupBy("band", "label").agg(F.count(F.lit(1)).alias("n"))
     open_buckets = (
-        labelled.groupBy("band")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-        .where("n > 3 and low <> high")
-        .select("band", "n")
+        parts.groupBy("band")
+        .agg(
+            F.max(F.struct("n", "label"))["label"].alias("common"),
+            ((F.pow(F.sum("n"), F.lit(2)) - F.sum(F.pow("n", F.lit(2)))) / 2).alias("pairs"),
+        )
+        .where("pairs > 0")
     )
-    rest = materialize(labelled.join(open_buckets, "band"), "open-buckets")
+    rest = materialize(inner.join(open_buckets, "band"), "open-buckets")
     if rest.isEmpty():
-        return labels
-    inner = rest.where((F.col("n") <= SMALL_BUCKET) & (F.col("key") > F.col("first")) & (F.col("key") < F.col("last")))
-    lines_of = broadcast_if_small(inner.select("key").distinct())
+        return rest.select(F.col("label").alias("src"), F.col("label").alias("dst"))
+    small = rest.where(F.col("pairs") <= MOST_PAIRS)
+    lines_of = broadcast_if_small(small.select("key").distinct())
     sketches = materialize(texts.join(lines_of, "key", "left_semi").select("key", line_sketches("line").alias("sketch")), "line-sketches")
-    inner = inner.select("band", "key", "label").join(sketches, "key")
-    left, right = (inner.select("band", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "label", "sketch")]) for x in "ab")
-    between = left.join(right, "band").where("key_a < key_b and label_a <> label_b")
+    small = small.join(sketches, "key")
+    left, right = (small.select("band", "common", *[F.col(c).alias(f"{c}_{x}") for c in ("key", "label", "sketch")]) for x in "ab")
+    # Lines of a bucket's largest component needn't meet each other, so they stand on one side only.
+    between = left.where("label_a <> common").join(right.drop("common"), "band")
+    between = between.where("label_a <> label_b and (label_b = common or key_a < key_b)")
     between = between.where(may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent))
-    between = between.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    between = between.select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
     links = _similar_pairs(materialize(between, "inner-pairs"), texts, percent)
-    large = materialize(rest.where(F.col("n") > SMALL_BUCKET).select("key").distinct(), "large-buckets")
+    large = rest.where(F.col("pairs") > MOST_PAIRS)
     if not large.isEmpty():
+        large = materialize(large.select("key").distinct(), "large-buckets")
         links = links.unionByName(exact_links(texts.join(large, "key", "left_semi"), percent))
-    return connected_components(links.unionByName(labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))))
+    for end in ("src", "dst"):
+        links = links.join(labels.withColumnRenamed("key", end), end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    return links.where("src <> dst").distinct()
 
 
 def duplicate_lines(documents: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:

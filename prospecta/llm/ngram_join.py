@@ -209,7 +209,11 @@ def fragment_groups(profile: DataFrame) -> DataFrame:
     # Most fragments occur once. Counting them moves half the bytes that their sets' keys would.
     shared = emitted.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("fragment")
     shared = broadcast_if_small(materialize(shared, "shared-fragments"))
-    members = materialize(emitted.join(shared, "fragment").distinct(), "fragment-members")
+    return with_leaders(materialize(emitted.join(shared, "fragment").distinct(), "fragment-members"))
+
+
+def with_leaders(members: DataFrame) -> DataFrame:
+    """``members``, the distinct ``key`` of each ``fragment``, with the key ``a`` of the one that leads its group."""
     # The set that shares most with others lies in the middle of its group.
     sizes = members.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets"))
     weights = members.join(sizes, "fragment").groupBy("key").agg(F.sum("sets").alias("weight"))

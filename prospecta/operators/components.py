@@ -7,7 +7,8 @@ long chains take few rounds. The loop ends when no edge is left. Then the hooks
 followed from the last round back to the first.
 
 A hub's neighbours are reduced by partial aggregation, and its edges meet in joins whose
-skewed partitions Spark can split. Each round is stored, which cuts the lineage.
+skewed partitions Spark can split. Each round is stored, which cuts the lineage. When few
+edges are left, a round is one short task without a shuffle.
 """
 
 from __future__ import annotations
@@ -18,9 +19,15 @@ from pyspark.sql import functions as F
 from prospecta.sources.sinks import materialize, settled
 
 
+#: Up to so many edges are handled without dealing them out to partitions.
+FEW_EDGES = 10_000
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
-    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    return edges.select("src", "dst").unionByName(back).where("src <> dst").distinct()
+    # A union of both directions would compute the edges twice.
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    ways = edges.where("src <> dst").select(F.explode(F.array(F.struct("src", "dst"), back)).alias("edge"))
+    return ways.select("edge.*").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contracted(edges: DataFrame) -> DataFrame:
     rest = materialize(_both_ways(edges.where("src is not null and dst is not null")), "edges")
     hooks: list[DataFrame] = []
-    while not rest.isEmpty():
+    while left := rest.count():
+        if left <= FEW_EDGES:
+            rest = rest.coalesce(1)
         ordered = F.struct(F.xxhash64("dst").alias("rank"), F.col("dst").alias("node"))
         own = F.struct(F.xxhash64("src").alias("rank"), F.col("src").alias("node"))
         hook = materialize(

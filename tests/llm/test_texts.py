@@ -275,7 +275,7 @@ def test_short_lines_stay_once(spark):
 
 @pytest.mark.parametrize("small", [0, 100])
 def test_similar_lines_in_the_middle_of_a_bucket(spark, monkeypatch, small):
-    monkeypatch.setattr(line_dedup, "SMALL_BUCKET", small)
+    monkeypatch.setattr(line_dedup, "MOST_PAIRS", small**2)
     monkeypatch.setattr(line_dedup, "signature", lambda line: F.array(F.lit(1).cast("long")))
     rng = random.Random(8)
     lines = [words(rng, 20) for _ in range(30)]
@@ -285,6 +285,21 @@ def test_similar_lines_in_the_middle_of_a_bucket(spark, monkeypatch, small):
     assert sorted(r.doc_id for r in got) == list(range(100, 112))
 
 
+def test_many_near_copies_need_no_exact_search(spark, monkeypatch):
+    def refuse(texts, percent):
+        raise AssertionError("nearly all lines are one component after the first comparison")
+
+    monkeypatch.setattr(line_dedup, "exact_links", refuse)
+    monkeypatch.setattr(line_dedup, "signature", lambda line: F.array(F.lit(1).cast("long")))
+    rng = random.Random(9)
+    line, *others = [words(rng, 40) for _ in range(6)]
+    rows = [(i, f"{line} {i}") for i in range(1100)]
+    rows += [(2000 + i, other) for i, other in enumerate(others)] + [(3000 + i, f"{other}!") for i, other in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.without_duplicate_lines(docs).where("n_removed = 0").collect()
+    assert sorted(r.doc_id for r in got) == [0, *range(2000, 2005)]
+
+
 def test_line_similarity_equals_that_of_sets():
     rng = random.Random(3)
     lines = [words(rng, rng.randint(8, 60)) + " é漢字" for _ in range(400)] + [words(rng, 30_000)]
