@@ -62,8 +62,9 @@ class ChunkEncoder:
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks, each of which follows a space."""
         words, inner = self._after_space, self._inner
-        cut = [_INNER_CUT.split(chunk) for chunk in chunks]
-        heads = list({pieces[0] for pieces in cut}.difference(words))
+        whole = {chunk for chunk in chunks if chunk.isalpha()}
+        cut = [_INNER_CUT.split(chunk) for chunk in chunks - whole]
+        heads = list(whole.union([pieces[0] for pieces in cut]).difference(words))
         words.update(zip(heads, self._encode([" " + head for head in heads])))
         cut = [pieces for pieces in cut if len(pieces) > 1]
         rests = list({piece for pieces in cut for piece in pieces[1:]}.difference(inner))

@@ -19,6 +19,8 @@ no wrong data behind.
 
 from __future__ import annotations
 
+import json
+import re
 import struct
 import uuid
 import zlib
@@ -32,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prospecta.functions.shipping import ship_package
-from prospecta.llm.byte_pairs import token_table
+from prospecta.llm.byte_pairs import byte_symbols, token_table
 from prospecta.llm.chunks import ChunkEncoder
 from prospecta.sources.sinks import materialize
 
@@ -41,6 +43,7 @@ HEADER = "<5sBqqq"
 HEADER_SIZE = struct.calcsize(HEADER)
 FILE_IDS = 4_000_000
 CACHE_ENTRIES = 600_000
+WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ɏ]+")  # a space and Latin letters
 
 
 @lru_cache(maxsize=1)
@@ -57,8 +60,31 @@ def library_encoder(definition: str, width: int) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     kind = f"<u{width}"
+    # Only a normalizer or an added token of letters could make more of a word than one unit of the model.
+    parts = json.loads(definition)
+    direct = not parts.get("normalizer") and not any(t["content"].strip().isalpha() for t in parts["added_tokens"])
+    model, symbols = tokenizer.model, dict(enumerate(byte_symbols()))
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Words of letters by the library's model itself, without the search for words in a text."""
+        ids: list[int] = []
+        ends = [0]
+        for word in "\n".join(words).encode().decode("latin-1").translate(symbols).split(symbols[10]):
+            ids += [token.id for token in model.tokenize(word)]
+            ends.append(width * len(ids))
+        packed = np.array(ids, kind).tobytes()
+        return [packed[a:b] for a, b in zip(ends, ends[1:])]
 
     def encode(chunks: list[str]) -> list[bytes]:
+        words = list(filter(WORD.fullmatch, chunks)) if direct else []
+        if not words:
+            return encode_any(chunks)
+        found = dict(zip(words, encode_words(words)))
+        others = [chunk for chunk in chunks if chunk not in found]
+        found.update(zip(others, encode_any(others)))
+        return [found[chunk] for chunk in chunks]
+
+    def encode_any(chunks: list[str]) -> list[bytes]:
         """Chunks joined to longer texts of the same ids, which saves a call for each."""
         out: list[bytes] = []
         held: list[str] = []

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from prospecta.llm import (
     byte_pairs,
+    chunks,
     exact_dedup,
     licenses,
     line_dedup,
@@ -329,6 +331,18 @@ def test_boundaries_select():
         assert code.select(np.arange(n)).tolist() == ends.tolist()
 
 
+def test_words_of_letters_need_no_search_for_words(monkeypatch):
+    text = "plain words, día Übung łódź a\u0301 x² I'll don't ÷ ×a ßa 12ab under_score\nnext  漢字 " + "long" * 500
+    cut = chunks._INNER_CUT
+    seen = []
+    monkeypatch.setattr(chunks, "_INNER_CUT", SimpleNamespace(split=lambda chunk: (seen.append(chunk), cut.split(chunk))[1]))
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    (ids,) = token_files.library_encoder(definition, 4).texts([text])
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert "words," in seen and "Übung" not in seen
+
+
 def test_token_files_round_trip(spark, documents, texts, scratch_dir):
     manifest = token_files.write_token_files(documents, scratch_dir, tokenizer_file(), end_id=0, file_ids=500)
     assert manifest.count() > 3
