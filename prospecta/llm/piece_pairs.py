@@ -1,10 +1,10 @@
-"""SentencePiece byte-pair encoding and decoding by a table of last tokens.
+"""SentencePiece byte-pair encoding and decoding by the last tokens of prefixes.
 
 The tokens of a prefix of a word are also the first tokens of every longer prefix that
-they fit into, so it is enough to know each prefix's last token. The candidates for it are
-the tokens that end there, which an automaton finds. Exactly one of them may follow the
-last token of the prefix before it: the one where merging the two tokens' characters
-leaves both as they are. The tokens of the word are then read from the table backwards.
+they fit into, so it is enough to know each prefix's last token. Exactly one token may be
+it: the one where merging its characters and those of the token before leaves both as they
+are. From each prefix the search goes on with the longest token that may follow. Where none
+may, the prefix is not part of the word's tokens, and it is never tried again.
 
 A word takes time in proportion to its length, however long it is. Token ids are kept as
 binary, little-endian unsigned 32-bit integers.
@@ -15,6 +15,7 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import ahocorasick
@@ -29,6 +30,7 @@ from prospecta.functions.shipping import ship_package
 SPACE = "▁"
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHE_ENTRIES = 200_000
+PAIR_ENTRIES = 400_000
 NEVER = float("-inf")
 
 
@@ -85,19 +87,34 @@ class PiecePairs(PieceTexts):
         self._score = {library.id_to_piece(i): library.get_score(i) for i in plain}
         packed = {library.id_to_piece(i): int(i).to_bytes(4, "little") for i in plain}
         # Number 0 stands for no token; a character that only longer pieces have is a token too.
-        self._pieces = ["", *sorted(packed.keys() | set("".join(packed)))]
-        self._packed = [packed.get(p) or self._fallback(p) for p in self._pieces]
-        self._automaton = ahocorasick.Automaton()
-        for number, piece in enumerate(self._pieces[1:], 1):
-            # Each piece carries what is known about the tokens that it may follow.
-            self._automaton.add_word(piece, (number, len(piece), {0: True}))
-        self._automaton.make_automaton()
+        self._pieces, self._packed, self._lengths, self._shorter = [""], [b""], [0], [0]
+        self._openings = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self._longest: dict[str, int] = {"": 0}  # for each beginning of a piece, the longest piece in it
+        for piece in sorted(packed.keys() | set("".join(packed))):
+            self._add(piece, packed.get(piece) or self._fallback(piece))
+        self._reach = max(self._lengths)
+        self._follows: dict[int, bool] = {}
         # Pieces that join words would need whole texts as words.
         self._joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._score)
         self._courses: dict[str, tuple[list[float], list[str], list[str]]] = {}
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
+    def _add(self, piece: str, packed: bytes) -> int:
+        """Number a new piece; those that it starts with must be there already."""
+        number, known = len(self._pieces), len(piece) - 1
+        while piece[:known] not in self._longest:
+            known -= 1
+        shorter = self._longest[piece[:known]]
+        self._longest.update((piece[:n], shorter) for n in range(known + 1, len(piece)))
+        self._longest[piece] = number
+        self._openings.add_word(piece)
+        self._pieces.append(piece)
+        self._packed.append(packed)
+        self._lengths.append(len(piece))
+        self._shorter.append(shorter)
+        return number
+
     def _course(self, token: str) -> tuple[list[float], list[str], list[str]]:
         """How the characters of a token merge: each merge's score, and the first and last part before it.
 
@@ -138,28 +155,41 @@ class PiecePairs(PieceTexts):
     def _fallback(self, text: str) -> bytes:
         return b"".join(self._bytes[b] for b in text.encode())
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, laid end to end: no piece reaches from one into the next."""
-        text, pieces, packed = "".join(words), self._pieces, self._packed
-        last = [0] * (len(text) + 1)  # its final entry stands for the start of the text
-        for end, (number, length, fits) in self._automaton.iter(text):
-            if last[end]:
-                continue
-            before = last[end - length]
-            possible = fits.get(before)
-            if possible is None:
-                possible = fits[before] = self._merge_keeps(pieces[before], pieces[number])
-            if possible:
-                last[end] = number
-        at = len(text) - 1
-        for word in reversed(words):
-            start, tokens = at - len(word), []
-            while at > start:
-                number = last[at]
-                tokens.append(packed[number] if number else self._fallback(text[at]))
-                at -= len(pieces[number]) or 1
-            tokens.reverse()
-            self._words[word] = b"".join(tokens)
+    def _may_follow(self, before: int, number: int) -> bool:
+        """Whether a token may stand behind another one or, behind number 0, at the start of a word."""
+        piece = self._pieces[number]
+        return self._merge_keeps(self._pieces[before], piece) if before else self._course(piece)[1][-1] == piece
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words."""
+        packed, lengths, shorter, follows = self._packed, self._lengths, self._shorter, self._follows
+        longest, opening, reach = self._longest, self._openings.longest_prefix, self._reach
+        for word in words:
+            tokens: list[int] = []
+            left: set[int] = set()  # ends of prefixes behind which nothing fits
+            at = before = 0
+            size = len(word)
+            while at < size:
+                ahead = word[at : at + reach]
+                # A character that no piece has is a token of its own from now on.
+                number = longest[ahead[: opening(ahead)]] or self._add(ahead[0], self._fallback(ahead[0]))
+                while True:
+                    pair = before << 32 | number
+                    possible = follows.get(pair)
+                    if possible is None:
+                        possible = follows[pair] = self._may_follow(before, number)
+                    if possible and at + lengths[number] not in left:
+                        break
+                    number = shorter[number]
+                    while not number:
+                        left.add(at)
+                        before = tokens.pop()
+                        at -= lengths[before]
+                        number, before = shorter[before], tokens[-1] if tokens else 0
+                tokens.append(number)
+                at += lengths[number]
+                before = number
+            self._words[word] = b"".join([packed[number] for number in tokens])
 
     def encode(self, texts: Iterable[str | None], begin: bool = False, end: bool = False) -> Iterator[bytes]:
         """Packed ids of each text. Frequent words are encoded once; rare ones leave the cache with its older half."""
@@ -175,14 +205,18 @@ class PiecePairs(PieceTexts):
             recalled = {word: older[word] for word in new if word in older}
             known.update(recalled)
             new.difference_update(recalled)
-            # A run of spaces would merge with the word behind it.
-            self._learn([word for word in new if word[-1:] != SPACE])
-            for word in new:
-                if word[-1:] == SPACE:
-                    self._learn([word])
+            if len(self._follows) > PAIR_ENTRIES:
+                self._follows.clear()
+            self._learn(new)
             yield first + b"".join(map(known.__getitem__, words)) + final
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PiecePairs:
+    """A Python worker keeps it, with the words it knows, for all tasks that it runs."""
+    return PiecePairs(model)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -198,7 +232,7 @@ def encode(text: Column | str, model_file: str, begin: bool = False, end: bool =
     model = _read(model_file)
 
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PiecePairs(model)
+        pieces = piece_encoder(model)
         for batch in batches:
             yield pa.array(pieces.encode((value.as_py() for value in batch), begin, end), type=pa.binary())
 

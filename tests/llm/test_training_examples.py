@@ -73,6 +73,21 @@ def test_frequent_words_stay_in_a_full_cache(monkeypatch):
     assert learned.count("▁often") == 1
 
 
+def test_longest_pieces_are_tried_first_and_once_for_all_tasks(monkeypatch):
+    with open(model_file(), "rb") as file:
+        model = file.read()
+    library, pieces = SentencePieceProcessor(model_proto=model), piece_pairs.PiecePairs(model)
+    checked, keeps = [], pieces._merge_keeps
+    monkeypatch.setattr(pieces, "_merge_keeps", lambda left, right: (checked.append(right), keeps(left, right))[1])
+    text = "international information " * 3 + "ሴabc漢ሴ" * 200 + "=-" * 500 + " " * 50
+    for _ in range(2):
+        (ids,) = pieces.encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text)
+    (ids,) = pieces.encode(["information"])
+    assert len(ids) == 4 and "inform" not in checked
+    assert piece_pairs.piece_encoder(model) is piece_pairs.piece_encoder(bytes(bytearray(model)))
+
+
 def test_piece_ids_of_no_rows(spark):
     empty = spark.createDataFrame([], TEXT_SCHEMA)
     assert empty.select(piece_pairs.encode("text", model_file())).collect() == []
