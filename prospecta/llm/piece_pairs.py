@@ -191,6 +191,11 @@ class PiecePairs(PieceTexts):
                 before = number
             self._words[word] = b"".join([packed[number] for number in tokens])
 
+    def forget(self) -> None:
+        """Drop what was learned from texts, so that a worker without texts to encode holds no memory for it."""
+        self._words, self._older = {}, {}
+        self._follows.clear()
+
     def encode(self, texts: Iterable[str | None], begin: bool = False, end: bool = False) -> Iterator[bytes]:
         """Packed ids of each text. Frequent words are encoded once; rare ones leave the cache with its older half."""
         first = int(self._begin).to_bytes(4, "little") if begin else b""
@@ -213,7 +218,7 @@ class PiecePairs(PieceTexts):
 
 @lru_cache(maxsize=1)
 def piece_encoder(model: bytes) -> PiecePairs:
-    """A Python worker keeps it, with the words it knows, for all tasks that it runs."""
+    """A Python worker keeps it for all tasks that it runs, but without the words that they had."""
     return PiecePairs(model)
 
 
@@ -233,8 +238,11 @@ def encode(text: Column | str, model_file: str, begin: bool = False, end: bool =
 
     def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_encoder(model)
-        for batch in batches:
-            yield pa.array(pieces.encode((value.as_py() for value in batch), begin, end), type=pa.binary())
+        try:
+            for batch in batches:
+                yield pa.array(pieces.encode((value.as_py() for value in batch), begin, end), type=pa.binary())
+        finally:
+            pieces.forget()
 
     return F.arrow_udf(packed, "binary")(text)
 

@@ -88,6 +88,16 @@ def test_longest_pieces_are_tried_first_and_once_for_all_tasks(monkeypatch):
     assert piece_pairs.piece_encoder(model) is piece_pairs.piece_encoder(bytes(bytearray(model)))
 
 
+def test_encoder_drops_what_it_learned_and_goes_on():
+    with open(model_file(), "rb") as file:
+        pieces = piece_pairs.PiecePairs(file.read())
+    encoded = pieces.encode(["some words here", "some words there"])
+    first = next(encoded)
+    pieces.forget()
+    assert not pieces._words and not pieces._older and not pieces._follows
+    assert [first, *encoded] == list(pieces.encode(["some words here", "some words there"]))
+
+
 def test_piece_ids_of_no_rows(spark):
     empty = spark.createDataFrame([], TEXT_SCHEMA)
     assert empty.select(piece_pairs.encode("text", model_file())).collect() == []
